@@ -1,0 +1,56 @@
+"""Composition of the reference SQL statements into standalone queries.
+
+Each model's DuckDB statement reads upstream models by name. ``standalone``
+wraps a model's statement with the statements of everything it depends on as
+common table expressions, so the result runs directly over the raw tables.
+"""
+
+from __future__ import annotations
+
+from dugout.plans import ingest, league, scoring
+
+# model -> (statement, upstream models)
+STATEMENTS: dict[str, tuple[str, tuple[str, ...]]] = {
+    "daily_schedule": (ingest.DAILY_SCHEDULE_SQL, ()),
+    "daily_box_scores": (ingest.DAILY_BOX_SCORES_SQL, ("daily_schedule",)),
+    "current_schedule": (scoring.CURRENT_SCHEDULE_SQL, ("daily_schedule",)),
+    "typed_box_scores": (scoring.TYPED_BOX_SCORES_SQL, ("daily_box_scores",)),
+    "scored_box_scores": (scoring.SCORED_BOX_SCORES_SQL,
+                          ("typed_box_scores", "current_schedule")),
+    "raw_transactions": (league.RAW_TRANSACTIONS_SQL, ()),
+    "typed_transactions": (league.TYPED_TRANSACTIONS_SQL, ("raw_transactions",)),
+    "team_map": (league.TEAM_MAP_SQL, ("typed_transactions",)),
+    "transaction_ledger": (league.TRANSACTION_LEDGER_SQL,
+                           ("typed_transactions", "team_map")),
+    "roster_journey": (league.ROSTER_JOURNEY_SQL, ("transaction_ledger",)),
+    "player_list": (league.PLAYER_LIST_SQL, ()),
+    "roster_over_time_with_copies": (league.ROSTER_OVER_TIME_WITH_COPIES_SQL,
+                                     ("player_list", "roster_journey")),
+    "roster_over_time": (league.ROSTER_OVER_TIME_SQL, ("roster_over_time_with_copies",)),
+    "fantasy_box_scores": (scoring.FANTASY_BOX_SCORES_SQL,
+                           ("scored_box_scores", "roster_over_time")),
+}
+
+
+def register(name: str, statement: str, deps: tuple[str, ...] = ()) -> None:
+    """Add a statement (reports define theirs beside their code)."""
+    STATEMENTS[name] = (statement, deps)
+
+
+def _order(name: str, seen: list[str]) -> None:
+    for dep in STATEMENTS[name][1]:
+        if dep not in seen:
+            _order(dep, seen)
+    if name not in seen:
+        seen.append(name)
+
+
+def standalone(name: str) -> str:
+    """The statement of ``name`` with all upstream models as CTEs."""
+    chain: list[str] = []
+    _order(name, chain)
+    upstream = chain[:-1]
+    if not upstream:
+        return STATEMENTS[name][0].strip()
+    ctes = ",\n".join(f"{m} AS (\n{STATEMENTS[m][0].strip()}\n)" for m in upstream)
+    return f"WITH {ctes}\nSELECT * FROM (\n{STATEMENTS[name][0].strip()}\n)"
