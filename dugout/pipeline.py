@@ -116,6 +116,28 @@ class League:
 
     @cached_property
     def fantasy_box_scores(self) -> DataFrame:
-        roster = self.stored_roster
-        bounds = history_bounds(roster, "effective_date", "expiration_date")
-        return scoring.fantasy_box_scores(self.scored_box_scores, roster, bounds)
+        return scoring.fantasy_box_scores(self.scored_box_scores, self.stored_roster,
+                                          self.roster_bounds)
+
+    @cached_property
+    def roster_bounds(self) -> tuple[int, int]:
+        return history_bounds(self.stored_roster, "effective_date", "expiration_date")
+
+    # ---- lines: the latest payload per (game, player), scored ------------
+    @cached_property
+    def latest_box_scores(self) -> DataFrame:
+        from dugout.plans import reports
+
+        return reports.latest_box_scores(self.daily_box_scores)
+
+    @cached_property
+    def lines(self) -> DataFrame:
+        from dugout.plans import reports
+
+        return reports.scored_lines(self.latest_box_scores, self.current_schedule)
+
+    @cached_property
+    def stored_lines(self) -> DataFrame:
+        """Scored lines written once, for reports that join them to the
+        ownership history."""
+        return self.materialize(self.lines, "scored_lines")

@@ -72,32 +72,32 @@ def write_table(df: DataFrame | None, path: str) -> None:
 
 
 def write_partitions(df: DataFrame, path: str, keys: list[str] | None = None,
-                     sort_within: list[str] | None = None) -> None:
-    """Replace the day partitions present in ``df`` (and, when ``keys`` is
-    given, clear the listed days that have no rows), leaving other days.
-
-    Rows are range-partitioned on the day and the row's identity before the
-    write, so each day lands in a few balanced files even when one day holds
-    a large share of the table."""
-    if keys is not None:
-        allowed = set(keys)
-        stray = (df.select(PARTITION).distinct()
-                 .where(~F.col(PARTITION).isin(*allowed) | F.col(PARTITION).isNull())
-                 .limit(1).collect())
+                     check_keys: bool = False) -> None:
+    """Replace the day partitions present in ``df``, leaving other days.
+
+    With ``keys``, listed days that are already stored but get no rows are
+    cleared, so a rerun with no rows leaves the day empty; with
+    ``check_keys`` a row for an unlisted day is rejected before anything is
+    written. Rows are range-partitioned on the day and the row's identity,
+    so each day lands in a few balanced files even when one day holds a
+    large share of the table."""
+    spark = df.sparkSession
+    listed = set(keys or [])
+    existing = set(stored_partitions(spark, path)) & listed if keys is not None else set()
+    with_rows: set[str] = set()
+    if check_keys or existing:
+        with_rows = {r[0] for r in df.select(PARTITION).distinct().collect()}
+        stray = sorted(str(d) for d in with_rows - listed) if check_keys else []
         if stray:
-            raise ValueError(f"row for unlisted day {stray[0][0]!r}")
+            raise ValueError(f"rows for unlisted days: {', '.join(stray[:5])}")
     spread = [c for c in ("game_pk", "player_id", "load_time") if c in df.columns]
     out = df.repartitionByRange(F.col(PARTITION), *[F.col(c) for c in spread])
-    if sort_within:
-        out = out.sortWithinPartitions(*sort_within)
     (out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(PARTITION).parquet(path))
-    if keys:
-        written = {r[0] for r in df.select(PARTITION).distinct().collect()}
-        empty_days = sorted(set(keys) - written)
-        if empty_days:
-            clear_partitions(df, path, empty_days)
+    empty_days = sorted(existing - with_rows)
+    if empty_days:
+        clear_partitions(df, path, empty_days)
 
 
 def clear_partitions(df: DataFrame, path: str, days: list[str]) -> None:
@@ -115,7 +115,8 @@ def read_partitions(spark: SparkSession, path: str, keys: list[str],
     listed days that are absent. Unknown days are skipped, repeats in
     ``keys`` read once; ``skip_corrupt`` leaves unreadable files out."""
     wanted = sorted(set(keys))
-    absent = [d for d in wanted if not _path_exists(spark, f"{path}/{PARTITION}={d}")]
+    stored = set(stored_partitions(spark, path))
+    absent = [d for d in wanted if d not in stored]
     if absent:
         log.warning("absent partitions of %s: %s", path, ", ".join(absent))
     present = [d for d in wanted if d not in set(absent)]
@@ -160,3 +161,29 @@ def read_json_lookup(spark: SparkSession, path: str, schema: T.StructType) -> Da
     """A landed JSON array of records, read with the declared schema:
     one row per element, unknown keys ignored, missing keys NULL."""
     return spark.read.schema(schema).option("multiLine", "true").json(path)
+
+
+def settle_types(df: DataFrame, schema: T.StructType, null_tokens=None) -> DataFrame:
+    """Restore declared types on an all-text table: null tokens become NULL,
+    integer text such as ``'7.0'`` becomes 7, ISO timestamps are parsed, and
+    text that does not fit its type becomes NULL rather than an error."""
+    from dugout.functions.scalars import TEXT_NULL_TOKENS, integer_from_text, null_tokens_to_null
+    from dugout.functions.timestamps import parse_utc_timestamp
+
+    tokens = TEXT_NULL_TOKENS if null_tokens is None else null_tokens
+    cols = []
+    for f in schema.fields:
+        if f.name not in df.columns:
+            cols.append(F.lit(None).cast(f.dataType).alias(f.name))
+            continue
+        v = null_tokens_to_null(F.col(f.name).cast("string"), tokens)
+        t = f.dataType
+        if isinstance(t, (T.IntegerType, T.LongType, T.ShortType, T.ByteType)):
+            cols.append(integer_from_text(v, t.simpleString()).alias(f.name))
+        elif isinstance(t, (T.TimestampNTZType, T.TimestampType)):
+            cols.append(parse_utc_timestamp(v).cast(t).alias(f.name))
+        elif isinstance(t, T.StringType):
+            cols.append(v.alias(f.name))
+        else:
+            cols.append(v.try_cast(t).alias(f.name))
+    return df.select(*cols)
