@@ -451,3 +451,22 @@ def split_player_tables(spark: SparkSession, source_dir: str) -> DataFrame:
         tagged = stored.select(F.lit(name).alias("table_name"), "*")
         out = tagged if out is None else out.unionByName(tagged, allowMissingColumns=True)
     return out
+
+
+# ---- incremental ------------------------------------------------------------
+
+def merge_current_schedule(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the daily schedule by day, then upsert its days in order into a
+    table keyed by game."""
+    from dugout.streaming.streams import merge_schedule_days
+
+    lg = _league(spark, source_dir, "merge_current_schedule")
+    path = lg.path("daily_schedule")
+    tables.write_partitions(lg.daily_schedule, path)
+    return merge_schedule_days(spark, path, lg.out_dir)
+
+
+def store_fantasy_by_day(lg: League, path: str) -> None:
+    """Write the flagship table partitioned by landing day."""
+    (lg.fantasy_box_scores.repartition("partition_key").write.mode("overwrite")
+     .partitionBy("partition_key").parquet(path))

@@ -134,14 +134,7 @@ def read_partitions(spark: SparkSession, path: str, keys: list[str],
 
 def stored_partitions(spark: SparkSession, path: str) -> list[str]:
     """Day keys that have a folder in a partitioned table."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return []
-    prefix = f"{PARTITION}="
-    return sorted(s.getPath().getName()[len(prefix):] for s in fs.listStatus(hpath)
-                  if s.isDirectory() and s.getPath().getName().startswith(prefix))
+    return stored_partitions_of(spark, path, PARTITION)
 
 
 def read_csv_text(spark: SparkSession, path: str, null_tokens=None) -> DataFrame:
@@ -187,3 +180,15 @@ def settle_types(df: DataFrame, schema: T.StructType, null_tokens=None) -> DataF
         else:
             cols.append(v.try_cast(t).alias(f.name))
     return df.select(*cols)
+
+
+def stored_partitions_of(spark: SparkSession, path: str, column: str) -> list[str]:
+    """Values of partition ``column`` that have a folder under ``path``."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return []
+    prefix = f"{column}="
+    return sorted(s.getPath().getName()[len(prefix):] for s in fs.listStatus(hpath)
+                  if s.isDirectory() and s.getPath().getName().startswith(prefix))
