@@ -184,3 +184,68 @@ def identity_clusters(players: DataFrame, max_rounds: int = 64) -> DataFrame:
            .join(sizes, "_label", "left"))
     return out.select("fantasy_id", F.col("_label").alias("cluster_id"),
                       F.col("size").cast("bigint").alias("size"))
+
+
+# ---- Reference SQL (DuckDB) -------------------------------------------------
+
+ORPHAN_BOX_SCORES_SQL = """
+SELECT * FROM latest_box_scores l
+WHERE NOT EXISTS (SELECT 1 FROM current_schedule s WHERE s.game_pk = l.game_pk)
+"""
+
+UNMAPPED_PLAYERS_SQL = """
+SELECT fantasy_id, pro_id, 'no_pro_id' AS issue, CAST(NULL AS BIGINT) AS claimants
+FROM player_list WHERE pro_id IS NULL
+UNION ALL
+SELECT p.fantasy_id, p.pro_id, 'shared_pro_id', c.n FROM player_list p
+JOIN (SELECT pro_id, count(*) AS n FROM player_list WHERE pro_id IS NOT NULL
+      GROUP BY pro_id HAVING count(*) > 1) c ON c.pro_id = p.pro_id
+"""
+
+SCHEDULE_CHANGES_SQL = """
+SELECT game_pk,
+  arg_min(game_date, (load_time, partition_key)) FILTER (WHERE game_date IS NOT NULL)
+    AS first_game_date,
+  arg_max(game_date, (load_time, partition_key)) FILTER (WHERE game_date IS NOT NULL)
+    AS final_game_date,
+  count(DISTINCT game_date) AS date_count, count(*) AS load_count
+FROM daily_schedule WHERE game_pk IS NOT NULL GROUP BY game_pk
+HAVING count(DISTINCT game_date) >= 2
+"""
+
+TRANSACTION_QUARANTINE_SQL = """
+SELECT * FROM (SELECT t.*, CASE
+    WHEN t.date IS NULL THEN 'no_date'
+    WHEN t.transaction_type IS NULL OR t.transaction_type NOT IN
+      ('add', 'add (C)', 'cut', 'cut (C)', 'move', 'increase') THEN 'bad_type'
+    WHEN t.player_id NOT IN (SELECT fantasy_id FROM player_list WHERE fantasy_id IS NOT NULL)
+      THEN 'unknown_player'
+    WHEN t.from_team IS NOT NULL AND t.from_team NOT IN
+      (SELECT team_name FROM team_map WHERE team_name IS NOT NULL) THEN 'unknown_from_team'
+    WHEN t.from_team IS NOT NULL AND t.transaction_type <> 'move' THEN 'from_team_on_non_move'
+  END AS reason
+FROM typed_transactions t) WHERE reason IS NOT NULL
+"""
+
+ROSTER_INTERVAL_CHECK_SQL = """
+WITH r AS (SELECT player_id, effective_date, expiration_date,
+             lead(effective_date) OVER (PARTITION BY player_id
+               ORDER BY effective_date, expiration_date) AS next_effective_date
+           FROM roster_over_time WHERE player_id IS NOT NULL)
+SELECT player_id, effective_date, expiration_date, next_effective_date,
+  CASE WHEN next_effective_date > expiration_date THEN 'gap' ELSE 'overlap' END AS issue
+FROM r WHERE next_effective_date IS NOT NULL AND next_effective_date <> expiration_date
+UNION ALL
+SELECT player_id, effective_date, expiration_date, CAST(NULL AS TIMESTAMP), 'empty'
+FROM roster_over_time WHERE player_id IS NOT NULL AND effective_date = expiration_date
+"""
+
+HOT_KEY_REPORT_SQL = """
+SELECT 'game_pk' AS key_column, game_pk AS key_value, count(*) AS rows FROM box_score_feed
+WHERE game_pk IS NOT NULL GROUP BY game_pk
+HAVING count(*) >= 0.01 * (SELECT count(*) FROM box_score_feed)
+UNION ALL
+SELECT 'playerId', playerId, count(*) FROM box_score_feed
+WHERE playerId IS NOT NULL GROUP BY playerId
+HAVING count(*) >= 0.01 * (SELECT count(*) FROM box_score_feed)
+"""

@@ -7,7 +7,7 @@ common table expressions, so the result runs directly over the raw tables.
 
 from __future__ import annotations
 
-from dugout.plans import ingest, league, scoring
+from dugout.plans import checks, ingest, league, reports, scoring
 
 # model -> (statement, upstream models)
 STATEMENTS: dict[str, tuple[str, tuple[str, ...]]] = {
@@ -29,6 +29,32 @@ STATEMENTS: dict[str, tuple[str, tuple[str, ...]]] = {
     "roster_over_time": (league.ROSTER_OVER_TIME_SQL, ("roster_over_time_with_copies",)),
     "fantasy_box_scores": (scoring.FANTASY_BOX_SCORES_SQL,
                            ("scored_box_scores", "roster_over_time")),
+    "latest_box_scores": (reports.LATEST_BOX_SCORES_SQL, ("daily_box_scores",)),
+    "scored_lines": (reports.SCORED_LINES_SQL, ("latest_box_scores", "current_schedule")),
+    "owned_lines": (reports.OWNED_LINES_SQL, ("scored_lines", "roster_over_time")),
+    "player_season_points": (reports.PLAYER_SEASON_POINTS_SQL, ("scored_lines",)),
+    "team_season_points": (reports.TEAM_SEASON_POINTS_SQL, ("owned_lines",)),
+    "team_weekly_points": (reports.TEAM_WEEKLY_POINTS_SQL, ("owned_lines",)),
+    "weekly_top_scorers": (reports.WEEKLY_TOP_SCORERS_SQL, ("scored_lines",)),
+    "trade_summary": (reports.TRADE_SUMMARY_SQL, ("transaction_ledger",)),
+    "salary_increase_by_season": (reports.SALARY_INCREASE_BY_SEASON_SQL,
+                                  ("transaction_ledger",)),
+    "team_transaction_activity": (reports.TEAM_TRANSACTION_ACTIVITY_SQL,
+                                  ("transaction_ledger",)),
+    "pro_team_standings": (reports.PRO_TEAM_STANDINGS_SQL, ("current_schedule",)),
+    "team_payroll_history": (reports.TEAM_PAYROLL_HISTORY_SQL, ("transaction_ledger",)),
+    "player_rolling_form": (reports.PLAYER_ROLLING_FORM_SQL, ("scored_lines",)),
+    "ownership_stints": (reports.OWNERSHIP_STINTS_SQL, ("roster_over_time", "scored_lines")),
+    "game_type_summary": (reports.GAME_TYPE_SUMMARY_SQL,
+                          ("current_schedule", "latest_box_scores")),
+    "orphan_box_scores": (checks.ORPHAN_BOX_SCORES_SQL,
+                          ("latest_box_scores", "current_schedule")),
+    "unmapped_players": (checks.UNMAPPED_PLAYERS_SQL, ("player_list",)),
+    "schedule_changes": (checks.SCHEDULE_CHANGES_SQL, ("daily_schedule",)),
+    "transaction_quarantine": (checks.TRANSACTION_QUARANTINE_SQL,
+                               ("typed_transactions", "player_list", "team_map")),
+    "roster_interval_check": (checks.ROSTER_INTERVAL_CHECK_SQL, ("roster_over_time",)),
+    "hot_key_report": (checks.HOT_KEY_REPORT_SQL, ()),
 }
 
 

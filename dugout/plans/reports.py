@@ -282,3 +282,146 @@ def game_type_summary(schedule: DataFrame, latest: DataFrame, game_types: DataFr
     desc = game_types.select(F.col("id").alias("_id"), "description")
     return (agg.join(desc, agg["game_type"] == desc["_id"], "left")
             .select("game_type", "description", "games", "lines"))
+
+
+# ---- Reference SQL (DuckDB) -------------------------------------------------
+
+def _line_points_sql() -> str:
+    from dugout.functions.scalars import SCORING_WEIGHTS
+
+    return " + ".join(
+        f"coalesce(CAST(CAST({src} AS DECIMAL(18,3)) * {w} AS DECIMAL(18,4)), 0)"
+        for src, w, _ in SCORING_WEIGHTS)
+
+
+LATEST_BOX_SCORES_SQL = """
+SELECT * FROM daily_box_scores WHERE player_id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY game_pk, player_id ORDER BY load_time DESC) = 1
+"""
+
+SCORED_LINES_SQL = f"""
+SELECT l.game_pk, l.player_id, l.game_date,
+  CAST({_line_points_sql()} AS DECIMAL(18,4)) AS points, s.season
+FROM latest_box_scores l LEFT JOIN current_schedule s ON s.game_pk = l.game_pk
+"""
+
+PLAYER_SEASON_POINTS_SQL = """
+SELECT player_id, season, count(DISTINCT game_pk) AS games,
+  CAST(coalesce(sum(points), 0) AS DECIMAL(18,4)) AS points,
+  CAST(coalesce(sum(points), 0) AS DOUBLE) / count(DISTINCT game_pk) AS points_per_game
+FROM scored_lines GROUP BY player_id, season
+"""
+
+OWNED_LINES_SQL = """
+SELECT DISTINCT r.team_id, l.game_pk, l.player_id, l.game_date, l.season, l.points
+FROM scored_lines l JOIN roster_over_time r
+  ON r.player_id = l.player_id AND l.game_date >= r.effective_date
+ AND l.game_date < r.expiration_date AND r.team_id <> -999
+"""
+
+TEAM_SEASON_POINTS_SQL = """
+SELECT team_id, season, count(*) AS lines, count(DISTINCT player_id) AS players,
+  CAST(coalesce(sum(points), 0) AS DECIMAL(18,4)) AS points
+FROM owned_lines GROUP BY team_id, season
+"""
+
+TEAM_WEEKLY_POINTS_SQL = """
+SELECT team_id, CAST(date_trunc('week', game_date) AS DATE) AS week_start, count(*) AS lines,
+  CAST(coalesce(sum(points), 0) AS DECIMAL(18,4)) AS points
+FROM owned_lines GROUP BY ALL
+"""
+
+WEEKLY_TOP_SCORERS_SQL = """
+SELECT week_start, CAST(rank AS INTEGER) AS rank, player_id, points FROM (
+  SELECT week_start, player_id, points,
+    row_number() OVER (PARTITION BY week_start ORDER BY points DESC, player_id ASC) AS rank
+  FROM (SELECT CAST(date_trunc('week', game_date) AS DATE) AS week_start, player_id,
+          CAST(coalesce(sum(points), 0) AS DECIMAL(18,4)) AS points
+        FROM scored_lines WHERE game_date IS NOT NULL GROUP BY ALL))
+WHERE rank <= 10
+"""
+
+TRADE_SUMMARY_SQL = """
+SELECT trade_id, min(date) AS first_date, count(DISTINCT fantasy_id) AS players,
+  count(*) AS legs,
+  count(DISTINCT CASE WHEN transaction_value = 1 THEN team_id END) AS receiving_teams,
+  CAST(sum(CASE WHEN transaction_value = 1 THEN salary_change END) AS BIGINT) AS salary_moved,
+  CAST(sum(coalesce(salary_change, 0)) AS BIGINT) AS net_salary_change
+FROM transaction_ledger WHERE trade_id IS NOT NULL GROUP BY trade_id
+"""
+
+SALARY_INCREASE_BY_SEASON_SQL = """
+SELECT CAST(year(date) AS INTEGER) AS year, count(*) AS increases,
+  CAST(sum(salary_change) AS BIGINT) AS total_change, avg(salary_change) AS avg_change
+FROM transaction_ledger WHERE transaction_type = 'increase' AND date IS NOT NULL
+GROUP BY ALL
+"""
+
+TEAM_TRANSACTION_ACTIVITY_SQL = """
+SELECT team_id, CAST(date_trunc('month', date) AS DATE) AS month,
+  count(*) FILTER (WHERE transaction_type IN ('add', 'add (C)') AND transaction_value = 1) AS adds,
+  count(*) FILTER (WHERE NOT (transaction_type IN ('add', 'add (C)') AND transaction_value = 1)
+                   AND transaction_type IN ('cut', 'cut (C)')) AS cuts,
+  count(*) FILTER (WHERE transaction_type = 'move' AND transaction_value = 1) AS moves_in,
+  count(*) FILTER (WHERE transaction_type = 'move' AND transaction_value = -1) AS moves_out,
+  count(*) FILTER (WHERE NOT coalesce(
+      (transaction_type IN ('add', 'add (C)') AND transaction_value = 1)
+      OR transaction_type IN ('cut', 'cut (C)')
+      OR (transaction_type = 'move' AND transaction_value IN (1, -1)), false)) AS other
+FROM transaction_ledger WHERE date IS NOT NULL AND team_id IS NOT NULL GROUP BY ALL
+"""
+
+PRO_TEAM_STANDINGS_SQL = """
+WITH sides AS (
+  SELECT teamshometeam_id AS team_id, season, game_type, teamshomescore AS rf,
+    teamsawayscore AS ra FROM current_schedule
+  WHERE statuscoded_game_state = 'F' AND teamshomescore IS NOT NULL AND teamsawayscore IS NOT NULL
+  UNION ALL
+  SELECT teamsawayteam_id, season, game_type, teamsawayscore, teamshomescore FROM current_schedule
+  WHERE statuscoded_game_state = 'F' AND teamshomescore IS NOT NULL AND teamsawayscore IS NOT NULL)
+SELECT team_id, season, game_type, count(*) AS games, count(*) FILTER (WHERE rf > ra) AS wins,
+  count(*) FILTER (WHERE rf < ra) AS losses, count(*) FILTER (WHERE rf = ra) AS ties,
+  CAST(sum(rf) AS BIGINT) AS runs_for, CAST(sum(ra) AS BIGINT) AS runs_against
+FROM sides GROUP BY ALL
+"""
+
+TEAM_PAYROLL_HISTORY_SQL = """
+SELECT team_id, date, day_salary_change, day_value,
+  CAST(sum(day_salary_change) OVER w AS BIGINT) AS payroll,
+  CAST(sum(day_value) OVER w AS BIGINT) AS roster_size
+FROM (SELECT team_id, date, CAST(sum(coalesce(salary_change, 0)) AS BIGINT) AS day_salary_change,
+        CAST(sum(coalesce(transaction_value, 0)) AS BIGINT) AS day_value
+      FROM transaction_ledger WHERE team_id IS NOT NULL AND date IS NOT NULL GROUP BY ALL)
+WINDOW w AS (PARTITION BY team_id ORDER BY date)
+"""
+
+PLAYER_ROLLING_FORM_SQL = """
+SELECT game_pk, player_id, season, game_date, points,
+  CAST(sum(points) OVER w AS DECIMAL(18,4)) AS rolling_points,
+  CAST(count(*) OVER w AS INTEGER) AS rolling_games
+FROM scored_lines WHERE game_date IS NOT NULL
+WINDOW w AS (PARTITION BY player_id, season ORDER BY game_date, game_pk
+             ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)
+"""
+
+OWNERSHIP_STINTS_SQL = """
+SELECT r.player_id, r.team_id, r.effective_date, r.expiration_date,
+  CAST(epoch_us(r.expiration_date) - epoch_us(r.effective_date) AS DOUBLE) / 86400e6 AS days,
+  count(l.game_pk) AS games, CAST(coalesce(sum(l.points), 0) AS DECIMAL(18,4)) AS points
+FROM roster_over_time r LEFT JOIN scored_lines l
+  ON l.player_id = r.player_id AND l.game_date >= r.effective_date
+ AND l.game_date < r.expiration_date
+WHERE r.player_id IS NOT NULL AND r.team_id <> -999
+GROUP BY r.player_roster_id, r.player_id, r.name, r.positions, r.team_id, r.team_name,
+  r.salary, r.effective_date, r.expiration_date
+"""
+
+GAME_TYPE_SUMMARY_SQL = """
+SELECT s.game_type, t.description, count(DISTINCT s.game_pk) AS games,
+  CAST(coalesce(sum(n.lines), 0) AS BIGINT) AS lines
+FROM current_schedule s
+LEFT JOIN (SELECT game_pk, count(*) AS lines FROM latest_box_scores GROUP BY game_pk) n
+  ON n.game_pk = s.game_pk
+LEFT JOIN game_types t ON t.id = s.game_type
+GROUP BY s.game_type, t.description
+"""
