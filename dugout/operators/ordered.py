@@ -8,6 +8,11 @@ salt), compute within buckets, and stitch the buckets together with a small
 per-bucket summary table whose window runs over at most a few hundred rows
 per key.
 
+Keys may be NULL. Each key column is carried as a pair (value or a default,
+is-NULL flag), so that windows, aggregates and joins all partition on the
+same plain columns: the wide rows are shuffled once, and only the small
+summary table moves again.
+
 An order is a list of ``(column, direction, nulls)`` with direction
 ``"asc"``/``"desc"`` and nulls ``"first"``/``"last"``.
 """
@@ -18,6 +23,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 Order = list[tuple[str, str, str]]
 
@@ -25,10 +31,10 @@ Order = list[tuple[str, str, str]]
 NULL_BUCKET = 10 ** 9
 
 
-def sort_exprs(order: Order) -> list[Column]:
+def sort_exprs(order: Order, prefix: str = "") -> list[Column]:
     out = []
     for name, direction, nulls in order:
-        c = F.col(name)
+        c = F.col(prefix + name)
         if direction == "asc":
             out.append(c.asc_nulls_first() if nulls == "first" else c.asc_nulls_last())
         else:
@@ -44,9 +50,39 @@ def month_bucket(ts: str) -> Column:
     return F.coalesce(F.year(c) * 12 + F.month(c) - 1, F.lit(NULL_BUCKET))
 
 
-def _key_match(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
-    return reduce(lambda a, b: a & b,
-                  [left[c].eqNullSafe(right[c]) for c in cols])
+def _default(dtype: T.DataType) -> Column:
+    if isinstance(dtype, T.StringType):
+        return F.lit("")
+    if isinstance(dtype, (T.TimestampNTZType,)):
+        return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    if isinstance(dtype, T.TimestampType):
+        return F.lit("1970-01-01 00:00:00").cast("timestamp")
+    if isinstance(dtype, T.DateType):
+        return F.lit("1970-01-01").cast("date")
+    if isinstance(dtype, T.BooleanType):
+        return F.lit(False)
+    return F.lit(0).cast(dtype)
+
+
+def with_key_pairs(df: DataFrame, cols: list[str], tag: str) -> tuple[DataFrame, list[str]]:
+    """Add (value-or-default, is-NULL) columns for ``cols``; equal pairs mean
+    equal keys with NULL equal to NULL."""
+    types = {f.name: f.dataType for f in df.schema.fields}
+    names, exprs = [], {}
+    for i, c in enumerate(cols):
+        v, n = f"_{tag}{i}v", f"_{tag}{i}n"
+        exprs[v] = F.coalesce(F.col(c), _default(types[c]))
+        exprs[n] = F.col(c).isNull()
+        names += [v, n]
+    return df.withColumns(exprs), names
+
+
+def _join_on(left: DataFrame, right: DataFrame, cols: list[str], how: str) -> DataFrame:
+    """Equi-join on same-named columns, keeping the left copies."""
+    renamed = right.select(*[F.col(c).alias(f"{c}__r") if c in cols else F.col(c)
+                             for c in right.columns])
+    cond = reduce(lambda a, b: a & b, [left[c] == renamed[f"{c}__r"] for c in cols])
+    return left.join(renamed, cond, how).drop(*[f"{c}__r" for c in cols])
 
 
 def neighbours(df: DataFrame, keys: list[str], order: Order, bucket: Column,
@@ -59,10 +95,10 @@ def neighbours(df: DataFrame, keys: list[str], order: Order, bucket: Column,
     ``prev``/``nxt`` map an output name to the source column."""
     prev, nxt = prev or {}, nxt or {}
     srcs = sorted(set(prev.values()) | set(nxt.values()))
-    part = keys + ["_bkt"]
+    x, kp = with_key_pairs(df.withColumn("_bkt", bucket), keys, "k")
+    part = kp + ["_bkt"]
     w = Window.partitionBy(*part).orderBy(*sort_exprs(order))
-    x = (df.withColumn("_bkt", bucket)
-         .withColumn("_rn", F.row_number().over(w))
+    x = (x.withColumn("_rn", F.row_number().over(w))
          .withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy(*part))))
     for out, src in prev.items():
         x = x.withColumn(out, F.lag(src).over(w))
@@ -74,14 +110,10 @@ def neighbours(df: DataFrame, keys: list[str], order: Order, bucket: Column,
                .groupBy(*part)
                .agg(F.min_by(edge, F.col("_rn")).alias("_first"),
                     F.max_by(edge, F.col("_rn")).alias("_last")))
-    ws = Window.partitionBy(*keys).orderBy("_bkt")
-    summary = summary.select(
-        *[F.col(k).alias(f"_s_{k}") for k in part],
-        F.lag("_last").over(ws).alias("_prev_last"),
-        F.lead("_first").over(ws).alias("_next_first"))
-    cond = reduce(lambda a, b: a & b,
-                  [x[k].eqNullSafe(summary[f"_s_{k}"]) for k in part])
-    y = x.join(summary, cond, "left")
+    ws = Window.partitionBy(*kp).orderBy("_bkt")
+    summary = summary.select(*part, F.lag("_last").over(ws).alias("_prev_last"),
+                             F.lead("_first").over(ws).alias("_next_first"))
+    y = _join_on(x, summary, part, "left")
     fixes = {}
     for out, src in prev.items():
         fixes[out] = F.when(F.col("_rn") == 1, F.col("_prev_last")[src]).otherwise(F.col(out))
@@ -98,26 +130,25 @@ def row_numbers(df: DataFrame, keys: list[str], order: Order, out: str,
     order column are numbered consecutively in an unspecified order.
 
     Tied rows are split by a salt from a hash of the whole row, so even a
-    group of millions of copies is numbered by many tasks. The offsets come
-    from a pre-aggregated count per (key, tie group, salt)."""
+    group of millions of copies is numbered by many tasks. Each (key, tie,
+    salt) group is numbered locally; its offset is the number of rows of
+    the key in earlier groups, from a window over the per-group counts."""
     order_cols = [name for name, _, _ in order]
-    group = keys + order_cols + ["_salt"]
     salted = df.withColumn(
-        "_salt", F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]),
-                        F.lit(salt_buckets)))
-    counts = salted.groupBy(*group).agg(F.count(F.lit(1)).alias("_cnt"))
-    wk = (Window.partitionBy(*keys)
-          .orderBy(*sort_exprs(order), F.col("_salt").asc())
+        "_salt", F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(salt_buckets)))
+    x, kp = with_key_pairs(salted, keys, "k")
+    x, op = with_key_pairs(x, order_cols, "o")
+    group = kp + op + ["_salt"]
+    local = (x.withColumn("_local", F.row_number().over(
+                 Window.partitionBy(*group).orderBy(F.lit(1))))
+             .withColumn("_cnt", F.count(F.lit(1)).over(Window.partitionBy(*group))))
+    counts = local.groupBy(*group, *[F.col(c).alias(f"_ord_{c}") for c in order_cols]).agg(
+        F.max("_cnt").alias("_cnt"))
+    wk = (Window.partitionBy(*kp)
+          .orderBy(*sort_exprs(order, "_ord_"), F.col("_salt").asc())
           .rowsBetween(Window.unboundedPreceding, -1))
-    offsets = counts.select(
-        *[F.col(c).alias(f"_o_{c}") for c in group],
-        F.coalesce(F.sum("_cnt").over(wk), F.lit(0)).alias("_offset"))
-    local = salted.withColumn(
-        "_local", F.row_number().over(
-            Window.partitionBy(*group).orderBy(F.lit(1))))
-    cond = reduce(lambda a, b: a & b,
-                  [local[c].eqNullSafe(offsets[f"_o_{c}"]) for c in group])
-    joined = local.join(offsets, cond, "left")
+    offsets = counts.select(*group, F.coalesce(F.sum("_cnt").over(wk), F.lit(0)).alias("_offset"))
+    joined = _join_on(local, offsets, group, "left")
     return joined.select(
         *df.columns, (F.col("_offset") + F.col("_local")).cast("bigint").alias(out))
 
@@ -127,8 +158,8 @@ def running_totals(df: DataFrame, keys: list[str], order: Order, bucket: Column,
     """Add cumulative sums (NULL as 0) of ``sums`` columns per key up to and
     including each row under ``order``; rows tied on the order get each
     other's values, as a range frame would."""
-    part = keys + ["_bkt"]
-    x = df.withColumn("_bkt", bucket)
+    x, kp = with_key_pairs(df.withColumn("_bkt", bucket), keys, "k")
+    part = kp + ["_bkt"]
     w_local = (Window.partitionBy(*part).orderBy(*sort_exprs(order))
                .rangeBetween(Window.unboundedPreceding, Window.currentRow))
     for out, src in sums.items():
@@ -136,14 +167,11 @@ def running_totals(df: DataFrame, keys: list[str], order: Order, bucket: Column,
     totals = x.groupBy(*part).agg(
         *[F.sum(F.coalesce(F.col(src), F.lit(0))).alias(f"_t_{out}")
           for out, src in sums.items()])
-    wk = (Window.partitionBy(*keys).orderBy("_bkt")
+    wk = (Window.partitionBy(*kp).orderBy("_bkt")
           .rowsBetween(Window.unboundedPreceding, -1))
     totals = totals.select(
-        *[F.col(k).alias(f"_s_{k}") for k in part],
-        *[F.coalesce(F.sum(f"_t_{out}").over(wk), F.lit(0)).alias(f"_p_{out}")
-          for out in sums])
-    cond = reduce(lambda a, b: a & b,
-                  [x[k].eqNullSafe(totals[f"_s_{k}"]) for k in part])
-    y = x.join(totals, cond, "left")
+        *part, *[F.coalesce(F.sum(f"_t_{out}").over(wk), F.lit(0)).alias(f"_p_{out}")
+                 for out in sums])
+    y = _join_on(x, totals, part, "left")
     y = y.withColumns({out: F.col(out) + F.col(f"_p_{out}") for out in sums})
     return y.select(*df.columns, *sums.keys())
