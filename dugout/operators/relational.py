@@ -14,11 +14,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def latest_per_key(df: DataFrame, keys: list[str], order_by: list[str]) -> DataFrame:
+def latest_per_key(df: DataFrame, keys: list[str], order_by: list[str],
+                   break_ties: bool = True) -> DataFrame:
     """One row per distinct ``keys`` (NULL forms a group): the row with the
-    greatest ``order_by`` tuple. Rows tied on it are interchangeable."""
+    greatest ``order_by`` tuple. With ``break_ties``, rows tied on it are
+    decided by the greatest whole row (column by column, NULL lowest), so the
+    choice never depends on the order rows arrive in."""
     row = F.struct(*[F.col(c) for c in df.columns])
-    rank = F.struct(*[F.col(c) for c in order_by])
+    rank = F.struct(*[F.col(c) for c in order_by], *([row.alias("_row")] if break_ties else []))
     return (df.groupBy(*keys).agg(F.max_by(row, rank).alias("_row"))
             .select("_row.*"))
 

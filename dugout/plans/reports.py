@@ -294,11 +294,19 @@ def _line_points_sql() -> str:
         for src, w, _ in SCORING_WEIGHTS)
 
 
-LATEST_BOX_SCORES_SQL = """
+def _latest_sql() -> str:
+    from dugout.plans.scoring import rows_desc_sql
+    from dugout.schemas import BOX_SCORE_SCHEMA
+
+    return f"""
 SELECT * FROM daily_box_scores WHERE player_id IS NOT NULL
-QUALIFY row_number() OVER (PARTITION BY game_pk, player_id ORDER BY load_time DESC) = 1
+QUALIFY row_number() OVER (PARTITION BY game_pk, player_id ORDER BY load_time DESC,
+  {rows_desc_sql(BOX_SCORE_SCHEMA.fieldNames())}) = 1
 """
 
+
+LATEST_BOX_SCORES_SQL = _latest_sql()
+
 SCORED_LINES_SQL = f"""
 SELECT l.game_pk, l.player_id, l.game_date,
   CAST({_line_points_sql()} AS DECIMAL(18,4)) AS points, s.season
