@@ -468,5 +468,5 @@ def merge_current_schedule(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def store_fantasy_by_day(lg: League, path: str) -> None:
     """Write the flagship table partitioned by landing day."""
-    (lg.fantasy_box_scores.repartition("partition_key").write.mode("overwrite")
+    (lg.fantasy_box_scores.hint("rebalance", "partition_key").write.mode("overwrite")
      .partitionBy("partition_key").parquet(path))

@@ -1,16 +1,16 @@
 """General relational operators: latest row per key, unions, enrichment.
 
-"Latest per key" is written as a ``max_by`` aggregate over the whole row,
-not as ``row_number() = 1``: the aggregate combines map-side, so a key that
-was loaded a million times is reduced before the shuffle instead of being
-sorted in one task.
+"Latest per key" is ``row_number() = 1`` over the key, which Spark plans
+with a partial ``WindowGroupLimit`` before the shuffle: each task keeps only
+its best row per key, so a key loaded a million times is reduced map-side
+instead of being sorted in one task.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -20,10 +20,12 @@ def latest_per_key(df: DataFrame, keys: list[str], order_by: list[str],
     greatest ``order_by`` tuple. With ``break_ties``, rows tied on it are
     decided by the greatest whole row (column by column, NULL lowest), so the
     choice never depends on the order rows arrive in."""
-    row = F.struct(*[F.col(c) for c in df.columns])
-    rank = F.struct(*[F.col(c) for c in order_by], *([row.alias("_row")] if break_ties else []))
-    return (df.groupBy(*keys).agg(F.max_by(row, rank).alias("_row"))
-            .select("_row.*"))
+    order = [F.col(c).desc_nulls_last() for c in order_by]
+    if break_ties:
+        order += [F.col(c).desc_nulls_last() for c in df.columns]
+    w = Window.partitionBy(*keys).orderBy(*order)
+    return (df.withColumn("_latest", F.row_number().over(w))
+            .where(F.col("_latest") == 1).drop("_latest"))
 
 
 def first_per_key(df: DataFrame, keys: list[str], order_by: list[str]) -> DataFrame:

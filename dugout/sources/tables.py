@@ -78,9 +78,9 @@ def write_partitions(df: DataFrame, path: str, keys: list[str] | None = None,
     With ``keys``, listed days that are already stored but get no rows are
     cleared, so a rerun with no rows leaves the day empty; with
     ``check_keys`` a row for an unlisted day is rejected before anything is
-    written. Rows are range-partitioned on the day and the row's identity,
-    so each day lands in a few balanced files even when one day holds a
-    large share of the table."""
+    written. Rows are rebalanced on the day: hashed by day, with adaptive
+    execution splitting a day that holds a large share of the table over
+    several tasks and merging small days, so files stay balanced."""
     spark = df.sparkSession
     listed = set(keys or [])
     existing = set(stored_partitions(spark, path)) & listed if keys is not None else set()
@@ -90,8 +90,7 @@ def write_partitions(df: DataFrame, path: str, keys: list[str] | None = None,
         stray = sorted(str(d) for d in with_rows - listed) if check_keys else []
         if stray:
             raise ValueError(f"rows for unlisted days: {', '.join(stray[:5])}")
-    spread = [c for c in ("game_pk", "player_id", "load_time") if c in df.columns]
-    out = df.repartitionByRange(F.col(PARTITION), *[F.col(c) for c in spread])
+    out = df.hint("rebalance", PARTITION)
     (out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(PARTITION).parquet(path))
