@@ -409,6 +409,19 @@ def game_type_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.game_type_summary(lg.current_schedule, lg.latest_box_scores, types)
 
 
+def player_salary_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every player's ownership states with the salary change from the last."""
+    return reports.player_salary_history(
+        _league(spark, source_dir, "player_salary_history").transaction_ledger)
+
+
+def daily_ingest_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per landed day of box scores: rows, games, players, exact repeats and
+    rows of unscheduled games."""
+    return checks.daily_ingest_audit(
+        _league(spark, source_dir, "daily_ingest_audit").daily_box_scores)
+
+
 # ---- profiles ---------------------------------------------------------------
 
 def describe_numeric(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -186,6 +186,21 @@ def identity_clusters(players: DataFrame, max_rounds: int = 64) -> DataFrame:
                       F.col("size").cast("bigint").alias("size"))
 
 
+def daily_ingest_audit(daily: DataFrame) -> DataFrame:
+    """Per landed day: rows, distinct games and players, rows that exactly
+    repeat another row of the day, and rows of unscheduled games. Repeats
+    are counted from a map-side combined count of identical rows."""
+    copies = daily.groupBy(*daily.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    repeats = copies.groupBy("partition_key").agg(
+        F.sum(F.col("_copies") - 1).cast("bigint").alias("repeated_rows"))
+    shape = daily.groupBy("partition_key").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_distinct("game_pk").alias("games"),
+        F.count_distinct("player_id").alias("players"),
+        F.count(F.when(F.col("game_date").isNull(), 1)).alias("unscheduled_rows"))
+    return shape.join(repeats, "partition_key").select(
+        "partition_key", "rows", "games", "players", "repeated_rows", "unscheduled_rows")
+
+
 # ---- Reference SQL (DuckDB) -------------------------------------------------
 
 ORPHAN_BOX_SCORES_SQL = """
@@ -249,3 +264,12 @@ SELECT 'playerId', playerId, count(*) FROM box_score_feed
 WHERE playerId IS NOT NULL GROUP BY playerId
 HAVING count(*) >= 0.01 * (SELECT count(*) FROM box_score_feed)
 """
+
+DAILY_INGEST_AUDIT_SQL = """
+SELECT partition_key, count(*) AS rows, count(DISTINCT game_pk) AS games,
+  count(DISTINCT player_id) AS players,
+  CAST(count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM daily_box_scores d2
+                   WHERE d2.partition_key = d.partition_key)) AS BIGINT) AS repeated_rows,
+  count(*) FILTER (WHERE game_date IS NULL) AS unscheduled_rows
+FROM daily_box_scores d GROUP BY partition_key
+"""

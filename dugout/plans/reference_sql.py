@@ -55,6 +55,8 @@ STATEMENTS: dict[str, tuple[str, tuple[str, ...]]] = {
                                ("typed_transactions", "player_list", "team_map")),
     "roster_interval_check": (checks.ROSTER_INTERVAL_CHECK_SQL, ("roster_over_time",)),
     "hot_key_report": (checks.HOT_KEY_REPORT_SQL, ()),
+    "player_salary_history": (reports.PLAYER_SALARY_HISTORY_SQL, ("transaction_ledger",)),
+    "daily_ingest_audit": (checks.DAILY_INGEST_AUDIT_SQL, ("daily_box_scores",)),
 }
 
 

@@ -284,6 +284,21 @@ def game_type_summary(schedule: DataFrame, latest: DataFrame, game_types: DataFr
             .select("game_type", "description", "games", "lines"))
 
 
+def player_salary_history(ledger: DataFrame) -> DataFrame:
+    """Each player's ownership states in order, with the salary of the
+    previous state and the change from it (NULL for the first state)."""
+    from dugout.operators.ordered import neighbours
+    from dugout.plans.league import JOURNEY_ORDER, ownership_states
+
+    states = ownership_states(ledger)
+    linked = neighbours(states, ["fantasy_id"], JOURNEY_ORDER, month_bucket("date"),
+                        prev={"previous_salary": "salary"})
+    return linked.select(
+        "fantasy_id", "player_name", "team_id", "team_name", "salary", "transaction_type",
+        "date", "previous_salary",
+        (F.col("salary") - F.col("previous_salary")).cast("bigint").alias("salary_change"))
+
+
 # ---- Reference SQL (DuckDB) -------------------------------------------------
 
 def _line_points_sql() -> str:
@@ -433,3 +448,21 @@ LEFT JOIN (SELECT game_pk, count(*) AS lines FROM latest_box_scores GROUP BY gam
 LEFT JOIN game_types t ON t.id = s.game_type
 GROUP BY s.game_type, t.description
 """
+
+PLAYER_SALARY_HISTORY_SQL = """
+WITH states AS (
+  SELECT DISTINCT fantasy_id, player_name,
+    CASE WHEN transaction_type IN ('cut', 'cut (C)') THEN NULL ELSE team_id END AS team_id,
+    CASE WHEN transaction_type IN ('cut', 'cut (C)') THEN NULL ELSE team_name END AS team_name,
+    CASE WHEN transaction_type IN ('cut', 'cut (C)') THEN 0 ELSE salary END AS salary,
+    transaction_type, date
+  FROM transaction_ledger
+  WHERE transaction_type NOT IN ('cut', 'cut (C)', 'move')
+     OR transaction_type IN ('cut', 'cut (C)')
+     OR (transaction_type = 'move' AND transaction_value = 1))
+SELECT *, salary - previous_salary AS salary_change FROM (
+  SELECT *, lag(salary) OVER (PARTITION BY fantasy_id ORDER BY date ASC NULLS LAST,
+    transaction_type ASC NULLS FIRST, team_id ASC NULLS FIRST, salary ASC NULLS FIRST,
+    player_name ASC NULLS FIRST, team_name ASC NULLS FIRST) AS previous_salary
+  FROM states)
+"""

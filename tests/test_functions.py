@@ -3,7 +3,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from dugout.functions.names import sanitize, snake_case
 from dugout.functions.scalars import (

@@ -11,7 +11,8 @@ REPORTS = ["latest_box_scores", "player_season_points", "team_season_points",
            "salary_increase_by_season", "team_transaction_activity", "pro_team_standings",
            "team_payroll_history", "player_rolling_form", "ownership_stints",
            "game_type_summary", "orphan_box_scores", "unmapped_players", "schedule_changes",
-           "transaction_quarantine", "roster_interval_check", "hot_key_report"]
+           "transaction_quarantine", "roster_interval_check", "hot_key_report",
+           "player_salary_history", "daily_ingest_audit"]
 
 
 @pytest.fixture(scope="module")
