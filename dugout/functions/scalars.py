@@ -153,3 +153,20 @@ def signed_amount(type_col: Column | str, amount: Column | str,
 
 def ts_literal(text: str) -> Column:
     return F.lit(text).cast("timestamp_ntz")
+
+
+def canonical_key(c: Column | str) -> Column:
+    """A numeric key as integer text: ``'7.0'`` and ``7`` both give ``'7'``;
+    text that is not a whole number gives NULL."""
+    v = col_of(c).cast("string")
+    as_decimal = v.try_cast("decimal(38,6)")
+    whole = F.when(as_decimal == F.floor(as_decimal), as_decimal.try_cast("bigint"))
+    return whole.cast("string")
+
+
+def fill_defaults(df, defaults: dict[str, object]):
+    """Replace NULLs of the named columns by typed defaults (other columns,
+    and columns absent from ``defaults``, are left as they are)."""
+    types = dict(df.dtypes)
+    return df.withColumns({c: F.coalesce(F.col(c), F.lit(v).cast(types[c]))
+                           for c, v in defaults.items() if c in types})

@@ -77,3 +77,43 @@ def month_index(ts: Column | str) -> Column:
     """Months since year 0, a monotone bin of a timestamp."""
     c = F.col(ts) if isinstance(ts, str) else ts
     return F.year(c) * 12 + F.month(c) - 1
+
+
+def try_parse_timestamp(text: Column | str, formats: list[str]) -> Column:
+    """The first of ``formats`` that parses the whole text, as a
+    ``TIMESTAMP_NTZ``; NULL when none does."""
+    s = F.col(text) if isinstance(text, str) else text
+    return F.coalesce(*[F.try_to_timestamp(s, F.lit(f)).cast("timestamp_ntz")
+                        for f in formats])
+
+
+def timestamps_to_iso(df):
+    """Every timestamp column rewritten as ISO text (see ``iso_text``)."""
+    from pyspark.sql import types as T
+
+    return df.withColumns({f.name: iso_text(f.name) for f in df.schema.fields
+                           if isinstance(f.dataType, (T.TimestampType, T.TimestampNTZType))})
+
+
+def filter_to_day(df, ts: str, day: str):
+    """Rows whose ``ts`` falls on ``day`` (a ``yyyy-MM-dd`` column name or
+    key text): ``day 00:00 <= ts < next day 00:00``."""
+    d = (F.col(day) if day in df.columns else F.lit(day)).try_cast("date")
+    return df.where((F.col(ts) >= d.cast("timestamp_ntz"))
+                    & (F.col(ts) < F.date_add(d, 1).cast("timestamp_ntz")))
+
+
+def stamp_audit(df, load_time, partition_key=None):
+    """Add ``load_time`` (a timestamp, taken as a parameter so reruns can
+    repeat it) and, when given, a ``partition_key`` day."""
+    out = df.withColumn("load_time", F.lit(load_time).cast("timestamp_ntz"))
+    if partition_key is not None:
+        out = out.withColumn("partition_key", F.lit(partition_key).cast("string"))
+    return out
+
+
+def shift_partitions(df, offset: int = -1, column: str = "partition_key"):
+    """Relabel day keys by ``offset`` days: with -1, rows of day D-1 are
+    labelled D, for a step that consumes the previous day's partition."""
+    shifted = F.date_format(F.date_sub(F.col(column).try_cast("date"), offset), "yyyy-MM-dd")
+    return df.withColumn(column, shifted)

@@ -103,8 +103,10 @@ def player_information(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---- models -----------------------------------------------------------------
 
 def current_schedule(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The latest schedule row of each game, stored as catalog table
+    ``current_schedule``."""
     lg = _league(spark, source_dir, "current_schedule")
-    return _stored(lg, lg.current_schedule, "current_schedule")
+    return lg.store_table(lg.current_schedule, "current_schedule")
 
 
 def typed_box_scores(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -169,7 +171,7 @@ def league_model_build(spark: SparkSession, source_dir: str) -> DataFrame:
     built: dict[str, DataFrame] = {}
 
     def build(name: str, df: DataFrame) -> DataFrame:
-        out = lg.materialize(df, name)
+        out = lg.store_table(df, name)
         built[name] = out
         counts.append((name, out.count()))
         return out

@@ -97,3 +97,24 @@ def sort_rows(df: DataFrame, cols: list[str], nulls_last: bool = True) -> DataFr
 def sample_head(df: DataFrame, order_by: list[Column | str], n: int = 5) -> DataFrame:
     """The first ``n`` rows under an explicit order: a repeatable preview."""
     return df.orderBy(*order_by).limit(n)
+
+
+def project(df: DataFrame, exclude=(), add: dict[str, Column] | None = None) -> DataFrame:
+    """Every column but ``exclude``, with ``add`` appended at the end (an
+    added name replaces the column of that name)."""
+    add = add or {}
+    keep = [c for c in df.columns if c not in set(exclude) and c not in add]
+    return df.select(*keep, *[expr.alias(name) for name, expr in add.items()])
+
+
+def drop_null_keys(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Rows whose ``cols`` are all non-NULL; empty text is not NULL."""
+    return df.dropna(subset=cols)
+
+
+def filter_by_type(df: DataFrame, col: str, values, negate: bool = False) -> DataFrame:
+    """Rows whose ``col`` is (or with ``negate`` is not) one of ``values``;
+    a NULL value passes neither test."""
+    c = F.col(col)
+    cond = ~c.isin(*values) if negate else c.isin(*values)
+    return df.where(c.isNotNull() & cond)

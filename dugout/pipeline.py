@@ -46,6 +46,13 @@ class League:
         df.write.mode("overwrite").parquet(self.path(name))
         return self.spark.read.parquet(self.path(name))
 
+    def store_table(self, df: DataFrame, name: str) -> DataFrame:
+        """Write ``df`` into this run's folder and register it as catalog
+        table ``name``, replacing a table of that name."""
+        from dugout.sources.tables import materialize
+
+        return materialize(df, name, self.path(name))
+
     # ---- schedule and box scores ----------------------------------------
     @cached_property
     def daily_schedule(self) -> DataFrame:

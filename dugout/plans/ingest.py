@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dugout.functions.names import flatten_structs, rename_all, snake_case
-from dugout.functions.timestamps import day_key, parse_utc_timestamp
+from dugout.functions.timestamps import day_key, filter_to_day, parse_utc_timestamp
 from dugout.schemas import BOX_SCORE_SCHEMA, SCHEDULE_SCHEMA
 from dugout.sources.tables import conform
 
@@ -33,14 +33,10 @@ def daily_schedule(feed: DataFrame) -> DataFrame:
     game keys and NULL keys stay. Declared columns come first in order;
     extra feed columns pass through before ``load_time``/``partition_key``."""
     flat = normalise_schedule_names(feed)
-    day = F.col(SCHEDULE_FETCH_DAY).try_cast("date")
-    start = F.col("game_date")
     parsed = (flat.withColumn("game_date", parse_utc_timestamp("game_date"))
               .withColumn("load_time", F.col(SCHEDULE_FETCHED_AT).cast("timestamp_ntz"))
               .withColumn("partition_key", F.col(SCHEDULE_FETCH_DAY)))
-    kept = parsed.where(
-        (start >= day.cast("timestamp_ntz"))
-        & (start < F.date_add(day, 1).cast("timestamp_ntz")))
+    kept = filter_to_day(parsed, "game_date", SCHEDULE_FETCH_DAY)
     body = [f for f in SCHEDULE_SCHEMA.fields
             if f.name not in ("load_time", "partition_key")]
     declared = {f.name for f in SCHEDULE_SCHEMA.fields}

@@ -16,9 +16,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dugout.functions.names import sanitize, snake_case
+from dugout.functions.names import rename_columns, sanitize, snake_case
 from dugout.functions.scalars import (
-    CUT_TYPES, FREE_AGENT_TEAM_ID, FREE_AGENT_TEAM_NAME, JOURNEY_START,
+    CUT_TYPES, FREE_AGENT_TEAM_ID, fill_defaults, FREE_AGENT_TEAM_NAME, JOURNEY_START,
     LISTED_START, MOVE_TYPE, NULL_TOKENS, OPEN_END, null_tokens_to_null,
     signed_amount, signed_quantity, split_list, surrogate_key, ts_literal,
     whole_number)
@@ -61,8 +61,7 @@ PLAYER_INFO_RENAMES = {"PlayerID": "fantasy_id",
 
 def raw_transactions(extract: DataFrame) -> DataFrame:
     """The whole log with its date column renamed; every row kept."""
-    return extract.withColumnsRenamed(
-        {k: v for k, v in TRANSACTION_RENAMES.items() if k in extract.columns})
+    return rename_columns(extract, TRANSACTION_RENAMES)
 
 
 def typed_transactions(raw: DataFrame) -> DataFrame:
@@ -179,14 +178,14 @@ def roster_rows(players: DataFrame, journey: DataFrame) -> DataFrame:
     j = journey.select(F.col("fantasy_id").alias("_j_id"), "team_id", "team_name",
                        "salary", "effective_date", "expiration_date")
     joined = players.join(j, players["fantasy_id"] == j["_j_id"], "left")
-    return joined.select(
+    keyed = joined.select(
         surrogate_key("pro_id", "effective_date").alias("player_roster_id"),
-        F.col("pro_id").alias("player_id"), "name", "positions",
-        F.coalesce("team_id", F.lit(FREE_AGENT_TEAM_ID).cast("bigint")).alias("team_id"),
-        F.coalesce("team_name", F.lit(FREE_AGENT_TEAM_NAME)).alias("team_name"),
-        "salary",
-        F.coalesce("effective_date", ts_literal(LISTED_START)).alias("effective_date"),
-        F.coalesce("expiration_date", ts_literal(OPEN_END)).alias("expiration_date"))
+        F.col("pro_id").alias("player_id"), "name", "positions", "team_id", "team_name",
+        "salary", "effective_date", "expiration_date")
+    return fill_defaults(keyed, {"team_id": FREE_AGENT_TEAM_ID,
+                                 "team_name": FREE_AGENT_TEAM_NAME,
+                                 "effective_date": LISTED_START,
+                                 "expiration_date": OPEN_END})
 
 
 def roster_over_time(players: DataFrame, journey: DataFrame) -> DataFrame:

@@ -191,3 +191,11 @@ def stored_partitions_of(spark: SparkSession, path: str, column: str) -> list[st
     prefix = f"{column}="
     return sorted(s.getPath().getName()[len(prefix):] for s in fs.listStatus(hpath)
                   if s.isDirectory() and s.getPath().getName().startswith(prefix))
+
+
+def materialize(df: DataFrame, name: str, location: str) -> DataFrame:
+    """Store ``df`` as catalog table ``name`` whose files live at
+    ``location`` (replacing both), and return the table."""
+    spark = df.sparkSession
+    df.write.mode("overwrite").option("path", location).format("parquet").saveAsTable(name)
+    return spark.table(name)
