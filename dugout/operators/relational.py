@@ -15,14 +15,15 @@ from pyspark.sql import functions as F
 
 
 def latest_per_key(df: DataFrame, keys: list[str], order_by: list[str],
-                   break_ties: bool = True) -> DataFrame:
+                   break_ties: bool = True, tie_columns: list[str] | None = None) -> DataFrame:
     """One row per distinct ``keys`` (NULL forms a group): the row with the
     greatest ``order_by`` tuple. With ``break_ties``, rows tied on it are
-    decided by the greatest whole row (column by column, NULL lowest), so the
-    choice never depends on the order rows arrive in."""
+    decided by the greatest values of ``tie_columns`` (default: every column,
+    in order; NULL lowest), so the choice never depends on the order rows
+    arrive in. Naming fewer tie columns lets unused columns be pruned."""
     order = [F.col(c).desc_nulls_last() for c in order_by]
     if break_ties:
-        order += [F.col(c).desc_nulls_last() for c in df.columns]
+        order += [F.col(c).desc_nulls_last() for c in (tie_columns or df.columns)]
     w = Window.partitionBy(*keys).orderBy(*order)
     return (df.withColumn("_latest", F.row_number().over(w))
             .where(F.col("_latest") == 1).drop("_latest"))

@@ -141,7 +141,8 @@ class League:
     def lines(self) -> DataFrame:
         from dugout.plans import reports
 
-        return reports.scored_lines(self.latest_box_scores, self.current_schedule)
+        return reports.scored_lines(reports.latest_statistics(self.daily_box_scores),
+                                    self.current_schedule)
 
     @cached_property
     def stored_lines(self) -> DataFrame:

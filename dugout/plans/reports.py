@@ -31,8 +31,20 @@ def points_sum(c: Column | str) -> Column:
 
 def latest_box_scores(daily: DataFrame) -> DataFrame:
     """One line per (game, player) with a player id: the latest payload."""
+    from dugout.schemas import BOX_SCORE_TIE_ORDER
+
     return latest_per_key(daily.where(F.col("player_id").isNotNull()),
-                          LINE_KEY, ["load_time"])
+                          LINE_KEY, ["load_time"], tie_columns=BOX_SCORE_TIE_ORDER)
+
+
+def latest_statistics(daily: DataFrame) -> DataFrame:
+    """The statistics of each latest line, choosing the same statistics as
+    ``latest_box_scores`` without reading names, sides or batting order."""
+    from dugout.schemas import STATISTIC_COLUMNS
+
+    cols = LINE_KEY + ["game_date", "load_time", *STATISTIC_COLUMNS]
+    return latest_per_key(daily.where(F.col("player_id").isNotNull()).select(*cols),
+                          LINE_KEY, ["load_time"], tie_columns=list(STATISTIC_COLUMNS))
 
 
 def scored_lines(latest: DataFrame, schedule: DataFrame) -> DataFrame:
@@ -311,12 +323,12 @@ def _line_points_sql() -> str:
 
 def _latest_sql() -> str:
     from dugout.plans.scoring import rows_desc_sql
-    from dugout.schemas import BOX_SCORE_SCHEMA
+    from dugout.schemas import BOX_SCORE_TIE_ORDER
 
     return f"""
 SELECT * FROM daily_box_scores WHERE player_id IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY game_pk, player_id ORDER BY load_time DESC,
-  {rows_desc_sql(BOX_SCORE_SCHEMA.fieldNames())}) = 1
+  {rows_desc_sql(BOX_SCORE_TIE_ORDER)}) = 1
 """
 
 

@@ -64,6 +64,12 @@ BOX_SCORE_SPEC = (
     + ", game_date TIMESTAMP_NTZ, load_time TIMESTAMP_NTZ, partition_key STRING")
 BOX_SCORE_SCHEMA = schema_of(BOX_SCORE_SPEC)
 
+# Tie-break of box-score payloads landed at the same time: the statistics
+# first, then every other column, so the statistics chosen are the same
+# whether or not the other columns are read.
+BOX_SCORE_TIE_ORDER = list(STATISTIC_COLUMNS) + [
+    f.name for f in BOX_SCORE_SCHEMA.fields if f.name not in STATISTIC_COLUMNS]
+
 TRANSACTION_SPEC = (
     "date TIMESTAMP_NTZ, transaction_type STRING, player_id BIGINT, "
     "player_name STRING, team_id BIGINT, team_name STRING, from_team STRING, "
