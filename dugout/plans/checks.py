@@ -273,3 +273,26 @@ SELECT partition_key, count(*) AS rows, count(DISTINCT game_pk) AS games,
   count(*) FILTER (WHERE game_date IS NULL) AS unscheduled_rows
 FROM daily_box_scores d GROUP BY partition_key
 """
+
+PAYLOAD_CORRECTIONS_SQL = f"""
+WITH lines AS (SELECT * FROM daily_box_scores WHERE player_id IS NOT NULL),
+agg AS (
+  SELECT game_pk, player_id,
+    count(DISTINCT ({", ".join(STATISTIC_COLUMNS)})) AS sets,
+    count(DISTINCT load_time) AS payloads, min(load_time) AS first_load_time,
+    max(load_time) AS last_load_time,
+    arg_min(({", ".join(STATISTIC_COLUMNS)}), load_time) AS f,
+    arg_max(({", ".join(STATISTIC_COLUMNS)}), load_time) AS l
+  FROM lines GROUP BY game_pk, player_id)
+SELECT game_pk, player_id, payloads, first_load_time, last_load_time,
+  list_sort(list_filter([{", ".join(
+      f"CASE WHEN f[{i + 1}] IS DISTINCT FROM l[{i + 1}] THEN '{c}' END"
+      for i, c in enumerate(STATISTIC_COLUMNS))}], lambda x: x IS NOT NULL)) AS changed_columns
+FROM agg WHERE sets >= 2
+"""
+
+MISSING_SCHEDULE_DAYS_SQL = """
+SELECT strftime(d, '%Y-%m-%d') AS partition_key
+FROM range(DATE '2021-01-01', DATE '2025-01-01', INTERVAL 1 DAY) t(d)
+WHERE strftime(d, '%Y-%m-%d') NOT IN (SELECT DISTINCT partition_key FROM daily_schedule)
+"""

@@ -57,6 +57,12 @@ STATEMENTS: dict[str, tuple[str, tuple[str, ...]]] = {
     "hot_key_report": (checks.HOT_KEY_REPORT_SQL, ()),
     "player_salary_history": (reports.PLAYER_SALARY_HISTORY_SQL, ("transaction_ledger",)),
     "daily_ingest_audit": (checks.DAILY_INGEST_AUDIT_SQL, ("daily_box_scores",)),
+    "position_leaderboard": (reports.POSITION_LEADERBOARD_SQL, ("scored_lines", "player_list")),
+    "free_agent_points": (reports.FREE_AGENT_POINTS_SQL, ("scored_lines", "roster_over_time")),
+    "points_per_salary": (reports.POINTS_PER_SALARY_SQL, ("scored_lines", "roster_over_time")),
+    "roster_as_of": (reports.ROSTER_AS_OF_SQL, ("roster_over_time", "typed_transactions")),
+    "payload_corrections": (checks.PAYLOAD_CORRECTIONS_SQL, ("daily_box_scores",)),
+    "missing_schedule_days": (checks.MISSING_SCHEDULE_DAYS_SQL, ("daily_schedule",)),
 }
 
 

@@ -478,3 +478,52 @@ SELECT *, salary - previous_salary AS salary_change FROM (
     player_name ASC NULLS FIRST, team_name ASC NULLS FIRST) AS previous_salary
   FROM states)
 """
+
+POSITION_LEADERBOARD_SQL = """
+WITH sp AS (SELECT player_id, season, CAST(coalesce(sum(points), 0) AS DECIMAL(18,4)) AS points
+            FROM scored_lines WHERE season IS NOT NULL GROUP BY ALL),
+pos AS (SELECT DISTINCT pro_id AS player_id, unnest(positions) AS position
+        FROM player_list WHERE pro_id IS NOT NULL AND positions IS NOT NULL)
+SELECT season, position, CAST(rank AS INTEGER) AS rank, player_id, points FROM (
+  SELECT sp.season, pos.position, sp.player_id, sp.points,
+    row_number() OVER (PARTITION BY sp.season, pos.position
+                       ORDER BY sp.points DESC, sp.player_id ASC) AS rank
+  FROM sp JOIN pos ON pos.player_id = sp.player_id)
+WHERE rank <= 10
+"""
+
+FREE_AGENT_POINTS_SQL = """
+WITH fa AS (
+  SELECT DISTINCT l.game_pk, l.player_id, l.season, l.points
+  FROM scored_lines l JOIN roster_over_time r
+    ON r.player_id = l.player_id AND l.game_date >= r.effective_date
+   AND l.game_date < r.expiration_date AND r.team_id = -999
+  WHERE l.season IS NOT NULL),
+agg AS (SELECT season, player_id, CAST(coalesce(sum(points), 0) AS DECIMAL(18,4)) AS points,
+          count(*) AS lines FROM fa GROUP BY ALL)
+SELECT season, CAST(rank AS INTEGER) AS rank, player_id, points, lines FROM (
+  SELECT *, row_number() OVER (PARTITION BY season ORDER BY points DESC, player_id ASC) AS rank
+  FROM agg)
+WHERE rank <= 50
+"""
+
+POINTS_PER_SALARY_SQL = """
+WITH owned AS (
+  SELECT r.team_id, l.game_pk, l.player_id, l.season, l.points, max(r.salary) AS sal
+  FROM scored_lines l JOIN roster_over_time r
+    ON r.player_id = l.player_id AND l.game_date >= r.effective_date
+   AND l.game_date < r.expiration_date AND r.team_id <> -999
+  GROUP BY r.team_id, l.game_pk, l.player_id, l.season, l.points),
+agg AS (SELECT team_id, player_id, season, CAST(coalesce(sum(points), 0) AS DECIMAL(18,4)) AS points,
+          CAST(max(sal) AS BIGINT) AS max_salary FROM owned GROUP BY ALL)
+SELECT *, CASE WHEN max_salary IS NULL OR max_salary = 0 THEN NULL
+               ELSE CAST(points AS DOUBLE) / max_salary END AS points_per_dollar
+FROM agg
+"""
+
+ROSTER_AS_OF_SQL = """
+SELECT DISTINCT team_id, team_name, player_id, name, salary FROM roster_over_time
+WHERE team_id <> -999
+  AND effective_date <= (SELECT max(date) FROM typed_transactions)
+  AND (SELECT max(date) FROM typed_transactions) < expiration_date
+"""

@@ -12,7 +12,9 @@ REPORTS = ["latest_box_scores", "player_season_points", "team_season_points",
            "team_payroll_history", "player_rolling_form", "ownership_stints",
            "game_type_summary", "orphan_box_scores", "unmapped_players", "schedule_changes",
            "transaction_quarantine", "roster_interval_check", "hot_key_report",
-           "player_salary_history", "daily_ingest_audit"]
+           "player_salary_history", "daily_ingest_audit", "position_leaderboard",
+           "free_agent_points", "points_per_salary", "roster_as_of", "payload_corrections",
+           "missing_schedule_days"]
 
 
 @pytest.fixture(scope="module")
