@@ -75,16 +75,22 @@ def unmapped_players(players: DataFrame) -> DataFrame:
 
 def payload_corrections(daily: DataFrame) -> DataFrame:
     """(game, player) lines that landed with two or more distinct statistic
-    sets, with the statistics that differ between first and last load."""
+    sets, with the statistics that differ between the first and the last
+    load. A load holding several sets is represented by its greatest set
+    (column by column, NULL lowest), the rule that picks the latest line."""
     stats = F.struct(*[F.col(c) for c in STATISTIC_COLUMNS])
-    lines = daily.where(F.col("player_id").isNotNull())
+    lines = (daily.where(F.col("player_id").isNotNull())
+             .select("game_pk", "player_id", "load_time", stats.alias("stats")).distinct())
+    earliest = F.struct((-F.unix_micros(F.col("load_time").cast("timestamp"))).alias("t"),
+                        F.col("stats"))
+    latest = F.struct(F.col("load_time"), F.col("stats"))
     agg = lines.groupBy("game_pk", "player_id").agg(
-        F.count_distinct(stats).alias("_sets"),
+        F.count_distinct("stats").alias("_sets"),
         F.count_distinct("load_time").alias("payloads"),
         F.min("load_time").alias("first_load_time"),
         F.max("load_time").alias("last_load_time"),
-        F.min_by(stats, F.col("load_time")).alias("_first"),
-        F.max_by(stats, F.col("load_time")).alias("_last"))
+        F.max_by("stats", earliest).alias("_first"),
+        F.max_by("stats", latest).alias("_last"))
     changed = F.array_sort(F.array_compact(F.array(*[
         F.when(~F.col("_first")[c].eqNullSafe(F.col("_last")[c]), F.lit(c))
         for c in sorted(STATISTIC_COLUMNS)])))
@@ -274,21 +280,31 @@ SELECT partition_key, count(*) AS rows, count(DISTINCT game_pk) AS games,
 FROM daily_box_scores d GROUP BY partition_key
 """
 
+_STATS_DESC = ", ".join(f"{c} DESC NULLS LAST" for c in STATISTIC_COLUMNS)
+
 PAYLOAD_CORRECTIONS_SQL = f"""
 WITH lines AS (SELECT * FROM daily_box_scores WHERE player_id IS NOT NULL),
+ranked AS (
+  SELECT *,
+    row_number() OVER (PARTITION BY game_pk, player_id ORDER BY load_time ASC, {_STATS_DESC})
+      AS first_rank,
+    row_number() OVER (PARTITION BY game_pk, player_id ORDER BY load_time DESC, {_STATS_DESC})
+      AS last_rank
+  FROM lines),
 agg AS (
   SELECT game_pk, player_id,
     count(DISTINCT ({", ".join(STATISTIC_COLUMNS)})) AS sets,
     count(DISTINCT load_time) AS payloads, min(load_time) AS first_load_time,
-    max(load_time) AS last_load_time,
-    arg_min(({", ".join(STATISTIC_COLUMNS)}), load_time) AS f,
-    arg_max(({", ".join(STATISTIC_COLUMNS)}), load_time) AS l
+    max(load_time) AS last_load_time
   FROM lines GROUP BY game_pk, player_id)
-SELECT game_pk, player_id, payloads, first_load_time, last_load_time,
+SELECT a.game_pk, a.player_id, a.payloads, a.first_load_time, a.last_load_time,
   list_sort(list_filter([{", ".join(
-      f"CASE WHEN f[{i + 1}] IS DISTINCT FROM l[{i + 1}] THEN '{c}' END"
-      for i, c in enumerate(STATISTIC_COLUMNS))}], lambda x: x IS NOT NULL)) AS changed_columns
-FROM agg WHERE sets >= 2
+      f"CASE WHEN f.{c} IS DISTINCT FROM l.{c} THEN '{c}' END"
+      for c in STATISTIC_COLUMNS)}], lambda x: x IS NOT NULL)) AS changed_columns
+FROM agg a
+JOIN ranked f ON f.game_pk = a.game_pk AND f.player_id = a.player_id AND f.first_rank = 1
+JOIN ranked l ON l.game_pk = a.game_pk AND l.player_id = a.player_id AND l.last_rank = 1
+WHERE a.sets >= 2
 """
 
 MISSING_SCHEDULE_DAYS_SQL = """
