@@ -100,14 +100,15 @@ def payload_corrections(daily: DataFrame) -> DataFrame:
 
 
 def schedule_changes(staged: DataFrame) -> DataFrame:
-    """Games whose scheduled start changed between loads."""
+    """Games whose scheduled start changed between loads: the start on the
+    earliest-loaded and on the latest-loaded row (rows tied on load time and
+    day go to the earlier, respectively later, start)."""
     rows = staged.where(F.col("game_pk").isNotNull())
     dated = F.col("game_date").isNotNull()
+    order = F.when(dated, F.struct("load_time", "partition_key", "game_date"))
     agg = rows.groupBy("game_pk").agg(
-        F.min_by(F.when(dated, F.col("game_date")),
-                 F.when(dated, F.struct("load_time", "partition_key"))).alias("first_game_date"),
-        F.max_by(F.when(dated, F.col("game_date")),
-                 F.when(dated, F.struct("load_time", "partition_key"))).alias("final_game_date"),
+        F.min_by(F.when(dated, F.col("game_date")), order).alias("first_game_date"),
+        F.max_by(F.when(dated, F.col("game_date")), order).alias("final_game_date"),
         F.count_distinct("game_date").alias("date_count"),
         F.count(F.lit(1)).alias("load_count"))
     return agg.where(F.col("date_count") >= 2)
@@ -225,9 +226,9 @@ JOIN (SELECT pro_id, count(*) AS n FROM player_list WHERE pro_id IS NOT NULL
 
 SCHEDULE_CHANGES_SQL = """
 SELECT game_pk,
-  arg_min(game_date, (load_time, partition_key)) FILTER (WHERE game_date IS NOT NULL)
+  arg_min(game_date, (load_time, partition_key, game_date)) FILTER (WHERE game_date IS NOT NULL)
     AS first_game_date,
-  arg_max(game_date, (load_time, partition_key)) FILTER (WHERE game_date IS NOT NULL)
+  arg_max(game_date, (load_time, partition_key, game_date)) FILTER (WHERE game_date IS NOT NULL)
     AS final_game_date,
   count(DISTINCT game_date) AS date_count, count(*) AS load_count
 FROM daily_schedule WHERE game_pk IS NOT NULL GROUP BY game_pk
