@@ -208,7 +208,7 @@ def daily_ingest_audit(daily: DataFrame) -> DataFrame:
         "partition_key", "rows", "games", "players", "repeated_rows", "unscheduled_rows")
 
 
-# ---- Reference SQL (DuckDB) -------------------------------------------------
+# ---- Equivalent SQL (DuckDB) ------------------------------------------------
 
 ORPHAN_BOX_SCORES_SQL = """
 SELECT * FROM latest_box_scores l

@@ -75,7 +75,7 @@ def daily_box_scores(feed: DataFrame, daily_sched: DataFrame) -> DataFrame:
 
 
 
-# ---- Reference SQL (DuckDB) -------------------------------------------------
+# ---- Equivalent SQL (DuckDB) ------------------------------------------------
 # Independent statements of the same results, over the raw tables registered
 # as views under their names; tests compare the Spark plans with them.
 

@@ -206,7 +206,7 @@ def player_information(info: DataFrame, universe: DataFrame) -> DataFrame:
     return merge_with_suffixes(info_named, reg, "fantasy_id")
 
 
-# ---- Reference SQL (DuckDB) -------------------------------------------------
+# ---- Equivalent SQL (DuckDB) ------------------------------------------------
 
 RAW_TRANSACTIONS_SQL = """
 SELECT transaction_date AS date, * EXCLUDE (transaction_date) FROM league_transactions

@@ -311,7 +311,7 @@ def player_salary_history(ledger: DataFrame) -> DataFrame:
         (F.col("salary") - F.col("previous_salary")).cast("bigint").alias("salary_change"))
 
 
-# ---- Reference SQL (DuckDB) -------------------------------------------------
+# ---- Equivalent SQL (DuckDB) ------------------------------------------------
 
 def _line_points_sql() -> str:
     from dugout.functions.scalars import SCORING_WEIGHTS

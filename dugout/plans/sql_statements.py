@@ -1,4 +1,4 @@
-"""Composition of the reference SQL statements into standalone queries.
+"""Composition of the equivalent DuckDB statements into standalone queries.
 
 Each model's DuckDB statement reads upstream models by name. ``standalone``
 wraps a model's statement with the statements of everything it depends on as

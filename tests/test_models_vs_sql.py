@@ -4,7 +4,7 @@ import pytest
 
 from compare import assert_same, duck, duck_rows, spark_rows
 from dugout.pipeline import League
-from dugout.plans.reference_sql import standalone
+from dugout.plans.sql_statements import standalone
 
 NUMBERING = ("player_game_number", "player_season_game_number")
 

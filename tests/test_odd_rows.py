@@ -1,4 +1,4 @@
-"""Every query with a reference statement, on the copy of the tables that
+"""Every query with an equivalent SQL statement, on the copy of the tables that
 holds NULLs, repeated rows and repeated keys."""
 
 import os
@@ -8,7 +8,7 @@ import pytest
 from compare import assert_same, duck
 from dugout import jobs
 from dugout.pipeline import League
-from dugout.plans.reference_sql import STATEMENTS, standalone
+from dugout.plans.sql_statements import STATEMENTS, standalone
 
 NUMBERING = ("player_game_number", "player_season_game_number")
 HELPERS = ("owned_lines", "scored_lines")

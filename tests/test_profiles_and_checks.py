@@ -9,7 +9,7 @@ from dugout import jobs
 from dugout.operators import profile
 from dugout.pipeline import League
 from dugout.plans import checks
-from dugout.plans.reference_sql import standalone
+from dugout.plans.sql_statements import standalone
 
 
 @pytest.fixture(scope="module")

@@ -4,7 +4,7 @@ import pytest
 
 from compare import assert_same, duck
 from dugout import jobs
-from dugout.plans.reference_sql import standalone
+from dugout.plans.sql_statements import standalone
 
 REPORTS = ["latest_box_scores", "player_season_points", "team_season_points",
            "team_weekly_points", "weekly_top_scorers", "trade_summary",

@@ -122,7 +122,7 @@ def test_fantasy_box_scores(example):
     assert rows[(9999, 999)].game_date is None
 
 
-def test_reference_copies_count_closed_intervals_twice(example):
+def test_journey_copies_count_closed_intervals_twice(example):
     copies = league_plan.roster_rows(example.player_list, example.roster_journey)
     out = scoring.fantasy_box_scores(example.scored_box_scores, copies)
     assert out.count() == 6
