@@ -57,12 +57,15 @@ def daily_ingest_run(spark: SparkSession, source_dir: str,
                      first_day: str | None = None, last_day: str | None = None,
                      out_dir: str | None = None) -> DataFrame:
     """Schedule then box scores for the run days ``first_day..last_day``
-    (default: every fetch day of the feed), written by day; see
-    ``staging.ingest_days``."""
+    (default: from the first to the last day either feed holds), written by
+    day; see ``staging.ingest_days``."""
     lg = _league(spark, source_dir, "daily_ingest_run", out_dir=out_dir)
     if first_day is None or last_day is None:
-        span = lg.feed("schedule_feed").agg(F.min("fetch_day"), F.max("fetch_day")).first()
-        first_day, last_day = first_day or span[0], last_day or span[1]
+        sched = lg.feed("schedule_feed").agg(F.min("fetch_day"), F.max("fetch_day")).first()
+        landed = F.date_format("fetched_at", "yyyy-MM-dd")
+        box = lg.feed("box_score_feed").agg(F.min(landed), F.max(landed)).first()
+        first_day = first_day or min(d for d in (sched[0], box[0]) if d)
+        last_day = last_day or max(d for d in (sched[1], box[1]) if d)
     return staging.ingest_days(spark, lg, first_day, last_day)
 
 

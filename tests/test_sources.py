@@ -144,3 +144,53 @@ def test_ingest_run_is_idempotent(spark, data_root):
     whole = tables.read_table(spark, lg.path("daily_box_scores"), BOX_SCORE_SCHEMA)
     assert rows(whole.where("partition_key <= '2022-12-31'")) == a
     assert days(spark, lg.path("daily_schedule"))
+
+
+def test_full_range_ingest_equals_daily_box_scores(spark, data_root, tiny):
+    from dugout import jobs
+
+    got = jobs.daily_ingest_run(spark, f"{data_root}/sf0.001")
+    assert rows(got) == rows(tiny.daily_box_scores)
+
+
+def test_fetch_by_key_statuses(spark):
+    import pandas as pd
+    from pyspark.sql import types as T
+
+    keys = spark.createDataFrame([(1,), (1,), (2,), (3,), (None,)], "game_pk bigint")
+    schema = T.StructType([T.StructField("game_pk", T.LongType()),
+                           T.StructField("playerId", T.LongType()),
+                           T.StructField("hits", T.IntegerType())])
+
+    def fetch(key):
+        # made-up payloads: key 1 has two players, key 2 nothing, key 3 fails
+        if key == 1:
+            return pd.DataFrame({"playerId": [10, 11], "hits": [1, 0]})
+        if key == 2:
+            return pd.DataFrame({"playerId": [], "hits": []})
+        raise RuntimeError("payload unavailable")
+
+    got = extracts.fetch_by_key(keys, "game_pk", fetch, schema, max_parallel=2).collect()
+    status = Counter((r.game_pk, r.status) for r in got)
+    assert status == Counter({(1, "ok"): 2, (2, "empty"): 1, (3, "error"): 1})
+    assert {(r.playerId, r.hits) for r in got if r.status == "ok"} == {(10, 1), (11, 0)}
+    assert all("payload unavailable" in r.error for r in got if r.status == "error")
+
+
+def test_split_player_tables(spark, data_root):
+    from dugout.schemas import PLAYER_INFO_SCHEMA
+
+    info = tables.conform(spark.read.parquet(f"{data_root}/sf0.001/player_info.parquet"),
+                          PLAYER_INFO_SCHEMA)
+    parts = extracts.split_player_tables(info)
+    assert set(parts) == {f"{g}_{k}" for g in ("all", "batters", "pitchers")
+                          for k in ("info", "stats")}
+    n = info.count()
+    assert parts["all_info"].count() == n and parts["all_stats"].count() == n
+    assert "Points" in parts["all_stats"].columns and "Points" not in parts["all_info"].columns
+    both = parts["batters_info"].count() + parts["pitchers_info"].count()
+    assert both >= n - info.where("Positions IS NULL OR Positions = ''").count()
+    pitchers = {r.PlayerID for r in parts["pitchers_info"].collect()}
+    for r in info.collect():
+        listed = (r.Positions or "").split("/")
+        assert (r.PlayerID in pitchers) == any(p in ("SP", "RP", "P") for p in listed)
