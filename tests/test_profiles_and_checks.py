@@ -69,8 +69,13 @@ def test_describe_text_matches_duckdb(lg, small_dir):
             assert (r.top, r.freq) == (top[0][0], top[0][1]), c
 
 
-def test_identity_clusters_equal_union_find(lg):
-    players = lg.player_list
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_identity_clusters_equal_union_find(spark, data_root, which):
+    import os
+
+    if not os.path.isdir(f"{data_root}/{which}"):
+        pytest.skip("table copy absent")
+    players = League(spark, f"{data_root}/{which}", name="test-clusters").player_list
     got = {r.fantasy_id: (r.cluster_id, r.size) for r in checks.identity_clusters(players).collect()}
     rows = players.select("fantasy_id", "pro_id", "site_id").collect()
     parent = list(range(len(rows)))
@@ -128,3 +133,18 @@ def test_approx_percentiles_rank_error(spark, small_dir, lg):
             lo, hi = values.index(v), n - 1 - values[::-1].index(v)
             target = p * n
             assert lo - 0.01 * n - 1 <= target <= hi + 0.01 * n + 1, (season, name)
+
+
+def test_identity_clusters_follow_a_long_chain(spark):
+    # made-up registry rows: row i shares a pro id with i+1 when i is even and
+    # a site id when i is odd, so all forty rows form one chain
+    rows = []
+    for i in range(40):
+        pro = 500 + i // 2 if i % 2 == 0 else 500 + (i - 1) // 2
+        site = f"s{(i + 1) // 2}"
+        rows.append((1000 + i, pro, site))
+    rows.append((2000, None, None))
+    players = spark.createDataFrame(rows, "fantasy_id bigint, pro_id bigint, site_id string")
+    got = {r.fantasy_id: (r.cluster_id, r.size) for r in checks.identity_clusters(players).collect()}
+    assert all(got[1000 + i] == (1000, 40) for i in range(40))
+    assert got[2000] == (2000, 1)
