@@ -174,10 +174,20 @@ def player_list(universe: DataFrame) -> DataFrame:
 def roster_rows(players: DataFrame, journey: DataFrame) -> DataFrame:
     """Every listed player with each journey row (or one empty row), keyed
     by pro id, with free-agent defaults. Journey rows of unlisted players are
-    dropped. Closed intervals appear once per journey copy."""
+    dropped. Closed intervals appear once per journey copy.
+
+    Written as an inner join plus the players without journey rows, rather
+    than a left join: a player with a very long history is then a hot key
+    of an inner join, whose skewed side adaptive execution can split."""
     j = journey.select(F.col("fantasy_id").alias("_j_id"), "team_id", "team_name",
                        "salary", "effective_date", "expiration_date")
-    joined = players.join(j, players["fantasy_id"] == j["_j_id"], "left")
+    matched = players.join(j, players["fantasy_id"] == j["_j_id"], "inner").drop("_j_id")
+    ids = journey.select(F.col("fantasy_id").alias("_j_id")).distinct()
+    alone = (players.join(ids, players["fantasy_id"] == ids["_j_id"], "left_anti")
+             .select("*", *[F.lit(None).cast(t).alias(c) for c, t in (
+                 ("team_id", "bigint"), ("team_name", "string"), ("salary", "bigint"),
+                 ("effective_date", "timestamp_ntz"), ("expiration_date", "timestamp_ntz"))]))
+    joined = matched.unionByName(alone)
     keyed = joined.select(
         surrogate_key("pro_id", "effective_date").alias("player_roster_id"),
         F.col("pro_id").alias("player_id"), "name", "positions", "team_id", "team_name",
