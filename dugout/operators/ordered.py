@@ -2,11 +2,11 @@
 
 A plain ``Window.partitionBy(key)`` sends every row of a key to one task, so
 a key holding a third of the table becomes a single straggler. These
-operators split each key into coarse buckets that respect the order (months
-of a timestamp, or groups of exactly tied rows split by a deterministic
-salt), compute within buckets, and stitch the buckets together with a small
-per-bucket summary table whose window runs over at most a few hundred rows
-per key.
+operators split each key into buckets that respect the order (days or
+months of a timestamp, or groups of exactly tied rows split by a
+deterministic salt), compute within buckets, and stitch the buckets together
+with a per-bucket summary table whose window runs over at most one row per
+bucket of a key.
 
 Keys may be NULL. Each key column is carried as a pair (value or a default,
 is-NULL flag), so that windows, aggregates and joins all partition on the
@@ -50,6 +50,17 @@ def month_bucket(ts: str) -> Column:
     return F.coalesce(F.year(c) * 12 + F.month(c) - 1, F.lit(NULL_BUCKET))
 
 
+def day_bucket(ts: str) -> Column:
+    """Days since 1970-01-01 of ``ts``; NULL timestamps after every day.
+
+    Valid for orders whose first term is ``ts`` ascending, NULL last. Finer
+    than months, so one key's busy month is split further, while the
+    summary window of a key still spans at most one row per day."""
+    c = F.col(ts)
+    return F.coalesce(F.datediff(c.cast("date"), F.lit("1970-01-01").cast("date")),
+                      F.lit(NULL_BUCKET))
+
+
 def _default(dtype: T.DataType) -> Column:
     if isinstance(dtype, T.StringType):
         return F.lit("")

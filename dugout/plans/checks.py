@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dugout.functions.scalars import KNOWN_TYPES, MOVE_TYPE
-from dugout.operators.ordered import month_bucket, neighbours
+from dugout.operators.ordered import day_bucket, neighbours
 from dugout.schemas import STATISTIC_COLUMNS
 
 log = logging.getLogger(__name__)
@@ -122,7 +122,7 @@ def roster_interval_check(roster: DataFrame) -> DataFrame:
     linked = neighbours(rows, ["player_id"],
                         [("effective_date", "asc", "last"),
                          ("expiration_date", "asc", "last")],
-                        month_bucket("effective_date"),
+                        day_bucket("effective_date"),
                         nxt={"next_effective_date": "effective_date"})
     nxt, exp = F.col("next_effective_date"), F.col("expiration_date")
     pairs = linked.where(nxt.isNotNull() & (nxt != exp)).select(

@@ -23,7 +23,7 @@ from dugout.functions.scalars import (
     signed_amount, signed_quantity, split_list, surrogate_key, ts_literal,
     whole_number)
 from dugout.functions.timestamps import parse_utc_timestamp
-from dugout.operators.ordered import month_bucket, neighbours
+from dugout.operators.ordered import day_bucket, neighbours
 from dugout.operators.relational import merge_with_suffixes
 from dugout.plans.ingest import iso_timestamp_sql
 
@@ -85,7 +85,7 @@ def transaction_ledger(typed: DataFrame, teams: DataFrame) -> DataFrame:
     type or team. Every row naming a sending team adds a leg for that team
     (each id with that exact name, NULL when none) with -1 and -salary."""
     with_prev = neighbours(
-        typed, ["player_id"], LEDGER_ORDER, month_bucket("date"),
+        typed, ["player_id"], LEDGER_ORDER, day_bucket("date"),
         prev={"_prev_salary": "salary"})
     primary = with_prev.select(
         "date", "trade_id", "auction_id", F.col("player_id").alias("fantasy_id"),
@@ -131,7 +131,7 @@ def roster_journey(ledger: DataFrame) -> DataFrame:
     collapse, so n states at distinct times give 2n rows."""
     states = ownership_states(ledger)
     linked = neighbours(
-        states, ["fantasy_id"], JOURNEY_ORDER, month_bucket("date"),
+        states, ["fantasy_id"], JOURNEY_ORDER, day_bucket("date"),
         prev={"_p_team_id": "team_id", "_p_team_name": "team_name",
               "_p_salary": "salary", "_p_type": "transaction_type", "_p_date": "date"},
         nxt={"_n_date": "date"})

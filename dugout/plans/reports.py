@@ -17,7 +17,7 @@ from dugout.functions.scalars import (
     ADD_TYPES, CUT_TYPES, FREE_AGENT_TEAM_ID, INCREASE_TYPE, MOVE_TYPE,
     POINTS_TYPE, line_points)
 from dugout.functions.timestamps import week_start
-from dugout.operators.ordered import month_bucket, running_totals
+from dugout.operators.ordered import day_bucket, running_totals
 from dugout.operators.relational import latest_per_key
 from dugout.operators.temporal import point_in_time_join
 
@@ -232,7 +232,7 @@ def team_payroll_history(ledger: DataFrame) -> DataFrame:
                  F.sum(F.coalesce("transaction_value", F.lit(0))).cast("bigint")
                  .alias("day_value")))
     run = running_totals(daily, ["team_id"], [("date", "asc", "last")],
-                         month_bucket("date"),
+                         day_bucket("date"),
                          {"payroll": "day_salary_change", "roster_size": "day_value"})
     return run.select("team_id", "date", "day_salary_change", "day_value",
                       F.col("payroll").cast("bigint"), F.col("roster_size").cast("bigint"))
@@ -299,11 +299,11 @@ def game_type_summary(schedule: DataFrame, latest: DataFrame, game_types: DataFr
 def player_salary_history(ledger: DataFrame) -> DataFrame:
     """Each player's ownership states in order, with the salary of the
     previous state and the change from it (NULL for the first state)."""
-    from dugout.operators.ordered import neighbours
+    from dugout.operators.ordered import day_bucket, neighbours
     from dugout.plans.league import JOURNEY_ORDER, ownership_states
 
     states = ownership_states(ledger)
-    linked = neighbours(states, ["fantasy_id"], JOURNEY_ORDER, month_bucket("date"),
+    linked = neighbours(states, ["fantasy_id"], JOURNEY_ORDER, day_bucket("date"),
                         prev={"previous_salary": "salary"})
     return linked.select(
         "fantasy_id", "player_name", "team_id", "team_name", "salary", "transaction_type",
