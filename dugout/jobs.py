@@ -30,10 +30,6 @@ def _league(spark: SparkSession, source_dir: str, name: str, **kw) -> League:
     return League(spark, source_dir, name=name, **kw)
 
 
-def _stored(lg: League, df: DataFrame, name: str) -> DataFrame:
-    return lg.materialize(df, name)
-
-
 # ---- ingest -----------------------------------------------------------------
 
 def daily_schedule(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -86,20 +82,20 @@ def player_universe_load(spark: SparkSession, source_dir: str,
     """The registry as text with clean names and a load time; replaces the
     stored table."""
     lg = _league(spark, source_dir, "player_universe_load", load_time=load_time)
-    return _stored(lg, lg.player_universe, "player_universe")
+    return lg.materialize(lg.player_universe, "player_universe")
 
 
 def raw_transactions_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """The league's whole transaction log with ``date`` renamed."""
     lg = _league(spark, source_dir, "raw_transactions_load")
-    return _stored(lg, lg.raw_transactions, "raw_transactions")
+    return lg.materialize(lg.raw_transactions, "raw_transactions")
 
 
 def player_information(spark: SparkSession, source_dir: str) -> DataFrame:
     """The player search extract joined to the registry for cross-site ids."""
     lg = _league(spark, source_dir, "player_information")
     info = tables.conform(lg.feed("player_info"), PLAYER_INFO_SCHEMA)
-    return _stored(lg, league.player_information(info, lg.player_universe),
+    return lg.materialize(league.player_information(info, lg.player_universe),
                    "player_information")
 
 
@@ -113,37 +109,45 @@ def current_schedule(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def typed_box_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staged box scores for modelling: every row, less the load time."""
     return _league(spark, source_dir, "typed_box_scores").typed_box_scores
 
 
 def typed_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The transaction log with its date text parsed to a UTC timestamp."""
     return _league(spark, source_dir, "typed_transactions").typed_transactions
 
 
 def player_list(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Registry identity columns with numeric ids and a positions array."""
     return _league(spark, source_dir, "player_list").player_list
 
 
 def team_map(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct fantasy team ids and names seen in the transaction log."""
     return _league(spark, source_dir, "team_map").team_map
 
 
 def transaction_ledger(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Signed roster and salary changes per transaction, written as a table."""
     lg = _league(spark, source_dir, "transaction_ledger")
-    return _stored(lg, lg.transaction_ledger, "transaction_ledger")
+    return lg.materialize(lg.transaction_ledger, "transaction_ledger")
 
 
 def roster_journey(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ownership states with forward and backward intervals, written as a table."""
     lg = _league(spark, source_dir, "roster_journey")
-    return _stored(lg, lg.roster_journey, "roster_journey")
+    return lg.materialize(lg.roster_journey, "roster_journey")
 
 
 def scored_box_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Box scores with game attributes, labels, recency numbers and points."""
     lg = _league(spark, source_dir, "scored_box_scores")
-    return _stored(lg, lg.scored_box_scores, "scored_box_scores")
+    return lg.materialize(lg.scored_box_scores, "scored_box_scores")
 
 
 def roster_over_time(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gap-free type-2 ownership history per pro player id, written once."""
     lg = _league(spark, source_dir, "roster_over_time")
     return lg.stored_roster
 
@@ -158,7 +162,7 @@ def roster_over_time_with_copies(spark: SparkSession, source_dir: str) -> DataFr
 def fantasy_box_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Flagship: scored box scores with owner, salary and total points."""
     lg = _league(spark, source_dir, "fantasy_box_scores")
-    return _stored(lg, lg.fantasy_box_scores, "fantasy_box_scores")
+    return lg.materialize(lg.fantasy_box_scores, "fantasy_box_scores")
 
 
 MODEL_ORDER = ("current_schedule", "typed_box_scores", "typed_transactions",
@@ -171,11 +175,9 @@ def league_model_build(spark: SparkSession, source_dir: str) -> DataFrame:
     report row counts. Downstream models read the written upstream tables."""
     lg = _league(spark, source_dir, "league_model_build")
     counts = []
-    built: dict[str, DataFrame] = {}
 
     def build(name: str, df: DataFrame) -> DataFrame:
         out = lg.store_table(df, name)
-        built[name] = out
         counts.append((name, out.count()))
         return out
 
@@ -280,20 +282,24 @@ def transaction_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def unmapped_players(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Registry rows without a pro id, and pro ids claimed by several rows."""
     return checks.unmapped_players(_league(spark, source_dir, "unmapped_players").player_list)
 
 
 def payload_corrections(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines whose later payloads changed their statistics."""
     return checks.payload_corrections(
         _league(spark, source_dir, "payload_corrections").daily_box_scores)
 
 
 def schedule_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Games whose scheduled start changed between loads."""
     return checks.schedule_changes(
         _league(spark, source_dir, "schedule_changes").staged_schedule)
 
 
 def roster_interval_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gaps, overlaps and empty intervals in each player's history."""
     return checks.roster_interval_check(
         _league(spark, source_dir, "roster_interval_check").stored_roster)
 
@@ -305,6 +311,7 @@ def hot_key_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def identity_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Registry rows grouped into people through shared pro or site ids."""
     lg = _league(spark, source_dir, "identity_clusters")
     return checks.identity_clusters(lg.player_list)
 
@@ -335,53 +342,64 @@ def approx_points_percentiles(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def weekly_top_scorers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten best players by points in each week."""
     return reports.weekly_top_scorers(_league(spark, source_dir, "weekly_top_scorers").lines)
 
 
 def position_leaderboard(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten best players per season and listed position."""
     lg = _league(spark, source_dir, "position_leaderboard")
     return reports.position_leaderboard(lg.lines, lg.player_list)
 
 
 def trade_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per trade: players, legs, receiving teams, salary balance."""
     return reports.trade_summary(_league(spark, source_dir, "trade_summary").transaction_ledger)
 
 
 def ownership_stints(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each team interval with its length and the player's games and points."""
     lg = _league(spark, source_dir, "ownership_stints")
     return reports.ownership_stints(lg.stored_lines, lg.stored_roster, lg.roster_bounds)
 
 
 def salary_increase_by_season(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Count, total and average of salary increases per year."""
     return reports.salary_increase_by_season(
         _league(spark, source_dir, "salary_increase_by_season").transaction_ledger)
 
 
 def team_transaction_activity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly adds, cuts, moves in and out per fantasy team."""
     return reports.team_transaction_activity(
         _league(spark, source_dir, "team_transaction_activity").transaction_ledger)
 
 
 def pro_team_standings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Wins, losses, ties and runs per pro team, season and game type."""
     return reports.pro_team_standings(
         _league(spark, source_dir, "pro_team_standings").current_schedule)
 
 
 def player_season_points(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Points, games and points per game per player and season."""
     return reports.player_season_points(_league(spark, source_dir, "player_season_points").lines)
 
 
 def team_season_points(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Points credited to each fantasy team per season from owned lines."""
     lg = _league(spark, source_dir, "team_season_points")
     return reports.team_season_points(lg.stored_lines, lg.stored_roster, lg.roster_bounds)
 
 
 def team_weekly_points(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Points and lines per fantasy team and week."""
     lg = _league(spark, source_dir, "team_weekly_points")
     return reports.team_weekly_points(lg.stored_lines, lg.stored_roster, lg.roster_bounds)
 
 
 def team_payroll_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Running payroll and roster size of each team after each date."""
     return reports.team_payroll_history(
         _league(spark, source_dir, "team_payroll_history").transaction_ledger)
 
@@ -395,20 +413,24 @@ def roster_as_of(spark: SparkSession, source_dir: str, at=None) -> DataFrame:
 
 
 def free_agent_points(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The fifty best players per season by points scored while unowned."""
     lg = _league(spark, source_dir, "free_agent_points")
     return reports.free_agent_points(lg.stored_lines, lg.stored_roster, bounds=lg.roster_bounds)
 
 
 def points_per_salary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Points while owned per salary dollar, per team, player and season."""
     lg = _league(spark, source_dir, "points_per_salary")
     return reports.points_per_salary(lg.stored_lines, lg.stored_roster, lg.roster_bounds)
 
 
 def player_rolling_form(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each line's points over it and up to six earlier games of the season."""
     return reports.player_rolling_form(_league(spark, source_dir, "player_rolling_form").lines)
 
 
 def game_type_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Games and latest lines per game type, with its description."""
     lg = _league(spark, source_dir, "game_type_summary")
     types = tables.conform(lg.feed("game_types"), GAME_TYPES_SCHEMA)
     return reports.game_type_summary(lg.current_schedule, lg.latest_box_scores, types)
