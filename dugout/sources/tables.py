@@ -75,15 +75,17 @@ def write_partitions(df: DataFrame, path: str, keys: list[str] | None = None,
                      check_keys: bool = False) -> None:
     """Replace the day partitions present in ``df``, leaving other days.
 
-    With ``keys``, listed days that are already stored but get no rows are
-    cleared, so a rerun with no rows leaves the day empty; with
+    With ``keys``, every listed day ends up stored: days that are already
+    stored but get no rows are cleared, and days never stored get an empty
+    partition folder, so a day that ran without rows reads as present and
+    empty rather than absent; with
     ``check_keys`` a row for an unlisted day is rejected before anything is
     written. Rows are rebalanced on the day: hashed by day, with adaptive
     execution splitting a day that holds a large share of the table over
     several tasks and merging small days, so files stay balanced."""
     spark = df.sparkSession
     listed = set(keys or [])
-    existing = set(stored_partitions(spark, path)) & listed if keys is not None else set()
+    existing = days_with_files(spark, path) & listed if keys is not None else set()
     with_rows: set[str] = set()
     if check_keys or existing:
         with_rows = {r[0] for r in df.select(PARTITION).distinct().collect()}
@@ -97,6 +99,37 @@ def write_partitions(df: DataFrame, path: str, keys: list[str] | None = None,
     empty_days = sorted(existing - with_rows)
     if empty_days:
         clear_partitions(df, path, empty_days)
+    if keys:
+        missing = listed - set(stored_partitions(spark, path))
+        if missing:
+            make_empty_partitions(spark, path, sorted(missing))
+
+
+def days_with_files(spark: SparkSession, path: str) -> set[str]:
+    """Day keys whose partition folder holds at least one data file."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return set()
+    prefix = f"{PARTITION}="
+    days = set()
+    it = fs.listFiles(hpath, True)
+    while it.hasNext():
+        p = it.next().getPath()
+        name, parent = p.getName(), p.getParent().getName()
+        if not name.startswith(("_", ".")) and parent.startswith(prefix):
+            days.add(parent[len(prefix):])
+    return days
+
+
+def make_empty_partitions(spark: SparkSession, path: str, days: list[str]) -> None:
+    """Create an empty folder for each listed day: a stored day with no rows."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    for day in days:
+        folder = jvm.org.apache.hadoop.fs.Path(f"{path}/{PARTITION}={day}")
+        folder.getFileSystem(conf).mkdirs(folder)
 
 
 def clear_partitions(df: DataFrame, path: str, days: list[str]) -> None:

@@ -143,7 +143,10 @@ def test_ingest_run_is_idempotent(spark, data_root):
     staging.ingest_days(spark, lg, "2022-06-01", "2024-12-31")
     whole = tables.read_table(spark, lg.path("daily_box_scores"), BOX_SCORE_SCHEMA)
     assert rows(whole.where("partition_key <= '2022-12-31'")) == a
-    assert days(spark, lg.path("daily_schedule"))
+    stored = set(days(spark, lg.path("daily_schedule")))
+    assert set(staging.calendar_days("2021-01-01", "2024-12-31")) <= stored
+    assert set(staging.calendar_days("2021-01-01", "2024-12-31")) <= set(
+        days(spark, lg.path("daily_box_scores")))
 
 
 def test_full_range_ingest_equals_daily_box_scores(spark, data_root, tiny):
