@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-BLOCK_CHARS, CHUNK_DOCS = 65_536, 2_048
+BLOCK_CHARS, CHUNK_DOCS = 16_384, 2_048
 
 
 def capped_units(documents: DataFrame, cap: float = 0.25, resolution: int = 1000) -> DataFrame:
@@ -59,15 +59,16 @@ def cycle(units: DataFrame) -> DataFrame:
     return slots.select("own.source", "own.units", "period", turn.alias("turn"), "slot")
 
 
-def mix(documents: DataFrame, units: DataFrame, work_dir: str, block_chars: int = BLOCK_CHARS) -> DataFrame:
+def mix(documents: DataFrame, units: DataFrame, work_dir: str, block_chars: int = BLOCK_CHARS,
+        rest: float = 0.3) -> DataFrame:
     """``doc_id``, ``source``, ``block`` (of its source), ``slot`` (of the mix), ``place`` (the
     character of the block at which the document begins) and ``mixed``.
 
     Documents of a source are shuffled by hash and fill its blocks one after the other; a
     document longer than a block delays the source's next one. Every document
     gets its slot. ``mixed`` tells which of them come before the mix ends: when
-    sources with half of all units have run out, the rest could no longer
-    keep to the weights. Documents of sources without units are not mixed and
+    the sources that still have documents own no more than ``rest`` of the units,
+    too few to keep to the weights. Documents of sources without units are not mixed and
     have no slot. Null texts are one character long; rows with equal ids or
     texts are placed one by one."""
     spark = documents.sparkSession
@@ -95,10 +96,10 @@ def mix(documents: DataFrame, units: DataFrame, work_dir: str, block_chars: int
     placed = placed.withColumn("turn", F.pmod("block", F.col("units"))).join(
         slots.select("source", "turn", "slot"), ["source", "turn"], "left")
     slot = F.floor(F.col("block") / F.col("units")) * F.col("period") + F.col("slot")
+    placed = placed.withColumn("slot", slot)
 
-    ends = sizes.groupBy("source").agg(F.sum("chars").alias("chars")).join(shares, "source").select(
-        "source", "units", "period", (F.col("chars") / block_chars / F.col("units") * F.col("period")).alias("end"))
-    gone = F.sum("units").over(Window.partitionBy().orderBy("end", "source"))
-    end = ends.withColumn("gone", gone).where(F.col("gone") * 2 >= F.col("period")).agg(F.ceil(F.min("end")).alias("end"))
-    return placed.withColumn("slot", slot).join(F.broadcast(end), how="left").select(
-        "doc_id", "source", "block", "slot", "place", F.coalesce(F.col("slot") < F.col("end"), F.lit(False)).alias("mixed"))
+    ends = placed.where("slot is not null").groupBy("source", "units", "period").agg(F.max("slot").alias("last"))
+    gone = F.sum("units").over(Window.partitionBy().orderBy("last", "source"))
+    ends = ends.withColumn("gone", gone).where(F.col("gone") >= (1 - rest) * F.col("period"))
+    return placed.join(F.broadcast(ends.agg(F.min("last").alias("end"))), how="left").select(
+        "doc_id", "source", "block", "slot", "place", F.coalesce(F.col("slot") <= F.col("end"), F.lit(False)).alias("mixed"))
