@@ -40,7 +40,8 @@ BLOCK_TAGS = frozenset((
     "title tr ul").split())
 _HOLDERS = ASIDE_TAGS | {"article", "main", "div", "section", "ul", "ol", "table", "p", "span", "li", "header", "figure"}
 _EMPTY_TAGS = frozenset("br hr img input meta link area base col embed source track wbr".split())
-_DECLARATION = re.compile(r"<!\[[^>]*>?")
+#: Marked sections, which the parser rejects, and a tag that the page's end cuts off.
+_BROKEN = re.compile(r"<!\[[^>]*>?|<[/!a-zA-Z][^<>]*\Z")
 
 LONG_BLOCK, SHORT_BLOCK = 200, 70
 STOP_DENSITY, LINK_DENSITY = 0.25, 0.5
@@ -138,7 +139,7 @@ def main_text(html: str | None) -> str:
     if not html:
         return ""
     parser = _Blocks()
-    parser.feed(_DECLARATION.sub(" ", html))
+    parser.feed(_BROKEN.sub(" ", html))
     parser.close()
     parser.finish()
     blocks = parser.blocks

@@ -77,8 +77,9 @@ def find_private(documents: DataFrame, work_dir: str, least_contexts: int = 3, t
     positions in code points. A null text has no spans.
 
     Terms are looked for in documents with an entity only, so others keep their
-    whole text. A term counts if it is near the entity in at least
-    ``least_contexts`` different passages, so copies of one passage prove nothing."""
+    whole text. A term counts if it is near the entity between at least
+    ``least_contexts`` different pairs of words, so copies of one passage prove
+    nothing."""
     spark = documents.sparkSession
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     texts = texts.withColumn("text_hash", F.xxhash64("text"))
@@ -89,17 +90,16 @@ def find_private(documents: DataFrame, work_dir: str, least_contexts: int = 3, t
                     F.substring(F.col("text"), s["end"].cast("int") + 1, F.lit(CONTEXT_CHARS))).alias("context")))
     path = f"{work_dir}/entities"
     (texts.withColumn("spans", base_spans(F.col("text")))
-     .select("doc_id", "text_hash", "spans", around.alias("mentions")).write.mode("overwrite").parquet(path))
+     .select("doc_id", "text_hash", "spans", around.alias("mentions"), F.when(F.size("spans") > 0, F.col("text")).alias("text"))
+     .write.mode("overwrite").parquet(path))
     base = spark.read.parquet(path)
 
     mentions = base.select("doc_id", "text_hash", F.inline("mentions"))
-    terms = mentions.withColumn("term", F.explode(_terms(F.col("context"))))
+    terms = mentions.select("doc_id", "text_hash", "entity", F.inline(_terms_between(F.col("context"))))
     near = (terms.groupBy("entity", "term")
-            .agg(F.count_distinct("context").alias("contexts"), F.count_distinct("doc_id", "text_hash").alias("both"))
+            .agg(F.count_distinct("between").alias("contexts"), F.count_distinct("doc_id", "text_hash").alias("both"))
             .where(F.col("contexts") >= least_contexts))
-    known = near.select("term").distinct()
-    spread = (texts.select(F.explode(_terms(F.col("text"))).alias("term")).join(known, "term", "left_semi")
-              .groupBy("term").agg(F.count(F.lit(1)).alias("texts")))
+    spread = texts.select(F.explode(_terms(F.col("text"))).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("texts"))
     holders = mentions.groupBy("entity").agg(F.count_distinct("doc_id", "text_hash").alias("holders"))
     total = F.lit(float(max(base.count(), 2)))
     content = F.log(total / F.col("holders"))
@@ -110,12 +110,20 @@ def find_private(documents: DataFrame, work_dir: str, least_contexts: int = 3, t
     marked = (mentions.select("doc_id", "text_hash", "entity").join(telling, "entity")
               .groupBy("doc_id", "text_hash").agg(F.array_sort(F.collect_set("term")).alias("terms")))
     pattern = F.concat(F.lit(r"(?iu)(?<![\p{L}\p{N}])(?:"), F.array_join("terms", "|"), F.lit(r")(?![\p{L}\p{N}])"))
-    extra = (texts.join(marked, ["doc_id", "text_hash"]).dropDuplicates(["doc_id", "text_hash"])
+    extra = (base.where("text is not null").join(marked, ["doc_id", "text_hash"]).dropDuplicates(["doc_id", "text_hash"])
              .select("doc_id", "text_hash", _located(F.col("text"), pattern, 4).alias("extra")))
     return base.join(extra, ["doc_id", "text_hash"], "left").select(
         "doc_id", "text_hash", F.array_sort(F.concat("spans", F.coalesce("extra", F.array().cast(_SPANS)))).alias("spans"))
 
 
+def _terms_between(text: Column) -> Column:
+    """As ``_terms``, each with the words on both sides of it."""
+    words = F.split(F.lower(text), r"[^\p{L}]+")
+    beside = F.transform(words, lambda w, i: F.struct(
+        w.alias("term"), F.concat_ws(" ", F.get(words, i - 1), F.get(words, i + 1)).alias("between")))
+    return F.filter(beside, lambda t: F.length(t["term"]) > 3)
+
+
 def _terms(text: Column) -> Column:
     """Distinct words of at least four letters, in lower case."""
     return F.array_distinct(F.filter(F.split(F.lower(text), r"[^\p{L}]+"), lambda w: F.length(w) > 3))

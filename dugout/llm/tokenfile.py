@@ -76,6 +76,7 @@ def read_tokens(spark: SparkSession, path: str, with_ids: bool = True) -> DataFr
     turned off, ``ids``."""
     shards = spark.read.schema(SHARDS).parquet(path)
     ahead = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per task that wrote files: few enough to send to all readers.
     parts = shards.groupBy("part").agg(F.sum("n_tokens").alias("size"))
     parts = parts.select("part", F.coalesce(F.sum("size").over(ahead), F.lit(0)).alias("ahead"))
 
@@ -95,4 +96,4 @@ def read_tokens(spark: SparkSession, path: str, with_ids: bool = True) -> DataFr
                     columns, ["doc_id", "start", "n_tokens", "ids_crc32", "ids"][:len(columns)])
 
     schema = "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint" + ", ids array<bigint>" * with_ids
-    return shards.join(parts, "part").mapInArrow(decode, schema)
+    return shards.join(F.broadcast(parts), "part").mapInArrow(decode, schema)
