@@ -73,7 +73,7 @@ def mix(documents: DataFrame, units: DataFrame, work_dir: str, block_chars: int
     spark = documents.sparkSession
     rows = documents.select("doc_id", _source(), _chars().cast("bigint").alias("chars"))
     chunks = rows.groupBy("source").agg(F.ceil(F.count(F.lit(1)) / CHUNK_DOCS).alias("chunks"))
-    rows = rows.join(chunks, "source").select(
+    rows = rows.join(F.broadcast(chunks), "source").select(
         "doc_id", "source", "chars", F.pmod(F.xxhash64("doc_id", F.lit(1)), "chunks").alias("chunk"))
     within = Window.partitionBy("source", "chunk").orderBy(F.xxhash64("doc_id", F.lit(2)), "doc_id", "chars")
     rows = rows.withColumn("start", F.sum("chars").over(within.rowsBetween(Window.unboundedPreceding, 0)) - F.col("chars"))
