@@ -181,7 +181,7 @@ def league_model_build(spark: SparkSession, source_dir: str) -> DataFrame:
         counts.append((name, out.count()))
         return out
 
-    from dugout.operators.temporal import history_bounds
+    from dugout.operators.temporal import month_range
     from dugout.plans import scoring
 
     sched = build("current_schedule", lg.current_schedule)
@@ -193,7 +193,7 @@ def league_model_build(spark: SparkSession, source_dir: str) -> DataFrame:
     journey = build("roster_journey", league.roster_journey(ledger))
     scored = build("scored_box_scores", scoring.scored_box_scores(typed_box, sched))
     roster = build("roster_over_time", league.roster_over_time(players, journey))
-    bounds = history_bounds(roster, "effective_date", "expiration_date")
+    bounds = month_range(scored, "game_date")
     build("fantasy_box_scores", scoring.fantasy_box_scores(scored, roster, bounds))
     order = {m: i for i, m in enumerate(MODEL_ORDER)}
     counts.sort(key=lambda r: order[r[0]])
@@ -313,7 +313,7 @@ def hot_key_report(spark: SparkSession, source_dir: str) -> DataFrame:
 def identity_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
     """Registry rows grouped into people through shared pro or site ids."""
     lg = _league(spark, source_dir, "identity_clusters")
-    return checks.identity_clusters(lg.player_list)
+    return checks.identity_clusters(lg.player_list, lg.path("identity_clusters"))
 
 
 def missing_schedule_days(spark: SparkSession, source_dir: str) -> DataFrame:

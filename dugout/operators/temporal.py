@@ -6,7 +6,7 @@ A plain equi-join on the key compares each fact with *all* intervals of its
 key, which is quadratic for a key with a long, busy history. Here both sides
 also carry a month bin: a fact gets the bin of its timestamp, an interval is
 copied into every bin it overlaps, and the join is on ``(key, bin)`` with the
-range test as a residual. Bins are clamped to ``[lo, hi]``; clamping is
+range test as a residual. Bins are clamped to the facts' months; clamping is
 monotone, so a fact's bin always lies within each containing interval's bin
 range and no match is lost, while open sentinel bounds (year 1900 or 9999)
 cost at most ``hi - lo + 1`` copies.
@@ -24,15 +24,12 @@ def _clamp(c: Column, lo: int, hi: int) -> Column:
     return F.least(F.greatest(c, F.lit(lo)), F.lit(hi))
 
 
-def history_bounds(history: DataFrame, start: str, end: str) -> tuple[int, int]:
-    """Month bins spanning the interior breakpoints of a history: from the
-    earliest interval end to the latest interval start."""
-    row = history.agg(F.min(month_index(end)).alias("lo"),
-                      F.max(month_index(start)).alias("hi")).first()
-    lo, hi = row["lo"], row["hi"]
-    if lo is None or hi is None:
-        return 0, 0
-    return (lo, hi) if lo <= hi else (hi, lo)
+def month_range(facts: DataFrame, ts: str) -> tuple[int, int]:
+    """The first and last month in which facts lie. A history's own dates are
+    no guide: one wrong date far away would copy open intervals into every
+    month up to it."""
+    lo, hi = facts.agg(F.min(month_index(ts)), F.max(month_index(ts))).first()
+    return (0, 0) if lo is None else (lo, hi)
 
 
 def _days(c: Column) -> Column:
@@ -61,7 +58,7 @@ def point_in_time_join(facts: DataFrame, history: DataFrame, key: str, ts: str,
     History columns keep their names except ``history_key``, which is
     dropped; callers select and order the result."""
     hkey = history_key or key
-    lo, hi = bounds if bounds is not None else history_bounds(history, start, end)
+    lo, hi = bounds if bounds is not None else month_range(facts, ts)
     hist_cols = [c for c in history.columns if c != hkey]
     binned = (history
               .where(F.col(hkey).isNotNull() & (F.col(start) < F.col(end)))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dugout.plans import ingest, league, scoring
 from dugout.session import apply_session_settings, run_dir
-from dugout.operators.temporal import history_bounds
+from dugout.operators.temporal import month_range
 
 
 def utc_now() -> dt.datetime:
@@ -128,7 +128,8 @@ class League:
 
     @cached_property
     def roster_bounds(self) -> tuple[int, int]:
-        return history_bounds(self.stored_roster, "effective_date", "expiration_date")
+        """The months of all scheduled games, into which ownership is binned."""
+        return month_range(self.daily_schedule, "game_date")
 
     # ---- lines: the latest payload per (game, player), scored ------------
     @cached_property

@@ -1,23 +1,19 @@
 """Data-quality checks and quarantines over the feeds and models.
 
 All of them are aggregates or joins that combine map-side; none gathers a
-key's rows into one task. ``identity_clusters`` is an iterative min-label
-propagation whose state is checkpointed each round.
+key's rows into one task.
 """
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dugout.functions.scalars import KNOWN_TYPES, MOVE_TYPE
+from dugout.operators.components import connected_components
 from dugout.operators.ordered import day_bucket, neighbours
 from dugout.schemas import STATISTIC_COLUMNS
 
-log = logging.getLogger(__name__)
-
 
 def orphan_box_scores(latest: DataFrame, schedule: DataFrame) -> DataFrame:
     """Latest lines whose game has no current schedule row."""
@@ -153,44 +149,27 @@ def hot_keys(feed: DataFrame, columns: dict[str, str], share: float = 0.01) -> D
     return out
 
 
-def identity_clusters(players: DataFrame, max_rounds: int = 64) -> DataFrame:
+def identity_clusters(players: DataFrame, work_dir: str) -> DataFrame:
     """Connected groups of registry rows linked by a shared pro id or site id.
 
-    Each row starts with its own fantasy id as label; each round every id
-    group takes the smallest label of its members and every member takes the
-    smallest label of its groups, until nothing changes. Links are stored as
-    (row, group) memberships, never as pairs, so a group shared by many rows
-    costs one aggregate, not a square."""
-    nodes = players.withColumn("_node", F.monotonically_increasing_id())
-    nodes = nodes.checkpoint()
-    member = (nodes.where(F.col("pro_id").isNotNull())
-              .select("_node", F.concat(F.lit("p:"), F.col("pro_id").cast("string")).alias("_grp"))
-              .unionByName(nodes.where(F.col("site_id").isNotNull())
-                           .select("_node", F.concat(F.lit("s:"), F.col("site_id")).alias("_grp"))))
-    member = member.checkpoint()
-    labels = nodes.select("_node", F.col("fantasy_id").alias("_label")).checkpoint()
-    for _ in range(max_rounds):
-        group_min = (member.join(labels, "_node").groupBy("_grp")
-                     .agg(F.min("_label").alias("_glabel")))
-        proposed = (member.join(group_min, "_grp").groupBy("_node")
-                    .agg(F.min("_glabel").alias("_best")))
-        new = (labels.join(proposed, "_node", "left")
-               .select("_node", F.least(F.col("_label"), F.col("_best")).alias("_label"),
-                       (F.coalesce(F.col("_best") < F.col("_label"), F.lit(False))
-                        | (F.col("_label").isNull() & F.col("_best").isNotNull()))
-                       .alias("_moved"))
-               .checkpoint())
-        moved = new.where("_moved").limit(1).count()
-        labels = new.select("_node", "_label")
-        if moved == 0:
-            break
-    else:
-        log.warning("identity clusters did not settle in %d rounds", max_rounds)
-    sizes = labels.groupBy("_label").agg(F.count(F.lit(1)).alias("size"))
-    out = (nodes.join(labels, "_node").where(F.col("fantasy_id").isNotNull())
-           .join(sizes, "_label", "left"))
-    return out.select("fantasy_id", F.col("_label").alias("cluster_id"),
-                      F.col("size").cast("bigint").alias("size"))
+    Every row is linked to the first row that has the same id, never to all
+    that share it, so an id of many rows costs one link each. A group is
+    named by its smallest fantasy id."""
+    path = f"{work_dir}/rows"
+    players.withColumn("_node", F.monotonically_increasing_id()).write.mode("overwrite").parquet(path)
+    nodes = players.sparkSession.read.parquet(path)
+    links = None
+    for column in ("pro_id", "site_id"):
+        known = nodes.where(F.col(column).isNotNull()).select("_node", column)
+        first = known.groupBy(column).agg(F.min("_node").alias("_first"))
+        same = known.join(first, column).select("_node", "_first")
+        links = same if links is None else links.unionByName(same)
+    groups = connected_components(links, f"{work_dir}/groups").withColumnRenamed("node", "_node")
+    nodes = nodes.join(groups, "_node", "left").withColumn("_group", F.coalesce("component", "_node"))
+    names = nodes.groupBy("_group").agg(F.min("fantasy_id").alias("cluster_id"), F.count(F.lit(1)).alias("_rows"))
+    sizes = names.groupBy("cluster_id").agg(F.sum("_rows").cast("bigint").alias("size"))
+    return (nodes.where(F.col("fantasy_id").isNotNull()).join(names, "_group").join(sizes, "cluster_id")
+            .select("fantasy_id", "cluster_id", "size"))
 
 
 def daily_ingest_audit(daily: DataFrame) -> DataFrame:

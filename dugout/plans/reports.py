@@ -239,11 +239,13 @@ def team_payroll_history(ledger: DataFrame) -> DataFrame:
 
 
 def roster_as_of(roster: DataFrame, at) -> DataFrame:
-    """Each team's players and salaries at the moment ``at``."""
+    """Each team's players and salaries at the moment ``at``. A team with several
+    names goes by the last one in alphabetical order."""
     at_col = F.lit(at).cast("timestamp_ntz")
     live = roster.where((F.col("effective_date") <= at_col) & (at_col < F.col("expiration_date"))
                         & (F.col("team_id") != FREE_AGENT_TEAM_ID))
-    return live.select("team_id", "team_name", "player_id", "name", "salary").distinct()
+    named = live.groupBy("team_id", "player_id", "name", "salary").agg(F.max("team_name").alias("team_name"))
+    return named.select("team_id", "team_name", "player_id", "name", "salary")
 
 
 def free_agent_points(lines: DataFrame, roster: DataFrame, n: int = 50,
@@ -522,8 +524,9 @@ FROM agg
 """
 
 ROSTER_AS_OF_SQL = """
-SELECT DISTINCT team_id, team_name, player_id, name, salary FROM roster_over_time
+SELECT team_id, max(team_name) AS team_name, player_id, name, salary FROM roster_over_time
 WHERE team_id <> -999
   AND effective_date <= (SELECT max(date) FROM typed_transactions)
   AND (SELECT max(date) FROM typed_transactions) < expiration_date
+GROUP BY team_id, player_id, name, salary
 """

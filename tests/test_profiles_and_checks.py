@@ -8,6 +8,7 @@ from compare import duck
 from dugout import jobs
 from dugout.operators import profile
 from dugout.pipeline import League
+from dugout.session import run_dir
 from dugout.plans import checks
 from dugout.plans.sql_statements import standalone
 
@@ -76,7 +77,7 @@ def test_identity_clusters_equal_union_find(spark, data_root, which):
     if not os.path.isdir(f"{data_root}/{which}"):
         pytest.skip("table copy absent")
     players = League(spark, f"{data_root}/{which}", name="test-clusters").player_list
-    got = {r.fantasy_id: (r.cluster_id, r.size) for r in checks.identity_clusters(players).collect()}
+    got = {r.fantasy_id: (r.cluster_id, r.size) for r in checks.identity_clusters(players, run_dir(spark, "test")).collect()}
     rows = players.select("fantasy_id", "pro_id", "site_id").collect()
     parent = list(range(len(rows)))
 
@@ -137,14 +138,14 @@ def test_approx_percentiles_rank_error(spark, small_dir, lg):
 
 def test_identity_clusters_follow_a_long_chain(spark):
     # made-up registry rows: row i shares a pro id with i+1 when i is even and
-    # a site id when i is odd, so all forty rows form one chain
+    # a site id when i is odd, so all rows form one chain
     rows = []
-    for i in range(40):
+    for i in range(200):
         pro = 500 + i // 2 if i % 2 == 0 else 500 + (i - 1) // 2
         site = f"s{(i + 1) // 2}"
         rows.append((1000 + i, pro, site))
     rows.append((2000, None, None))
     players = spark.createDataFrame(rows, "fantasy_id bigint, pro_id bigint, site_id string")
-    got = {r.fantasy_id: (r.cluster_id, r.size) for r in checks.identity_clusters(players).collect()}
-    assert all(got[1000 + i] == (1000, 40) for i in range(40))
+    got = {r.fantasy_id: (r.cluster_id, r.size) for r in checks.identity_clusters(players, run_dir(spark, "test")).collect()}
+    assert all(got[1000 + i] == (1000, 200) for i in range(200))
     assert got[2000] == (2000, 1)
