@@ -67,7 +67,7 @@ def mix(documents: DataFrame, units: DataFrame, work_dir: str, block_chars: int
     document longer than a block delays the source's next one. Every document
     gets its slot. ``mixed`` tells which of them come before the mix ends: when
     the sources that still have documents own no more units than the largest source
-    of all, too few to keep to the weights. Documents of sources without units are not mixed and
+    of all and a fiftieth, too few to keep to the weights. Documents of sources without units are not mixed and
     have no slot. Null texts are one character long; rows with equal ids or
     texts are placed one by one."""
     spark = documents.sparkSession
@@ -100,6 +100,6 @@ def mix(documents: DataFrame, units: DataFrame, work_dir: str, block_chars: int
     ends = placed.where("slot is not null").groupBy("source", "units", "period").agg(F.max("slot").alias("last"))
     gone = F.sum("units").over(Window.partitionBy().orderBy("last", "source"))
     most = F.max("units").over(Window.partitionBy())
-    ends = ends.select("last", "period", gone.alias("gone"), most.alias("most")).where("gone + most >= period")
+    ends = ends.select("last", "period", gone.alias("gone"), most.alias("most")).where("gone + most >= 0.98 * period")
     return placed.join(F.broadcast(ends.agg(F.min("last").alias("end"))), how="left").select(
         "doc_id", "source", "block", "slot", "place", F.coalesce(F.col("slot") <= F.col("end"), F.lit(False)).alias("mixed"))
