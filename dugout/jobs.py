@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,8 +19,9 @@ from pyspark.sql import functions as F
 from dugout.functions.names import leaf_paths, sanitize, snake_case
 from dugout.operators import profile
 from dugout.operators.relational import sample_head
+from dugout.operators.temporal import month_range
 from dugout.pipeline import League
-from dugout.plans import checks, league, reports, staging
+from dugout.plans import checks, ingest, league, reports, scoring, seasons, staging
 from dugout.schemas import BOX_SCORE_SCHEMA, GAME_TYPES_SCHEMA, PLAYER_INFO_SCHEMA
 from dugout.sources import tables
 
@@ -49,6 +51,14 @@ def daily_box_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     return tables.read_table(spark, path)
 
 
+def feed_days(lg: League) -> tuple[str, str]:
+    """The first and the last day that either feed holds."""
+    sched = lg.feed("schedule_feed").agg(F.min("fetch_day"), F.max("fetch_day")).first()
+    landed = F.date_format("fetched_at", "yyyy-MM-dd")
+    box = lg.feed("box_score_feed").agg(F.min(landed), F.max(landed)).first()
+    return min(d for d in (sched[0], box[0]) if d), max(d for d in (sched[1], box[1]) if d)
+
+
 def daily_ingest_run(spark: SparkSession, source_dir: str,
                      first_day: str | None = None, last_day: str | None = None,
                      out_dir: str | None = None) -> DataFrame:
@@ -57,11 +67,8 @@ def daily_ingest_run(spark: SparkSession, source_dir: str,
     day; see ``staging.ingest_days``."""
     lg = _league(spark, source_dir, "daily_ingest_run", out_dir=out_dir)
     if first_day is None or last_day is None:
-        sched = lg.feed("schedule_feed").agg(F.min("fetch_day"), F.max("fetch_day")).first()
-        landed = F.date_format("fetched_at", "yyyy-MM-dd")
-        box = lg.feed("box_score_feed").agg(F.min(landed), F.max(landed)).first()
-        first_day = first_day or min(d for d in (sched[0], box[0]) if d)
-        last_day = last_day or max(d for d in (sched[1], box[1]) if d)
+        first, last = feed_days(lg)
+        first_day, last_day = first_day or first, last_day or last
     return staging.ingest_days(spark, lg, first_day, last_day)
 
 
@@ -170,36 +177,68 @@ MODEL_ORDER = ("current_schedule", "typed_box_scores", "typed_transactions",
                "scored_box_scores", "roster_over_time", "fantasy_box_scores")
 
 
+def build_models(lg: League, store: Callable[[DataFrame, str], DataFrame]) -> dict[str, DataFrame]:
+    """Build every model in dependency order, each written by ``store``.
+    Downstream models read the written upstream tables."""
+    sched = store(lg.current_schedule, "current_schedule")
+    typed_box = store(lg.typed_box_scores, "typed_box_scores")
+    typed_tx = store(lg.typed_transactions, "typed_transactions")
+    players = store(lg.player_list, "player_list")
+    teams = store(league.team_map(typed_tx), "team_map")
+    ledger = store(league.transaction_ledger(typed_tx, teams), "transaction_ledger")
+    journey = store(league.roster_journey(ledger), "roster_journey")
+    scored = store(scoring.scored_box_scores(typed_box, sched), "scored_box_scores")
+    roster = store(league.roster_over_time(players, journey), "roster_over_time")
+    fantasy = store(scoring.fantasy_box_scores(scored, roster, month_range(scored, "game_date")),
+                    "fantasy_box_scores")
+    return dict(zip(MODEL_ORDER, (sched, typed_box, typed_tx, players, teams, ledger, journey, scored, roster,
+                                  fantasy)))
+
+
 def league_model_build(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rebuild every model in dependency order, each written as a table, and
-    report row counts. Downstream models read the written upstream tables."""
+    report row counts."""
     lg = _league(spark, source_dir, "league_model_build")
-    counts = []
-
-    def build(name: str, df: DataFrame) -> DataFrame:
-        out = lg.store_table(df, name)
-        counts.append((name, out.count()))
-        return out
-
-    from dugout.operators.temporal import month_range
-    from dugout.plans import scoring
-
-    sched = build("current_schedule", lg.current_schedule)
-    typed_box = build("typed_box_scores", lg.typed_box_scores)
-    typed_tx = build("typed_transactions", lg.typed_transactions)
-    players = build("player_list", lg.player_list)
-    teams = build("team_map", league.team_map(typed_tx))
-    ledger = build("transaction_ledger", league.transaction_ledger(typed_tx, teams))
-    journey = build("roster_journey", league.roster_journey(ledger))
-    scored = build("scored_box_scores", scoring.scored_box_scores(typed_box, sched))
-    roster = build("roster_over_time", league.roster_over_time(players, journey))
-    bounds = month_range(scored, "game_date")
-    build("fantasy_box_scores", scoring.fantasy_box_scores(scored, roster, bounds))
-    order = {m: i for i, m in enumerate(MODEL_ORDER)}
-    counts.sort(key=lambda r: order[r[0]])
+    counts = [(name, table.count()) for name, table in build_models(lg, lg.store_table).items()]
     return spark.createDataFrame(counts, "model string, row_count bigint")
 
 
+def tested_model_build(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rebuild every model, then run the data-quality tests on the written
+    tables: one row per test."""
+    lg = _league(spark, source_dir, "tested_model_build")
+    return checks.model_tests(build_models(lg, lg.materialize))
+
+
+BACKFILLED = ("daily_schedule", "daily_box_scores", "staged_schedule", "staged_box_scores",
+              "player_universe_load", "raw_transactions_load")
+
+
+def backfill(spark: SparkSession, source_dir: str, first_day: str, last_day: str, out_dir: str,
+             load_time: dt.datetime | None = None) -> None:
+    """Run everything for the days ``first_day..last_day``, from the feeds to
+    the flagship table, into fixed tables below ``out_dir``. Only those days
+    and their months are replaced; other tables are replaced whole. A stopped
+    run can be repeated."""
+    lg = _league(spark, source_dir, "backfill", load_time=load_time, out_dir=out_dir)
+    staging.backfill(spark, lg, first_day, last_day)
+    stored = lambda name: spark.read.parquet(lg.path(name))
+    lg.daily_schedule, lg.daily_box_scores = stored("staged_schedule"), stored("staged_box_scores")
+    lg.player_universe, lg.raw_transactions = stored("player_universe_load"), stored("raw_transactions_load")
+    build_models(lg, lg.materialize)
+
+
+def backfill_run(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Backfill every day of both feeds, then the last month again, as is done
+    for payloads that land late. Returns the rows of each stored table."""
+    lg = _league(spark, source_dir, "backfill_run", out_dir=out_dir)
+    first_day, last_day = feed_days(lg)
+    for start in (first_day, max(first_day, last_day[:7] + "-01")):
+        backfill(spark, source_dir, start, last_day, lg.out_dir, lg.load_time)
+    counts = [(name, spark.read.parquet(lg.path(name)).count()) for name in BACKFILLED + MODEL_ORDER]
+    return spark.createDataFrame(counts, "table string, row_count bigint")
+
+
 # ---- names ------------------------------------------------------------------
 
 def column_name_map(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -449,6 +488,63 @@ def daily_ingest_audit(spark: SparkSession, source_dir: str) -> DataFrame:
         _league(spark, source_dir, "daily_ingest_audit").daily_box_scores)
 
 
+def box_score_fetch_list(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The games whose box scores each run day has to fetch."""
+    lg = _league(spark, source_dir, "box_score_fetch_list")
+    return ingest.box_score_fetch_list(lg.daily_schedule, lg.feed("box_score_feed"))
+
+
+def player_link_suggestions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Registry rows suggested for pro players whom the registry does not map."""
+    lg = _league(spark, source_dir, "player_link_suggestions")
+    return checks.player_link_suggestions(lg.feed("box_score_feed"), lg.player_list)
+
+
+# ---- seasons ----------------------------------------------------------------
+
+def team_head_to_head(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Results of the fantasy league's weekly matchups."""
+    lg = _league(spark, source_dir, "team_head_to_head")
+    weekly = reports.team_weekly_points(lg.stored_lines, lg.stored_roster, lg.roster_bounds)
+    return seasons.team_head_to_head(lg.feed("league_matchups"), lg.materialize(weekly, "team_weekly_points"))
+
+
+def league_season_standings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Season standings from the weekly matchups, written as a table."""
+    lg = _league(spark, source_dir, "league_season_standings")
+    return lg.materialize(seasons.league_season_standings(team_head_to_head(spark, source_dir)),
+                          "league_season_standings")
+
+
+def positional_scarcity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each player's points above the replacement level of their positions."""
+    lg = _league(spark, source_dir, "positional_scarcity")
+    teams = lg.typed_transactions.agg(F.count_distinct("team_id")).first()[0]
+    return seasons.positional_scarcity(lg.lines, lg.player_list, teams)
+
+
+def trade_outcomes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Points of the players each side of a trade got, before and after it."""
+    lg = _league(spark, source_dir, "trade_outcomes")
+    ledger = lg.materialize(lg.transaction_ledger, "transaction_ledger")
+    return seasons.trade_outcomes(ledger, lg.player_list, lg.stored_lines)
+
+
+def player_season_statistics(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Batting and pitching statistics per player, season and game type."""
+    lg = _league(spark, source_dir, "player_season_statistics")
+    return seasons.player_season_statistics(reports.latest_statistics(lg.daily_box_scores),
+                                            seasons.game_attributes(lg.staged_schedule))
+
+
+def next_season_projection(spark: SparkSession, source_dir: str, season: int | None = None) -> DataFrame:
+    """Points per game expected of each player in ``season`` (default: the
+    last), learned from the seasons before."""
+    lg = _league(spark, source_dir, "next_season_projection")
+    points = lg.materialize(reports.player_season_points(lg.lines), "player_season_points")
+    return seasons.next_season_projection(points, season)
+
+
 # ---- profiles ---------------------------------------------------------------
 
 def describe_numeric(spark: SparkSession, source_dir: str) -> DataFrame:

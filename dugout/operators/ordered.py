@@ -3,8 +3,7 @@
 A plain ``Window.partitionBy(key)`` sends every row of a key to one task, so
 a key holding a third of the table becomes a single straggler. These
 operators split each key into buckets that respect the order (days or
-months of a timestamp, or groups of exactly tied rows split by a
-deterministic salt), compute within buckets, and stitch the buckets together
+months of a timestamp, or groups of tied rows split by further columns), compute within buckets, and stitch the buckets together
 with a per-bucket summary table whose window runs over at most one row per
 bucket of a key.
 
@@ -61,6 +60,13 @@ def day_bucket(ts: str) -> Column:
                       F.lit(NULL_BUCKET))
 
 
+def latest_day_bucket(ts: str) -> Column:
+    """Days before 1970-01-01 of ``ts``; NULL timestamps after every day.
+
+    Valid for orders whose first term is ``ts`` descending, NULL last."""
+    return F.when(F.col(ts).isNotNull(), -day_bucket(ts)).otherwise(NULL_BUCKET)
+
+
 def _default(dtype: T.DataType) -> Column:
     if isinstance(dtype, T.StringType):
         return F.lit("")
@@ -135,33 +141,26 @@ def neighbours(df: DataFrame, keys: list[str], order: Order, bucket: Column,
     return y.select(*df.columns, *prev.keys(), *nxt.keys())
 
 
-def row_numbers(df: DataFrame, keys: list[str], order: Order, out: str,
-                salt_buckets: int = 1024) -> DataFrame:
+def row_numbers(df: DataFrame, keys: list[str], order: Order, out: str, bucket: Column,
+                spread: list[str]) -> DataFrame:
     """Add ``out``: 1, 2, ... per key under ``order``; rows tied on every
     order column are numbered consecutively in an unspecified order.
 
-    Tied rows are split by a salt from a hash of the whole row, so even a
-    group of millions of copies is numbered by many tasks. Each (key, tie,
-    salt) group is numbered locally; its offset is the number of rows of
-    the key in earlier groups, from a window over the per-group counts."""
+    Rows are numbered within groups of equal keys, order columns and
+    ``spread`` columns; the latter split ties of many rows, as the landing day
+    splits a game that is fetched again and again. The numbers of earlier
+    groups are a running total of their sizes, for which ``df`` is read a
+    second time, in these columns only. ``bucket`` must not decrease along
+    ``order`` within a key."""
     order_cols = [name for name, _, _ in order]
-    salted = df.withColumn(
-        "_salt", F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(salt_buckets)))
-    x, kp = with_key_pairs(salted, keys, "k")
-    x, op = with_key_pairs(x, order_cols, "o")
-    group = kp + op + ["_salt"]
-    local = (x.withColumn("_local", F.row_number().over(
-                 Window.partitionBy(*group).orderBy(F.lit(1))))
-             .withColumn("_cnt", F.count(F.lit(1)).over(Window.partitionBy(*group))))
-    counts = local.groupBy(*group, *[F.col(c).alias(f"_ord_{c}") for c in order_cols]).agg(
-        F.max("_cnt").alias("_cnt"))
-    wk = (Window.partitionBy(*kp)
-          .orderBy(*sort_exprs(order, "_ord_"), F.col("_salt").asc())
-          .rowsBetween(Window.unboundedPreceding, -1))
-    offsets = counts.select(*group, F.coalesce(F.sum("_cnt").over(wk), F.lit(0)).alias("_offset"))
-    joined = _join_on(local, offsets, group, "left")
-    return joined.select(
-        *df.columns, (F.col("_offset") + F.col("_local")).cast("bigint").alias(out))
+    x, kp = with_key_pairs(df, keys, "g")
+    x, op = with_key_pairs(x, order_cols + spread, "o")
+    group = kp + op
+    local = x.withColumn("_local", F.row_number().over(Window.partitionBy(*group).orderBy(F.lit(1))))
+    sizes = x.groupBy(*group, *keys, *order_cols, *spread).agg(F.count(F.lit(1)).alias("_size"))
+    upto = running_totals(sizes, keys, order + [(c, "asc", "last") for c in spread], bucket, {"_upto": "_size"})
+    joined = _join_on(local, upto.select(*group, (F.col("_upto") - F.col("_size")).alias("_offset")), group, "left")
+    return joined.select(*df.columns, (F.col("_offset") + F.col("_local")).cast("bigint").alias(out))
 
 
 def running_totals(df: DataFrame, keys: list[str], order: Order, bucket: Column,

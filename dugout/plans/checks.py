@@ -6,8 +6,13 @@ key's rows into one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import unicodedata
+from functools import reduce
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from dugout.functions.scalars import KNOWN_TYPES, MOVE_TYPE
 from dugout.operators.components import connected_components
@@ -172,6 +177,75 @@ def identity_clusters(players: DataFrame, work_dir: str) -> DataFrame:
             .select("fantasy_id", "cluster_id", "size"))
 
 
+@F.pandas_udf(T.StringType())
+def plain_name(names: pd.Series) -> pd.Series:
+    """Names without accents, in lower case, with single spaces."""
+    def plain(name: str | None) -> str | None:
+        if name is None:
+            return None
+        letters = (c for c in unicodedata.normalize("NFD", name) if not unicodedata.category(c).startswith("M"))
+        return " ".join("".join(letters).lower().split()) or None
+
+    return names.map(plain)
+
+
+def player_link_suggestions(feed: DataFrame, players: DataFrame) -> DataFrame:
+    """Pro players whom the registry does not map, with the number of unmapped
+    registry rows of the same name, and the row's id where it is the only
+    candidate and no other player's candidate."""
+    mapped = players.where(F.col("pro_id").isNotNull()).select(F.col("pro_id").alias("player_id"))
+    names = (feed.where(F.col("playerId").isNotNull())
+             .select(F.col("playerId").alias("player_id"), "fullName").distinct()
+             .join(mapped, "player_id", "left_anti").withColumn("_name", plain_name("fullName")))
+    free = (players.where(F.col("pro_id").isNull() & F.col("fantasy_id").isNotNull())
+            .select("fantasy_id", plain_name("name").alias("_name")).distinct())
+    pairs = names.join(free, "_name").select("player_id", "fantasy_id").distinct()
+    rivals = pairs.groupBy("fantasy_id").agg(F.count(F.lit(1)).alias("_players"))
+    found = pairs.join(rivals, "fantasy_id").groupBy("player_id").agg(
+        F.count(F.lit(1)).alias("candidates"), F.max("fantasy_id").alias("_id"), F.max("_players").alias("_players"))
+    only = (F.col("candidates") == 1) & (F.col("_players") == 1)
+    return names.select("player_id").distinct().join(found, "player_id", "left").select(
+        "player_id", F.coalesce("candidates", F.lit(0)).cast("bigint").alias("candidates"),
+        F.when(only, F.col("_id")).alias("fantasy_id"))
+
+
+def model_tests(models: dict[str, DataFrame]) -> DataFrame:
+    """Data-quality tests of the built models: rows looked at and rows that
+    fail, one row per test. Failing rows are reported, never raised."""
+    def rows(test: str, model: str, fails: Column) -> DataFrame:
+        return models[model].agg(F.count(F.lit(1)).alias("rows_checked"), F.count_if(fails).alias("failing_rows")
+                                 ).select(F.lit(test).alias("test"), F.lit(model).alias("model"), "*")
+
+    def unique(test: str, model: str, key: str) -> DataFrame:
+        repeats = F.when(F.col(key).isNotNull() & (F.col("count") > 1), F.col("count")).otherwise(0)
+        return models[model].groupBy(key).count().agg(
+            F.coalesce(F.sum("count"), F.lit(0)).alias("rows_checked"),
+            F.coalesce(F.sum(repeats), F.lit(0)).alias("failing_rows")
+        ).select(F.lit(test).alias("test"), F.lit(model).alias("model"), "*")
+
+    scheduled = models["current_schedule"].select("game_pk").where("game_pk IS NOT NULL").distinct()
+    per_game = models["scored_box_scores"].groupBy("game_pk").count()
+    orphans = per_game.join(scheduled.withColumn("_listed", F.lit(True)), "game_pk", "left").agg(
+        F.coalesce(F.sum("count"), F.lit(0)).alias("rows_checked"),
+        F.coalesce(F.sum(F.when(F.col("_listed").isNull(), F.col("count"))), F.lit(0)).alias("failing_rows")
+    ).select(F.lit("game_scheduled").alias("test"), F.lit("scored_box_scores").alias("model"), "*")
+    scored = models["scored_box_scores"].agg(F.count(F.lit(1)).alias("_scored"))
+    owners = models["fantasy_box_scores"].agg(F.count(F.lit(1)).alias("rows_checked")).join(scored).select(
+        F.lit("one_owner").alias("test"), F.lit("fantasy_box_scores").alias("model"), "rows_checked",
+        (F.col("rows_checked") - F.col("_scored")).alias("failing_rows"))
+    known = F.coalesce(F.col("transaction_type").isin(*KNOWN_TYPES), F.lit(False))
+    tests = [
+        unique("game_pk_unique", "current_schedule", "game_pk"),
+        rows("game_pk_not_null", "current_schedule", F.col("game_pk").isNull()),
+        rows("player_id_not_null", "scored_box_scores", F.col("player_id").isNull()),
+        orphans,
+        rows("date_not_null", "typed_transactions", F.col("date").isNull()),
+        rows("type_accepted", "typed_transactions", ~known),
+        unique("pro_id_unique", "player_list", "pro_id"),
+        owners]
+    return reduce(DataFrame.unionByName, tests)
+
+
 def daily_ingest_audit(daily: DataFrame) -> DataFrame:
     """Per landed day: rows, distinct games and players, rows that exactly
     repeat another row of the day, and rows of unscheduled games. Repeats

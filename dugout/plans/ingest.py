@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dugout.functions.names import flatten_structs, rename_all, snake_case
-from dugout.functions.timestamps import day_key, filter_to_day, parse_utc_timestamp
+from dugout.functions.timestamps import day_key, filter_to_day, parse_utc_timestamp, shift_partitions
 from dugout.schemas import BOX_SCORE_SCHEMA, SCHEDULE_SCHEMA
 from dugout.sources.tables import conform
 
@@ -74,6 +74,23 @@ def daily_box_scores(feed: DataFrame, daily_sched: DataFrame) -> DataFrame:
     return conform(dated, BOX_SCORE_SCHEMA, keep_extra=False)
 
 
+def box_score_fetch_list(daily_sched: DataFrame, feed: DataFrame) -> DataFrame:
+    """The games whose box scores each run day fetches: those that the day
+    before has in its schedule, with the first payload of ``feed`` that landed
+    since the run day began (NULL when none has)."""
+    games = (shift_partitions(daily_sched.where(F.col("game_pk").isNotNull()))
+             .groupBy("partition_key", "game_pk")
+             .agg(F.min_by("game_date", F.struct("load_time", "game_date")).alias("game_date")))
+    # One row per game and landing day, however often the game was fetched.
+    landed = (feed.where(F.col("fetched_at").isNotNull())
+              .groupBy(F.col("game_pk").alias("_game"), day_key(F.col("fetched_at")).alias("_day"))
+              .agg(F.min("fetched_at").cast("timestamp_ntz").alias("_first")))
+    since = (F.col("game_pk") == F.col("_game")) & (F.col("_day") >= F.col("partition_key"))
+    return (games.join(landed, since, "left").groupBy("partition_key", "game_pk", "game_date")
+            .agg(F.min("_first").alias("first_landed_at"))
+            .select("partition_key", F.col("game_pk").cast("string").alias("game_key"), "game_date",
+                    "first_landed_at"))
+
 
 # ---- Equivalent SQL (DuckDB) ------------------------------------------------
 # Independent statements of the same results, over the raw tables registered

@@ -1,7 +1,7 @@
 """Landed schedule responses from the statistics site.
 
 A landed response is JSON shaped as the site returns it: ``dates`` is an
-array of ``{date, games}`` where ``games`` holds one object per game with
+array of ``{date, games}``, beside the ``fetch_day`` it was asked for, where ``games`` holds one object per game with
 the feed's camelCase fields and nested ``status``, ``teams`` and ``venue``.
 """
 
@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from dugout.functions.names import snake_case_columns
+
 GAME_SCHEMA = T.StructType([
     T.StructField("gamePk", T.LongType()),
     T.StructField("gameDate", T.StringType()),
@@ -35,18 +37,26 @@ GAME_SCHEMA = T.StructType([
     T.StructField("seriesDescription", T.StringType()),
 ])
 
-RESPONSE_SCHEMA = T.StructType([T.StructField("dates", T.ArrayType(T.StructType([
-    T.StructField("date", T.StringType()),
-    T.StructField("games", T.ArrayType(GAME_SCHEMA))])))])
-
-
-def read_schedule(spark: SparkSession, path: str, start: str, end: str) -> DataFrame:
-    """One row per game listed for a date from ``start`` to ``end``
-    (inclusive ``yyyy-MM-dd``) in the landed responses under ``path``, with
-    the response's nesting kept as structs; no games gives an empty table."""
-    responses = spark.read.schema(RESPONSE_SCHEMA).option("multiLine", "true").json(path)
-    days = responses.select(F.explode_outer("dates").alias("d")).where(F.col("d").isNotNull())
-    days = days.where(F.col("d.date").between(start, end))
-    games = days.select(F.col("d.date").alias("listed_date"),
-                        F.explode("d.games").alias("g"))
-    return games.select("listed_date", "g.*")
+RESPONSE_SCHEMA = T.StructType([
+    T.StructField("fetch_day", T.StringType()),
+    T.StructField("dates", T.ArrayType(T.StructType([
+        T.StructField("date", T.StringType()),
+        T.StructField("games", T.ArrayType(T.StructType(
+            [T.StructField("fetched_at", T.StringType()), *GAME_SCHEMA.fields])))])))])
+
+
+def read_schedule(spark: SparkSession, path: str, first_day: str | None = None,
+                  last_day: str | None = None, one_per_line: bool = False) -> DataFrame:
+    """One flat row per game listed in the landed responses under ``path``,
+    with the feed's names in snake case and its values as they are. With
+    days (``yyyy-MM-dd``, inclusive) only games of those official dates. A file holds one response,
+    or with ``one_per_line`` one on each line."""
+    responses = spark.read.schema(RESPONSE_SCHEMA).option("multiLine", not one_per_line).json(path)
+    games = (responses.select("fetch_day", F.explode("dates").alias("d"))
+             .select("fetch_day", F.explode("d.games").alias("g")).select("fetch_day", "g.*"))
+    games = games.withColumn("fetched_at", F.col("fetched_at").try_cast("timestamp_ntz"))
+    if first_day is not None:
+        games = games.where(F.col("officialDate") >= first_day)
+    if last_day is not None:
+        games = games.where(F.col("officialDate") <= last_day)
+    return snake_case_columns(games)

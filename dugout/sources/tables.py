@@ -8,8 +8,13 @@ back as numbers or dates.
 
 from __future__ import annotations
 
+import io
 import logging
+from collections import Counter
 
+import pandas as pd
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -64,16 +69,10 @@ def table_or_empty(spark: SparkSession, path: str,
     return conform(spark.read.parquet(path), schema), True
 
 
-def write_table(df: DataFrame | None, path: str) -> None:
-    """Replace a whole table; ``None`` writes nothing."""
-    if df is None:
-        return
-    df.write.mode("overwrite").parquet(path)
-
-
 def write_partitions(df: DataFrame, path: str, keys: list[str] | None = None,
-                     check_keys: bool = False) -> None:
-    """Replace the day partitions present in ``df``, leaving other days.
+                     check_keys: bool = False, column: str = PARTITION) -> None:
+    """Replace the day partitions present in ``df``, leaving other days;
+    ``column`` names another partition column, such as a month.
 
     With ``keys``, every listed day ends up stored: days that are already
     stored but get no rows are cleared, and days never stored get an empty
@@ -85,59 +84,84 @@ def write_partitions(df: DataFrame, path: str, keys: list[str] | None = None,
     several tasks and merging small days, so files stay balanced."""
     spark = df.sparkSession
     listed = set(keys or [])
-    existing = days_with_files(spark, path) & listed if keys is not None else set()
+    existing = days_with_files(spark, path, column) & listed if keys is not None else set()
     with_rows: set[str] = set()
     if check_keys or existing:
-        with_rows = {r[0] for r in df.select(PARTITION).distinct().collect()}
+        with_rows = {r[0] for r in df.select(column).distinct().collect()}
         stray = sorted(str(d) for d in with_rows - listed) if check_keys else []
         if stray:
             raise ValueError(f"rows for unlisted days: {', '.join(stray[:5])}")
-    out = df.hint("rebalance", PARTITION)
+    out = df.hint("rebalance", column)
     (out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(PARTITION).parquet(path))
+        .partitionBy(column).parquet(path))
     empty_days = sorted(existing - with_rows)
     if empty_days:
-        clear_partitions(df, path, empty_days)
+        clear_partitions(df, path, empty_days, column)
     if keys:
-        missing = listed - set(stored_partitions(spark, path))
+        missing = listed - set(stored_partitions_of(spark, path, column))
         if missing:
-            make_empty_partitions(spark, path, sorted(missing))
+            make_empty_partitions(spark, path, sorted(missing), column)
+
 
+def replace_staged(df: DataFrame, path: str, staging: str, column: str = PARTITION) -> None:
+    """Replace the partitions present in ``df``, which may read the table
+    itself: all rows are staged first. After a stop in between,
+    ``finish_staged`` completes the replacement."""
+    df.write.mode("overwrite").parquet(staging)
+    finish_staged(df.sparkSession, path, staging, column)
+
+
+def finish_staged(spark: SparkSession, path: str, staging: str, column: str = PARTITION) -> None:
+    """Put completely staged rows into the table at ``path``, unless that was
+    done before."""
+    applied = f"{staging}/_applied"
+    if not _path_exists(spark, f"{staging}/_SUCCESS") or _path_exists(spark, applied):
+        return
+    write_partitions(spark.read.parquet(staging), path, column=column)
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(applied)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(folder)
 
-def days_with_files(spark: SparkSession, path: str) -> set[str]:
+
+def days_with_files(spark: SparkSession, path: str, column: str = PARTITION) -> set[str]:
     """Day keys whose partition folder holds at least one data file."""
+    return set(files_per_day(spark, path, column))
+
+
+def files_per_day(spark: SparkSession, path: str, column: str = PARTITION) -> Counter[str]:
+    """The number of data files in each partition folder that holds any."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(hpath):
-        return set()
-    prefix = f"{PARTITION}="
-    days = set()
+        return Counter()
+    prefix = f"{column}="
+    days = Counter()
     it = fs.listFiles(hpath, True)
     while it.hasNext():
         p = it.next().getPath()
         name, parent = p.getName(), p.getParent().getName()
         if not name.startswith(("_", ".")) and parent.startswith(prefix):
-            days.add(parent[len(prefix):])
+            days[parent[len(prefix):]] += 1
     return days
 
 
-def make_empty_partitions(spark: SparkSession, path: str, days: list[str]) -> None:
+def make_empty_partitions(spark: SparkSession, path: str, days: list[str],
+                          column: str = PARTITION) -> None:
     """Create an empty folder for each listed day: a stored day with no rows."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     for day in days:
-        folder = jvm.org.apache.hadoop.fs.Path(f"{path}/{PARTITION}={day}")
+        folder = jvm.org.apache.hadoop.fs.Path(f"{path}/{column}={day}")
         folder.getFileSystem(conf).mkdirs(folder)
 
 
-def clear_partitions(df: DataFrame, path: str, days: list[str]) -> None:
+def clear_partitions(df: DataFrame, path: str, days: list[str], column: str = PARTITION) -> None:
     """Overwrite each listed day partition with an empty file of ``df``'s
     schema, so that a rerun with no rows leaves the day empty."""
-    empty = df.drop(PARTITION).limit(0).coalesce(1)
+    empty = df.drop(column).limit(0).coalesce(1)
     for day in days:
-        empty.write.mode("overwrite").parquet(f"{path}/{PARTITION}={day}")
+        empty.write.mode("overwrite").parquet(f"{path}/{column}={day}")
 
 
 def read_partitions(spark: SparkSession, path: str, keys: list[str],
@@ -164,6 +188,41 @@ def read_partitions(spark: SparkSession, path: str, keys: list[str],
     return conform(df.where(F.col(PARTITION).isin(*present)), schema), absent
 
 
+@F.pandas_udf(T.BooleanType())
+def _holds_no_rows(content: pd.Series) -> pd.Series:
+    """Whether each file is sound Parquet without rows."""
+    def empty(data: bytes) -> bool:
+        try:
+            return pq.read_metadata(io.BytesIO(data)).num_rows == 0
+        except (pa.ArrowException, OSError):
+            return False
+
+    return content.map(empty).astype(bool)
+
+
+def partition_report(spark: SparkSession, path: str, keys: list[str], schema: T.StructType) -> DataFrame:
+    """For each distinct day of ``keys`` whether it was ``read``, ``absent``
+    (no row was ever stored) or ``unreadable``, and its number of rows.
+
+    Unreadable files are skipped. Only files of days that gave no row are
+    opened again, by the executors, to tell damage from emptiness."""
+    wanted = spark.createDataFrame([(k,) for k in sorted(set(keys))], f"{PARTITION} string")
+    rows, _ = read_partitions(spark, path, keys, schema, skip_corrupt=True)
+    counts = {day: n for day, n in rows.groupBy(PARTITION).count().collect()}
+    stored = files_per_day(spark, path)
+    silent = sorted((set(stored) & set(keys)) - set(counts))
+    damaged: set[str] = set()
+    if silent:
+        files = (spark.read.format("binaryFile").option("basePath", path).option("ignoreCorruptFiles", "true")
+                 .load([f"{path}/{PARTITION}={day}" for day in silent]))
+        empty = dict(files.where(_holds_no_rows("content")).groupBy(PARTITION).count().collect())
+        damaged = {day for day in silent if empty.get(day, 0) < stored[day]}
+        log.warning("unreadable partitions of %s: %s", path, ", ".join(sorted(damaged)))
+    found = [(day, "read", n) for day, n in counts.items()] + [(day, "unreadable", 0) for day in damaged]
+    status = spark.createDataFrame(found, f"{PARTITION} string, status string, row_count bigint")
+    return wanted.join(status, PARTITION, "left").fillna({"status": "absent", "row_count": 0})
+
+
 def stored_partitions(spark: SparkSession, path: str) -> list[str]:
     """Day keys that have a folder in a partitioned table."""
     return stored_partitions_of(spark, path, PARTITION)

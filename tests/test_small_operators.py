@@ -86,20 +86,23 @@ def test_calendar_and_missing_days(spark):
 def test_read_schedule_range(spark):
     root = tempfile.mkdtemp(prefix="dugout-sched-")
     # a made-up response in the shape the statistics site returns
-    response = {"dates": [
+    response = {"fetch_day": "2024-04-10", "dates": [
         {"date": "2024-04-10", "games": [
-            {"gamePk": 1, "gameDate": "2024-04-10T23:05:00Z", "gameType": "R",
+            {"gamePk": 1, "gameDate": "2024-04-10T23:05:00Z", "gameType": "R", "officialDate": "2024-04-10",
+             "fetched_at": "2024-04-10T06:00:00.123456",
              "teams": {"away": {"team_id": 5, "score": 3}, "home": {"team_id": 6, "score": 4}},
              "status": {"codedGameState": "F"}, "extraField": True},
-            {"gamePk": 2, "gameDate": "2024-04-10T17:05:00Z"}]},
-        {"date": "2024-04-11", "games": [{"gamePk": 3}]},
+            {"gamePk": 2, "officialDate": "2024-04-10"}]},
+        {"date": "2024-04-11", "games": [{"gamePk": 3}, {"gamePk": 4, "officialDate": "2024-04-11"}]},
         {"date": "2024-04-12", "games": []}]}
     with open(f"{root}/day.json", "w") as fh:
         json.dump(response, fh, indent=1)
     got = read_schedule(spark, root, "2024-04-10", "2024-04-10")
-    assert sorted(r.gamePk for r in got.collect()) == [1, 2]
-    first = got.where("gamePk = 1").collect()[0]
-    assert first.teams.home.score == 4 and first.status.codedGameState == "F"
+    assert sorted(r.game_pk for r in got.collect()) == [1, 2]
+    first = got.where("game_pk = 1").collect()[0]
+    assert first.teamshomescore == 4 and first.statuscoded_game_state == "F"
+    assert first.fetch_day == "2024-04-10" and first.fetched_at.microsecond == 123456
+    assert read_schedule(spark, root).count() == 4
     assert read_schedule(spark, root, "2024-04-12", "2024-04-13").count() == 0
 
 
