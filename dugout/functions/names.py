@@ -82,11 +82,6 @@ def snake_case_columns(df: DataFrame) -> DataFrame:
     return rename_all(flatten_structs(df), snake_case)
 
 
-def sanitize_columns(df: DataFrame) -> DataFrame:
-    """Apply the registry rule to every name."""
-    return rename_all(df, sanitize)
-
-
 def rename_columns(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
     """Rename by ``mapping``; keys naming absent columns are ignored."""
     return df.withColumnsRenamed({k: v for k, v in mapping.items() if k in df.columns})

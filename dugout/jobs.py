@@ -3,8 +3,9 @@
 ``source_dir`` holds the landed tables as ``<name>.parquet``: the schedule
 and box-score feeds, the league's transaction extract, the player registry,
 the player search extract and the game-type lookup. Jobs that store tables
-write them into a fresh folder below the shared directory named by
-``spark.checkpoint.dir`` and return what they wrote, read back.
+write them into ``out_dir`` where they take one, else into a fresh folder
+below the shared directory named by ``spark.checkpoint.dir``, and return what
+they wrote, read back.
 """
 
 from __future__ import annotations
@@ -34,29 +35,39 @@ def _league(spark: SparkSession, source_dir: str, name: str, **kw) -> League:
 
 # ---- ingest -----------------------------------------------------------------
 
-def daily_schedule(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Normalise every fetch day of the schedule feed, stored by day."""
-    lg = _league(spark, source_dir, "daily_schedule")
-    path = lg.path("daily_schedule")
-    tables.write_partitions(lg.daily_schedule, path)
-    return tables.read_table(spark, path)
+#: The day that a row of each feed belongs to.
+FEED_DAYS = {"schedule_feed": "fetch_day", "box_score_feed": "date_format(fetched_at, 'yyyy-MM-dd')"}
 
 
-def daily_box_scores(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Normalise the box-score payloads with each game's scheduled date,
-    stored by the day they landed."""
-    lg = _league(spark, source_dir, "daily_box_scores")
-    path = lg.path("daily_box_scores")
-    tables.write_partitions(lg.daily_box_scores, path)
-    return tables.read_table(spark, path)
+def run_days(lg: League, first_day: str | None = None, last_day: str | None = None,
+             feeds: tuple[str, ...] = tuple(FEED_DAYS)) -> tuple[str, str]:
+    """The first and the last day to run for: the given ones, else those that
+    any of ``feeds`` holds."""
+    if first_day is None or last_day is None:
+        ends = [lg.feed(feed).selectExpr(f"{FEED_DAYS[feed]} AS day").agg(F.min("day"), F.max("day")).first()
+                for feed in feeds]
+        first_day = first_day or min(first for first, _ in ends if first)
+        last_day = last_day or max(last for _, last in ends if last)
+    return first_day, last_day
+
 
+def daily_schedule(spark: SparkSession, source_dir: str, first_day: str | None = None,
+                   last_day: str | None = None, out_dir: str | None = None) -> DataFrame:
+    """Normalise the schedule feed's fetch days ``first_day..last_day``
+    (default: all), stored by day. In a fixed ``out_dir`` only those days are
+    replaced."""
+    lg = _league(spark, source_dir, "daily_schedule", out_dir=out_dir)
+    return staging.ingest_schedule_days(spark, lg, *run_days(lg, first_day, last_day, ("schedule_feed",)))
 
-def feed_days(lg: League) -> tuple[str, str]:
-    """The first and the last day that either feed holds."""
-    sched = lg.feed("schedule_feed").agg(F.min("fetch_day"), F.max("fetch_day")).first()
-    landed = F.date_format("fetched_at", "yyyy-MM-dd")
-    box = lg.feed("box_score_feed").agg(F.min(landed), F.max(landed)).first()
-    return min(d for d in (sched[0], box[0]) if d), max(d for d in (sched[1], box[1]) if d)
+
+def daily_box_scores(spark: SparkSession, source_dir: str, first_day: str | None = None,
+                     last_day: str | None = None, out_dir: str | None = None) -> DataFrame:
+    """Normalise the box-score payloads that landed on ``first_day..last_day``
+    (default: all) with each game's scheduled date, stored by the day they
+    landed. In a fixed ``out_dir`` only those days are replaced."""
+    lg = _league(spark, source_dir, "daily_box_scores", out_dir=out_dir)
+    days = run_days(lg, first_day, last_day, ("box_score_feed",))
+    return staging.ingest_box_score_days(spark, lg, lg.daily_schedule, *days)
 
 
 def daily_ingest_run(spark: SparkSession, source_dir: str,
@@ -66,35 +77,36 @@ def daily_ingest_run(spark: SparkSession, source_dir: str,
     (default: from the first to the last day either feed holds), written by
     day; see ``staging.ingest_days``."""
     lg = _league(spark, source_dir, "daily_ingest_run", out_dir=out_dir)
-    if first_day is None or last_day is None:
-        first, last = feed_days(lg)
-        first_day, last_day = first_day or first, last_day or last
-    return staging.ingest_days(spark, lg, first_day, last_day)
+    return staging.ingest_days(spark, lg, *run_days(lg, first_day, last_day))
 
 
-def staged_schedule(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Daily schedule compacted by month, then whole, ordered by load time."""
-    lg = _league(spark, source_dir, "staged_schedule")
-    return staging.stage_schedule(spark, lg)
+def staged_schedule(spark: SparkSession, source_dir: str, months: list[str] | None = None,
+                    out_dir: str | None = None) -> DataFrame:
+    """Daily schedule compacted by month, then whole, ordered by load time.
+    In a fixed ``out_dir`` only the listed ``months`` (``yyyy-MM-01``, default:
+    all) are replaced."""
+    return staging.stage_schedule(spark, _league(spark, source_dir, "staged_schedule", out_dir=out_dir), months)
 
 
-def staged_box_scores(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Daily box scores compacted by month, then whole."""
-    lg = _league(spark, source_dir, "staged_box_scores")
-    return staging.stage_box_scores(spark, lg)
+def staged_box_scores(spark: SparkSession, source_dir: str, months: list[str] | None = None,
+                      out_dir: str | None = None) -> DataFrame:
+    """Daily box scores compacted by month, then whole; reruns as for
+    ``staged_schedule``."""
+    return staging.stage_box_scores(spark, _league(spark, source_dir, "staged_box_scores", out_dir=out_dir), months)
 
 
 def player_universe_load(spark: SparkSession, source_dir: str,
-                         load_time: dt.datetime | None = None) -> DataFrame:
+                         load_time: dt.datetime | None = None, out_dir: str | None = None) -> DataFrame:
     """The registry as text with clean names and a load time; replaces the
-    stored table."""
-    lg = _league(spark, source_dir, "player_universe_load", load_time=load_time)
+    table stored in ``out_dir``."""
+    lg = _league(spark, source_dir, "player_universe_load", load_time=load_time, out_dir=out_dir)
     return lg.materialize(lg.player_universe, "player_universe")
 
 
-def raw_transactions_load(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The league's whole transaction log with ``date`` renamed."""
-    lg = _league(spark, source_dir, "raw_transactions_load")
+def raw_transactions_load(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The league's whole transaction log with ``date`` renamed; replaces the
+    table stored in ``out_dir``."""
+    lg = _league(spark, source_dir, "raw_transactions_load", out_dir=out_dir)
     return lg.materialize(lg.raw_transactions, "raw_transactions")
 
 
@@ -232,7 +244,7 @@ def backfill_run(spark: SparkSession, source_dir: str, out_dir: str | None = Non
     """Backfill every day of both feeds, then the last month again, as is done
     for payloads that land late. Returns the rows of each stored table."""
     lg = _league(spark, source_dir, "backfill_run", out_dir=out_dir)
-    first_day, last_day = feed_days(lg)
+    first_day, last_day = run_days(lg)
     for start in (first_day, max(first_day, last_day[:7] + "-01")):
         backfill(spark, source_dir, start, last_day, lg.out_dir, lg.load_time)
     counts = [(name, spark.read.parquet(lg.path(name)).count()) for name in BACKFILLED + MODEL_ORDER]

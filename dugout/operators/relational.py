@@ -29,24 +29,6 @@ def latest_per_key(df: DataFrame, keys: list[str], order_by: list[str],
             .where(F.col("_latest") == 1).drop("_latest"))
 
 
-def first_per_key(df: DataFrame, keys: list[str], order_by: list[str]) -> DataFrame:
-    """One row per distinct ``keys``: the row with the smallest ``order_by``."""
-    row = F.struct(*[F.col(c) for c in df.columns])
-    rank = F.struct(*[F.col(c) for c in order_by])
-    return (df.groupBy(*keys).agg(F.min_by(row, rank).alias("_row"))
-            .select("_row.*"))
-
-
-def lookup_first(df: DataFrame, dim: DataFrame, on: str, value: str,
-                 order_by: list[str], alias: str | None = None) -> DataFrame:
-    """Give each ``df`` row the ``value`` of the first ``dim`` row (by
-    ``order_by``) with the same ``on`` key; NULL when there is none."""
-    rank = F.struct(*[F.col(c) for c in order_by])
-    firsts = (dim.where(F.col(on).isNotNull())
-              .groupBy(on).agg(F.min_by(F.col(value), rank).alias(alias or value)))
-    return df.join(firsts, on, "left")
-
-
 def union_by_name(*dfs: DataFrame) -> DataFrame:
     """Append by column name, NULL-filling missing columns, keeping repeats."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), dfs)
@@ -57,22 +39,6 @@ def union_distinct(*dfs: DataFrame) -> DataFrame:
     return reduce(lambda a, b: a.union(b), dfs).distinct()
 
 
-def distinct_pairs(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Distinct combinations of ``cols``; NULL counts as a value."""
-    return df.select(*cols).distinct()
-
-
-def null_safe_join(left: DataFrame, right: DataFrame, on: list[str],
-                   how: str = "left") -> DataFrame:
-    """Join where NULL keys match each other; the key columns appear once."""
-    renamed = right.select(*[F.col(c).alias(f"_r_{c}") if c in on else F.col(c)
-                             for c in right.columns])
-    cond = reduce(lambda a, b: a & b,
-                  [left[c].eqNullSafe(renamed[f"_r_{c}"]) for c in on])
-    joined = left.join(renamed, cond, how)
-    return joined.drop(*[f"_r_{c}" for c in on])
-
-
 def merge_with_suffixes(left: DataFrame, right: DataFrame, on: str,
                         suffixes: tuple[str, str] = ("_x", "_y"),
                         how: str = "left") -> DataFrame:
@@ -88,13 +54,6 @@ def merge_with_suffixes(left: DataFrame, right: DataFrame, on: str,
     return joined.drop("_r_key")
 
 
-def sort_rows(df: DataFrame, cols: list[str], nulls_last: bool = True) -> DataFrame:
-    """Ascending sort with the NULL placement stated."""
-    exprs = [F.col(c).asc_nulls_last() if nulls_last else F.col(c).asc_nulls_first()
-             for c in cols]
-    return df.orderBy(*exprs)
-
-
 def sample_head(df: DataFrame, order_by: list[Column | str], n: int = 5) -> DataFrame:
     """The first ``n`` rows under an explicit order: a repeatable preview."""
     return df.orderBy(*order_by).limit(n)

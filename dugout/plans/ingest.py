@@ -66,11 +66,17 @@ def schedule_dates(daily_sched: DataFrame) -> DataFrame:
 def daily_box_scores(feed: DataFrame, daily_sched: DataFrame) -> DataFrame:
     """One row per box-score feed row, with the game's scheduled date (NULL
     for unscheduled games), ``load_time`` and the day of the fetch."""
+    return dated_box_scores(feed, schedule_dates(daily_sched))
+
+
+def dated_box_scores(feed: DataFrame, dates: DataFrame) -> DataFrame:
+    """``daily_box_scores`` from the result of ``schedule_dates``, for callers
+    that use it many times."""
     named = normalise_box_score_names(feed)
     stamped = (named.withColumn("load_time", F.col("fetched_at").cast("timestamp_ntz"))
                .withColumn("partition_key", day_key(F.col("fetched_at")))
                .drop("game_date"))
-    dated = stamped.join(schedule_dates(daily_sched), "game_pk", "left")
+    dated = stamped.join(dates, "game_pk", "left")
     return conform(dated, BOX_SCORE_SCHEMA, keep_extra=False)
 
 

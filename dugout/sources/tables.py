@@ -45,10 +45,11 @@ def conform(df: DataFrame, schema: T.StructType, keep_extra: bool = False) -> Da
     return df.select(*cols)
 
 
-def read_table(spark: SparkSession, path: str,
-               schema: T.StructType | None = None) -> DataFrame:
+def read_table(spark: SparkSession, path: str, schema: T.StructType | None = None,
+               keep_extra: bool = False) -> DataFrame:
     """Scan a Parquet table. A missing table is logged and read as an empty
-    frame of ``schema``; with a schema the result has exactly its columns."""
+    frame of ``schema``; with a schema the result has exactly its columns,
+    followed by the table's other ones with ``keep_extra``."""
     try:
         df = spark.read.parquet(path)
     except AnalysisException as err:
@@ -56,7 +57,7 @@ def read_table(spark: SparkSession, path: str,
             raise
         log.warning("table %s is missing; reading it as empty", path)
         return spark.createDataFrame([], schema)
-    return conform(df, schema) if schema is not None else df
+    return conform(df, schema, keep_extra) if schema is not None else df
 
 
 def table_or_empty(spark: SparkSession, path: str,

@@ -98,6 +98,13 @@ def test_read_drifted(spark):
         ("1", "a", None, "2024-01-01"), ("2", None, "5", "2024-01-02")}
 
 
+def test_read_drifted_within_one_day(spark):
+    root = fresh()
+    for rows_of_day, schema in (([(1,)], "player_id bigint"), ([("2",)], "player_id string")):
+        spark.createDataFrame(rows_of_day, schema).write.mode("append").parquet(f"{root}/partition_key=2024-01-01")
+    assert rows(extracts.read_drifted(spark, root)) == {("1", "2024-01-01"): 1, ("2", "2024-01-01"): 1}
+
+
 def test_settle_types(spark):
     # made-up all-text rows in the shapes a text round trip writes
     text = spark.createDataFrame(
