@@ -86,7 +86,7 @@ def payload_corrections(daily: DataFrame) -> DataFrame:
                         F.col("stats"))
     latest = F.struct(F.col("load_time"), F.col("stats"))
     agg = lines.groupBy("game_pk", "player_id").agg(
-        F.count_distinct("stats").alias("_sets"),
+        (~F.min("stats").eqNullSafe(F.max("stats"))).alias("_differ"),
         F.count_distinct("load_time").alias("payloads"),
         F.min("load_time").alias("first_load_time"),
         F.max("load_time").alias("last_load_time"),
@@ -95,7 +95,7 @@ def payload_corrections(daily: DataFrame) -> DataFrame:
     changed = F.array_sort(F.array_compact(F.array(*[
         F.when(~F.col("_first")[c].eqNullSafe(F.col("_last")[c]), F.lit(c))
         for c in sorted(STATISTIC_COLUMNS)])))
-    return (agg.where(F.col("_sets") >= 2)
+    return (agg.where("_differ")
             .select("game_pk", "player_id", "payloads", "first_load_time",
                     "last_load_time", changed.alias("changed_columns")))
 
