@@ -84,9 +84,9 @@ def url_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     """The importance weight of every document and whether it is kept."""
-    good = _table(spark, source_dir, "labels").where("quality = 1")
+    labels = _table(spark, source_dir, "labels")
     path = f"{run_dir(spark, 'quality')}/weights"
-    quality.importance(_table(spark, source_dir, "documents"), good).write.parquet(path)
+    quality.importance(_table(spark, source_dir, "documents"), labels.where(quality.GOOD), labels).write.parquet(path)
     return quality.resample(spark.read.parquet(path))
 
 

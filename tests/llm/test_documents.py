@@ -33,6 +33,19 @@ def test_quality_without_labels_or_documents_keeps_all(spark):
     assert quality.resample(quality.importance(spark.createDataFrame([], DOCS), labels)).count() == 0
 
 
+def test_toxic_texts_are_not_kept(spark):
+    """Invented prose, toxic where two made-up insults stand in it; half of the labels are held out."""
+    rnd = random.Random(2)
+    words = [a + b for a in "bcdfglmnprst" for b in ("a", "en", "or")]
+    text = lambda k: " ".join(rnd.choices(words, k=200) + ["zounderkite", "gnashgab"] * (k % 5 == 0))
+    rows = [(k, text(k), "a") for k in range(400)]
+    labels = spark.createDataFrame([(k, 1, int(k % 5 == 0)) for k in range(0, 400, 2)], "doc_id bigint, quality int, toxic int")
+    found = quality.resample(quality.importance(spark.createDataFrame(rows, DOCS), labels.where(quality.GOOD), labels))
+    found = found.collect()
+    assert {r.doc_id for r in found if r.toxic_weight > 0} == set(range(0, 400, 5))
+    assert not any(r.kept for r in found if r.doc_id % 5 == 0)
+
+
 @pytest.mark.parametrize("k", [0, 1, 2, 50, 99, 100, 200])
 def test_kth_greatest(spark, k):
     values = [((7 * i) % 40) / 3 for i in range(100)]
