@@ -2,7 +2,8 @@
 
 Two generative models over hashed one- and two-word features are counted, one
 from documents labelled good and one from all documents. The log ratio of a
-document's probability under the two is its importance weight. Toxic documents
+document's probability under the two, scaled to a short stretch of the text so
+that length does not count, is its importance weight. Toxic documents
 read like good ones but for a few words, so words are also weighed by how surely
 more toxic texts than clean ones hold them; texts with enough of these are never
 kept. The others are drawn without replacement by Gumbel top-k: the ``k`` greatest
@@ -25,6 +26,9 @@ BUCKETS, WORD_BUCKETS = 1 << 16, 1 << 20
 #: Standard errors taken off a word's log odds of being toxic, and evidence that each
 #: distinct word has to add on average: in long clean texts some words look toxic by chance.
 DOUBT, ALLOWANCE = 2.5, 0.01
+#: Words that a weight speaks for: long texts weigh as much as that many of their words
+#: on average, short ones less.
+SPAN = 20
 #: Labels of documents that the target model learns from.
 GOOD = "quality = 1 and coalesce(toxic, 0) = 0"
 _REPEATED, _OPENING = np.uint64(0x5851F42D4C957F2D), np.uint64(0x14057B7EF767814F)
@@ -111,11 +115,13 @@ def importance(documents: DataFrame, good: DataFrame, labels: DataFrame | None =
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in word_slices(batch.column(1), kinds=PUNCTUATED):
-                sums = np.concatenate([[0.0], np.cumsum(ratio[features(part)].sum(0))])[part.bounds]
+                sums = np.concatenate([[0.0], np.cumsum(ratio[features(part)].sum(0))])
+                sizes = np.diff(part.bounds)
                 at, buckets = distinct_words(part)
-                toxic = np.bincount(at, evidence[buckets], len(sums) - 1) - needed
+                toxic = np.bincount(at, evidence[buckets], len(sizes)) - needed
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(part.first, len(sums) - 1), pa.array(np.diff(sums)), pa.array(toxic)],
+                    [batch.column(0).slice(part.first, len(sizes)), pa.array(np.diff(sums[part.bounds]) * SPAN / (sizes + SPAN)),
+                     pa.array(toxic)],
                     ["doc_id", "log_weight", "toxic_weight"])
 
     return texts.mapInArrow(weigh, "doc_id bigint, log_weight double, toxic_weight double")

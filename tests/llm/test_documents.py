@@ -33,6 +33,17 @@ def test_quality_without_labels_or_documents_keeps_all(spark):
     assert quality.resample(quality.importance(spark.createDataFrame([], DOCS), labels)).count() == 0
 
 
+def test_long_texts_are_kept_like_short_ones(spark):
+    """Two invented languages, one of them rarer among the labelled texts than among all."""
+    rnd = random.Random(4)
+    words = [[a + b for a in "bcdfglmnprst" for b in ends] for ends in (("a", "en", "or"), ("i", "um", "ek"))]
+    rows = [(k, " ".join(rnd.choices(words[k % 2], k=(30, 300, 3000)[k % 3])), "a") for k in range(300)]
+    rows += [(1000 + k, "%%% ".join(rnd.choices(words[k % 2], k=300)), "a") for k in range(20)]
+    good = spark.createDataFrame([(k,) for k in range(300) if k % 10 not in (7, 9)], "doc_id bigint")
+    found = quality.resample(quality.importance(spark.createDataFrame(rows, DOCS), good)).collect()
+    assert {r.doc_id for r in found if r.kept} == set(range(300))
+
+
 def test_toxic_texts_are_not_kept(spark):
     """Invented prose, toxic where two made-up insults stand in it; half of the labels are held out."""
     rnd = random.Random(2)
