@@ -6,6 +6,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from dugout.llm import decontaminate, mixing, private, quality
 from dugout.session import run_dir
 
@@ -113,6 +114,14 @@ def test_mix_places_every_document_once(spark):
     assert mixing.mix(empty, mixing.capped_units(empty), run_dir(spark, "test")).count() == 0
 
 
+def test_mixing_stage_keeps_every_document_and_interleaves(spark):
+    rows = [(k, "x" * 4000, "hot" if k < 900 else "rare") for k in range(1000)] + [(None, None, None), (3, "again", "hot")]
+    found = [tuple(r) for r in corpus_pipeline.mixed_documents(spark, spark.createDataFrame(rows, DOCS), "").collect()]
+    assert sorted(found, key=str) == sorted(rows, key=str)
+    for at in range(100, 1001, 100):
+        assert abs(sum(r[2] == "rare" for r in found[:at]) - at / 10) <= 10
+
+
 def luhn(digits: str) -> bool:
     return sum(sum(divmod(int(c) * (1 + k % 2), 10)) for k, c in enumerate(reversed(digits))) % 10 == 0
 
