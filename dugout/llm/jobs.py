@@ -8,11 +8,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dugout.llm import decontaminate, html, mixing, neardup, private, quality, rollups, tokenfile, topk, urls
+from dugout.llm import (bytepair, decontaminate, html, mixing, neardup, private, quality, rollups, search, tokenfile,
+                        topk, urls)
 from dugout.session import run_dir
 
 #: Where the tokenizer lies, its end id, and the first id past its vocabulary.
 TOKENIZER, END_ID, VOCABULARY = "word_bpe_49k.json", 1, 49_408
+BYTE_TOKENIZER = "byte_bpe_50k.json"
 
 
 def tokenizer_path() -> str:
@@ -93,3 +95,19 @@ def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
     """The main text of every page."""
     return html.extract_pages(_table(spark, source_dir, "pages"))
+
+
+def ranked_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 50 documents that score highest for each benchmark item."""
+    return search.rank_documents(_table(spark, source_dir, "documents"), _table(spark, source_dir, "benchmark"),
+                                 run_dir(spark, "search"))
+
+
+def encoded_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The token ids of every document in a byte-level vocabulary and the text they
+    spell, each as a checksum."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], BYTE_TOKENIZER)
+    decoded = bytepair.decode(bytepair.encode(_table(spark, source_dir, "documents"), path), path)
+    return decoded.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
+                          F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+                          F.sha2("text", 256).alias("decoded_sha256"))
