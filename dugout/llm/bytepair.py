@@ -42,8 +42,10 @@ def _word_pattern() -> re.Pattern:
 
 WORD = _word_pattern()
 _UNSETTLED = re.compile("[^" + "".join(f"{chr(b[0])}-{chr(b[-1])}" for b in SETTLED) + "]")
+#: Words kept with their ids before all are learned anew.
 KEPT_WORDS, KEPT_IDS = 1 << 19, 1 << 23
-RUN_WORDS = 1 << 18
+#: Bytes of new words that share one index, and words or ids handled at once.
+LEARNED_BYTES, RUN = 1 << 21, 1 << 18
 
 
 class _Numbered(dict):
@@ -59,13 +61,13 @@ class BytePairs:
     library, in the same way as the library."""
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer
+        from tokenizers import pre_tokenizers
 
         with open(path, encoding="utf-8") as file:
             config = json.load(file)
         model, marks = config["model"], config["added_tokens"]
         _check_layout(config)
-        self.splitter = Tokenizer.from_file(path).pre_tokenizer
+        self.splitter = pre_tokenizers.ByteLevel(add_prefix_space=False)
         letters = {letter: byte for byte, letter in _byte_letters().items()}
         vocabulary = model["vocab"]
         self.specials = {mark["content"]: mark["id"] for mark in marks}
@@ -119,16 +121,20 @@ class BytePairs:
         for text in texts:
             words = self.words(text or "")
             held.append(np.fromiter(map(self.numbers.__getitem__, words), np.int32, len(words)))
-        if len(self.numbers) > known:
-            self._learn([word.encode() for word in islice(self.numbers, known, None)])
+        new, size = [], 0
+        for word in islice(self.numbers, known, None):
+            new.append(word.encode())
+            size += len(new[-1])
+            if size >= LEARNED_BYTES:
+                self._learn(new)
+                new, size = [], 0
+        if new:
+            self._learn(new)
         ends, ids = np.frombuffer(self.ends, np.int64), np.frombuffer(self.ids, np.uint32)
         bounds = np.concatenate([[0], np.cumsum([len(numbers) for numbers in held], dtype=np.int64)])
-        first = 0
-        while first < len(held):
-            to = max(first + 1, int(np.searchsorted(bounds, bounds[first] + RUN_WORDS, "right")) - 1)
+        for first, to in _runs(bounds):
             numbers = np.concatenate(held[first:to])
             yield _gather(ids, ends[numbers], ends[numbers + 1], bounds[first:to + 1] - bounds[first])
-            first = to
 
     def _learn(self, words: list[bytes]) -> None:
         """Appends the ids of ``words``."""
@@ -186,14 +192,26 @@ class BytePairs:
         spots = np.searchsorted(self.pairs, pairs)
         return np.where(self.pairs[spots] == pairs, self.pair_ranks[spots], len(self.merges))
 
-    def decode(self, ids: np.ndarray, bounds: np.ndarray) -> list[str]:
+    def decode(self, ids: np.ndarray, bounds: np.ndarray) -> Iterator[str]:
         """The texts that the ids between ``bounds`` spell. Ids outside the
         vocabulary add nothing; bytes that are no UTF-8 become U+FFFD."""
-        ids = np.where((ids >= 0) & (ids < len(self.spelled) - 1), ids, len(self.spelled) - 1)
         ends = np.append(self.spelled, self.spelled[-1])
-        data, cuts = _gather(self.spelling, ends[ids], ends[ids + 1], bounds)
-        raw = data.tobytes()
-        return [raw[a:b].decode("utf-8", "replace") for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist())]
+        for first, to in _runs(bounds):
+            own = ids[bounds[first]:bounds[to]]
+            own = np.where((own >= 0) & (own < self.border), own, self.border)
+            data, cuts = _gather(self.spelling, ends[own], ends[own + 1], bounds[first:to + 1] - bounds[first])
+            raw = data.tobytes()
+            yield from (raw[a:b].decode("utf-8", "replace") for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist()))
+
+
+def _runs(bounds: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Runs of texts that have about RUN parts in all, given the bounds of each; a
+    text with more is a run of its own."""
+    first = 0
+    while first < len(bounds) - 1:
+        to = max(first + 1, int(np.searchsorted(bounds, bounds[first] + RUN, "right")) - 1)
+        yield first, to
+        first = to
 
 
 def _every_other(at: np.ndarray, after: np.ndarray) -> np.ndarray:

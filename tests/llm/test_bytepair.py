@@ -51,11 +51,12 @@ def test_words_are_cut_alike_for_every_settled_character(library):
 def test_any_ids_decode_as_in_the_library(library):
     ids = np.random.default_rng(1).integers(0, 50_400, 3_000)
     texts = bytepair.codec(PATH).decode(ids, np.arange(0, 3_001, 3))
-    assert texts == [library.decode(ids[k:k + 3].tolist(), skip_special_tokens=False) for k in range(0, 3_000, 3)]
+    assert list(texts) == [library.decode(ids[k:k + 3].tolist(), skip_special_tokens=False) for k in range(0, 3_000, 3)]
 
 
-def test_words_are_learned_anew_when_too_many_are_kept(library, monkeypatch):
+def test_words_are_learned_in_parts_and_anew(library, monkeypatch):
     monkeypatch.setattr(bytepair, "KEPT_WORDS", 3)
+    monkeypatch.setattr(bytepair, "LEARNED_BYTES", 5)
     assert encoded(["one two three four"]) + encoded(["four five"]) == [plain(library, "one two three four"), plain(library, "four five")]
 
 
