@@ -43,9 +43,9 @@ def _word_pattern() -> re.Pattern:
 WORD = _word_pattern()
 _UNSETTLED = re.compile("[^" + "".join(f"{chr(b[0])}-{chr(b[-1])}" for b in SETTLED) + "]")
 #: Words kept with their ids before all are learned anew.
-KEPT_WORDS, KEPT_IDS = 1 << 19, 1 << 23
+KEPT_WORDS, KEPT_IDS = 1 << 18, 1 << 22
 #: Bytes of new words that share one index, and words or ids handled at once.
-LEARNED_BYTES, RUN = 1 << 21, 1 << 18
+LEARNED_BYTES, RUN = 1 << 20, 1 << 18
 
 
 class _Numbered(dict):
