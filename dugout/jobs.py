@@ -23,7 +23,7 @@ from dugout.operators.relational import sample_head
 from dugout.operators.temporal import month_range
 from dugout.pipeline import League
 from dugout.plans import checks, ingest, league, reports, scoring, seasons, staging
-from dugout.schemas import BOX_SCORE_SCHEMA, GAME_TYPES_SCHEMA, PLAYER_INFO_SCHEMA
+from dugout.schemas import BOX_SCORE_SCHEMA, GAME_TYPES_SCHEMA, PLAYER_INFO_SCHEMA, SCHEDULE_SCHEMA
 from dugout.sources import tables
 
 log = logging.getLogger(__name__)
@@ -36,7 +36,7 @@ def _league(spark: SparkSession, source_dir: str, name: str, **kw) -> League:
 # ---- ingest -----------------------------------------------------------------
 
 #: The day that a row of each feed belongs to.
-FEED_DAYS = {"schedule_feed": "fetch_day", "box_score_feed": "date_format(fetched_at, 'yyyy-MM-dd')"}
+FEED_DAYS = {"schedule_feed": "fetch_day", "box_score_feed": "fetched_at"}
 
 
 def run_days(lg: League, first_day: str | None = None, last_day: str | None = None,
@@ -46,8 +46,8 @@ def run_days(lg: League, first_day: str | None = None, last_day: str | None = No
     if first_day is None or last_day is None:
         ends = [lg.feed(feed).selectExpr(f"{FEED_DAYS[feed]} AS day").agg(F.min("day"), F.max("day")).first()
                 for feed in feeds]
-        first_day = first_day or min(first for first, _ in ends if first)
-        last_day = last_day or max(last for _, last in ends if last)
+        first_day = first_day or min(str(first)[:10] for first, _ in ends if first)
+        last_day = last_day or max(str(last)[:10] for _, last in ends if last)
     return first_day, last_day
 
 
@@ -222,6 +222,7 @@ def tested_model_build(spark: SparkSession, source_dir: str) -> DataFrame:
     return checks.model_tests(build_models(lg, lg.materialize))
 
 
+STAGED = {"staged_schedule": SCHEDULE_SCHEMA, "staged_box_scores": BOX_SCORE_SCHEMA}
 BACKFILLED = ("daily_schedule", "daily_box_scores", "staged_schedule", "staged_box_scores",
               "player_universe_load", "raw_transactions_load")
 
@@ -234,12 +235,18 @@ def backfill(spark: SparkSession, source_dir: str, first_day: str, last_day: str
     run can be repeated."""
     lg = _league(spark, source_dir, "backfill", load_time=load_time, out_dir=out_dir)
     staging.backfill(spark, lg, first_day, last_day)
-    stored = lambda name: spark.read.parquet(lg.path(name))
-    lg.daily_schedule, lg.daily_box_scores = stored("staged_schedule"), stored("staged_box_scores")
-    lg.player_universe, lg.raw_transactions = stored("player_universe_load"), stored("raw_transactions_load")
+    lg.daily_schedule, lg.daily_box_scores = _stored(lg, "staged_schedule"), _stored(lg, "staged_box_scores")
+    lg.player_universe, lg.raw_transactions = _stored(lg, "player_universe_load"), _stored(lg, "raw_transactions_load")
     build_models(lg, lg.materialize)
 
 
+def _stored(lg: League, name: str) -> DataFrame:
+    """A table of ``lg`` read back; a staged one is made of its months."""
+    if name in STAGED:
+        return staging.consolidate(lg.spark, lg.path(name.replace("staged", "monthly")), STAGED[name])
+    return lg.spark.read.parquet(lg.path(name))
+
+
 def backfill_run(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Backfill every day of both feeds, then the last month again, as is done
     for payloads that land late. Returns the rows of each stored table."""
@@ -247,7 +254,7 @@ def backfill_run(spark: SparkSession, source_dir: str, out_dir: str | None = Non
     first_day, last_day = run_days(lg)
     for start in (first_day, max(first_day, last_day[:7] + "-01")):
         backfill(spark, source_dir, start, last_day, lg.out_dir, lg.load_time)
-    counts = [(name, spark.read.parquet(lg.path(name)).count()) for name in BACKFILLED + MODEL_ORDER]
+    counts = [(name, _stored(lg, name).count()) for name in BACKFILLED + MODEL_ORDER]
     return spark.createDataFrame(counts, "table string, row_count bigint")
 
 
@@ -289,20 +296,26 @@ def read_table_or_empty(spark: SparkSession, source_dir: str,
     return df
 
 
-def read_daily_partitions(spark: SparkSession, source_dir: str,
-                          keys: list[str] | None = None) -> DataFrame:
-    """Store the daily box scores by day, then read back a listed set of
-    days. By default the list is every stored day plus every day of the
-    league calendar, so absent days are exercised and the whole table read."""
-    lg = _league(spark, source_dir, "read_daily_partitions")
-    path = lg.path("daily_box_scores")
-    tables.write_partitions(lg.daily_box_scores, path)
+def read_daily_partitions(spark: SparkSession, source_dir: str, keys: list[str] | None = None,
+                          skip_corrupt: bool = False, stored_at: str | None = None) -> DataFrame:
+    """Read a listed set of days of the daily box scores stored at ``stored_at``,
+    or stored anew without it. By default the list is every stored day plus every day of the
+    league calendar. Absent days are reported in the log; an unreadable file fails the read or, with
+    ``skip_corrupt``, is left out and reported too."""
+    path = stored_at
+    if path is None:
+        lg = _league(spark, source_dir, "read_daily_partitions")
+        path = lg.path("daily_box_scores")
+        tables.write_partitions(lg.daily_box_scores, path)
     if keys is None:
         from dugout.plans.staging import calendar_days
 
         keys = tables.stored_partitions(spark, path) + calendar_days("2021-01-01", "2024-12-31")
-    df, absent = tables.read_partitions(spark, path, keys, BOX_SCORE_SCHEMA)
+    df, absent = tables.read_partitions(spark, path, keys, BOX_SCORE_SCHEMA, skip_corrupt)
     log.info("%d listed days absent", len(absent))
+    if skip_corrupt:
+        for file in tables.unreadable_files(spark, path, keys, BOX_SCORE_SCHEMA):
+            log.warning("left out unreadable file %s", file)
     return df
 
 
@@ -565,6 +578,30 @@ def describe_numeric(spark: SparkSession, source_dir: str) -> DataFrame:
         _league(spark, source_dir, "describe_numeric").staged_box_scores)
 
 
+def describe_timestamps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Summary statistics of every timestamp column of the staged schedule and
+    box scores."""
+    lg = _league(spark, source_dir, "describe_timestamps")
+    parts = [profile.describe_timestamps(getattr(lg, table)).select(F.lit(table).alias("table"), "*") for table in STAGED]
+    return parts[0].unionByName(parts[1])
+
+
+def distinct_ids_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exact numbers of distinct players and games per month of landed box scores, and
+    of all months together (month NULL), from bitmaps stored per day."""
+    lg = _league(spark, source_dir, "distinct_ids_by_month")
+    found = []
+    for column in ("player_id", "game_pk"):
+        daily = lg.materialize(profile.id_bitmaps(lg.staged_box_scores, column, ["partition_key"]), f"ids_by_day/{column}")
+        monthly = daily.withColumn("month", F.substring("partition_key", 1, 7))
+        everything = profile.count_ids(daily, []).select(F.lit(None).cast("string").alias("month"), "ids")
+        found.append(profile.count_ids(monthly, ["month"]).unionByName(everything).select("month", F.col("ids").alias(column)))
+    players, games = found
+    return players.join(games.withColumnRenamed("month", "_month"), F.col("month").eqNullSafe(F.col("_month")), "full").select(
+        F.coalesce("month", "_month").alias("month"), F.coalesce("player_id", F.lit(0)).alias("players"),
+        F.coalesce("game_pk", F.lit(0)).alias("games"))
+
+
 def describe_text(spark: SparkSession, source_dir: str) -> DataFrame:
     """Count, distinct, top value and its frequency of each text column of
     the staged schedule."""

@@ -29,6 +29,9 @@ Order = list[tuple[str, str, str]]
 # Bucket given to rows whose bucketing timestamp is NULL; sorts after all.
 NULL_BUCKET = 10 ** 9
 
+# A key of so many rows is split, and so many keys at most.
+HOT_ROWS, HOT_KEYS = 1_000_000, 10_000
+
 
 def sort_exprs(order: Order, prefix: str = "") -> list[Column]:
     out = []
@@ -142,25 +145,31 @@ def neighbours(df: DataFrame, keys: list[str], order: Order, bucket: Column,
 
 
 def row_numbers(df: DataFrame, keys: list[str], order: Order, out: str, bucket: Column,
-                spread: list[str]) -> DataFrame:
+                spread: list[str], hot_rows: int = HOT_ROWS) -> DataFrame:
     """Add ``out``: 1, 2, ... per key under ``order``; rows tied on every
     order column are numbered consecutively in an unspecified order.
 
-    Rows are numbered within groups of equal keys, order columns and
+    The wide rows are read and shuffled once. Most keys are numbered by one
+    window. A hot key, of at least ``hot_rows`` rows, is split into groups of equal order and
     ``spread`` columns; the latter split ties of many rows, as the landing day
-    splits a game that is fetched again and again. The numbers of earlier
-    groups are a running total of their sizes, for which ``df`` is read a
-    second time, in these columns only. ``bucket`` must not decrease along
-    ``order`` within a key."""
+    splits a game that is fetched again and again. The numbers of a group start after a
+    running total of the sizes of earlier ones, counted from these columns alone.
+    Only the HOT_KEYS greatest keys can be hot; any other has less than that share of
+    the rows. ``bucket`` must not decrease along ``order`` within a key."""
     order_cols = [name for name, _, _ in order]
     x, kp = with_key_pairs(df, keys, "g")
-    x, op = with_key_pairs(x, order_cols + spread, "o")
-    group = kp + op
-    local = x.withColumn("_local", F.row_number().over(Window.partitionBy(*group).orderBy(F.lit(1))))
-    sizes = x.groupBy(*group, *keys, *order_cols, *spread).agg(F.count(F.lit(1)).alias("_size"))
+    hot = (x.groupBy(*kp).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") >= hot_rows)
+           .orderBy(F.desc("_rows")).limit(HOT_KEYS).select(*kp, F.lit(True).alias("_hot")))
+    x = _join_on(x, F.broadcast(hot), kp, "left")
+    paired, op = with_key_pairs(x, order_cols + spread, "o")
+    x = paired.withColumn("_part", F.when(F.col("_hot"), F.struct(*op))).drop(*op)
+    group = kp + ["_part"]
+    local = x.withColumn("_local", F.row_number().over(Window.partitionBy(*group).orderBy(*sort_exprs(order))))
+    sizes = x.where("_hot").groupBy(*group, *keys, *order_cols, *spread).agg(F.count(F.lit(1)).alias("_size"))
     upto = running_totals(sizes, keys, order + [(c, "asc", "last") for c in spread], bucket, {"_upto": "_size"})
     joined = _join_on(local, upto.select(*group, (F.col("_upto") - F.col("_size")).alias("_offset")), group, "left")
-    return joined.select(*df.columns, (F.col("_offset") + F.col("_local")).cast("bigint").alias(out))
+    number = F.coalesce("_offset", F.lit(0)) + F.col("_local")
+    return joined.select(*df.columns, number.cast("bigint").alias(out))
 
 
 def running_totals(df: DataFrame, keys: list[str], order: Order, bucket: Column,

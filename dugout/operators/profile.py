@@ -66,7 +66,14 @@ def describe_numeric(df: DataFrame, cols: list[str] | None = None,
         F.struct(F.lit(c).alias("column"), F.col(f"`{c}`.*")) for c in cols])).alias("m")
     ).select("m.*")
 
-    values = _long_form(df, cols, "double").where(F.col("value").isNotNull())
+    out = moments.join(_quartiles(_long_form(df, cols, "double"), sketch_points), "column", "left")
+    return out.select("column", F.col("count").cast("bigint"), "mean", "std", "min",
+                      "p25", "p50", "p75", "max")
+
+
+def _quartiles(values: DataFrame, sketch_points: int) -> DataFrame:
+    """Interpolated quartiles of the non-NULL ``value`` (double) per ``column``."""
+    values = values.where(F.col("value").isNotNull())
     hist = values.groupBy("column", "value").agg(F.count(F.lit(1)).alias("cnt"))
     probs = [i / sketch_points for i in range(1, sketch_points)]
     cuts = (values.groupBy("column")
@@ -87,12 +94,45 @@ def describe_numeric(df: DataFrame, cols: list[str] | None = None,
                   F.min(F.when(F.col("cum") > hi, F.col("value"))).alias(f"_{name}_hi"),
                   F.first(h - lo).alias(f"_{name}_f")]
     q = cum.groupBy("column").agg(*quant)
-    q = q.select("column", *[
+    return q.select("column", *[
         (F.col(f"_{n}_lo") + F.col(f"_{n}_f") * (F.col(f"_{n}_hi") - F.col(f"_{n}_lo")))
         .cast("double").alias(n) for n, _ in QUARTILES])
-    out = moments.join(q, "column", "left")
-    return out.select("column", F.col("count").cast("bigint"), "mean", "std", "min",
-                      "p25", "p50", "p75", "max")
+
+
+def describe_timestamps(df: DataFrame, sketch_points: int = 64) -> DataFrame:
+    """Per timestamp column: count, mean, min, interpolated p25/p50/p75 and max.
+    Fractions of a microsecond are dropped, towards the earlier time. Columns
+    without values give count 0 and NULL."""
+    cols = [f.name for f in df.schema.fields if isinstance(f.dataType, (T.TimestampNTZType, T.TimestampType))]
+    names = ["mean", "min", *(name for name, _ in QUARTILES), "max"]
+    if not cols:
+        return df.sparkSession.createDataFrame(
+            [], "column string, count bigint, " + ", ".join(f"{name} timestamp_ntz" for name in names))
+    micros = df.select(*(F.unix_micros(F.col(c).cast("timestamp")).alias(c) for c in cols))
+    values = _long_form(micros, cols, None)
+    total, count = F.sum(F.col("value").cast("decimal(20,0)")), F.count("value")
+    whole = total - F.pmod(total, count.cast("decimal(20,0)"))
+    moments = values.groupBy("column").agg(
+        count.alias("count"), F.when(count > 0, whole / F.greatest(count, F.lit(1))).cast("bigint").alias("mean"),
+        F.min("value").alias("min"), F.max("value").alias("max"))
+    found = moments.join(_quartiles(values.withColumn("value", F.col("value").cast("double")), sketch_points), "column", "left")
+    return found.select("column", "count", *(
+        F.timestamp_micros(F.floor(name)).cast("timestamp_ntz").alias(name) for name in names))
+
+
+def id_bitmaps(df: DataFrame, column: str, by: list[str]) -> DataFrame:
+    """The distinct non-NULL integer ids of ``column`` in each group of ``by`` as
+    bitmaps, one for each ``bucket`` of 32,768 ids that occur. Stored bitmaps count
+    ids exactly, and those of several groups can be counted together without reading ``df`` again.
+    Made for ids given out in a row; each far-off id costs a bitmap of 4 KB."""
+    return df.where(F.col(column).isNotNull()).groupBy(*by, F.bitmap_bucket_number(column).alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(column)).alias("ids"))
+
+
+def count_ids(bitmaps: DataFrame, by: list[str], out: str = "ids") -> DataFrame:
+    """The number of distinct ids in the ``id_bitmaps`` of each group of ``by``, which may be coarser."""
+    merged = bitmaps.groupBy(*by, "bucket").agg(F.bitmap_or_agg("ids").alias("ids"))
+    return merged.groupBy(*by).agg(F.coalesce(F.sum(F.bitmap_count("ids")), F.lit(0)).alias(out))
 
 
 def describe_text(df: DataFrame, cols: list[str] | None = None) -> DataFrame:

@@ -302,19 +302,6 @@ SELECT * FROM (SELECT t.*, CASE
 FROM typed_transactions t) WHERE reason IS NOT NULL
 """
 
-ROSTER_INTERVAL_CHECK_SQL = """
-WITH r AS (SELECT player_id, effective_date, expiration_date,
-             lead(effective_date) OVER (PARTITION BY player_id
-               ORDER BY effective_date, expiration_date) AS next_effective_date
-           FROM roster_over_time WHERE player_id IS NOT NULL)
-SELECT player_id, effective_date, expiration_date, next_effective_date,
-  CASE WHEN next_effective_date > expiration_date THEN 'gap' ELSE 'overlap' END AS issue
-FROM r WHERE next_effective_date IS NOT NULL AND next_effective_date <> expiration_date
-UNION ALL
-SELECT player_id, effective_date, expiration_date, CAST(NULL AS TIMESTAMP), 'empty'
-FROM roster_over_time WHERE player_id IS NOT NULL AND effective_date = expiration_date
-"""
-
 HOT_KEY_REPORT_SQL = """
 SELECT 'game_pk' AS key_column, game_pk AS key_value, count(*) AS rows FROM box_score_feed
 WHERE game_pk IS NOT NULL GROUP BY game_pk

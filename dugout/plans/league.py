@@ -296,23 +296,3 @@ SELECT CASE WHEN regexp_full_match(fantasy_id, '[0-9]+') THEN try_cast(fantasy_i
   birthday, string_split(fantasy_positions, '/') AS positions
 FROM u
 """
-
-ROSTER_OVER_TIME_WITH_COPIES_SQL = """
-WITH states AS (
-  SELECT pro_id, name, positions, team_id, team_name, salary, effective_date, expiration_date
-  FROM player_list JOIN roster_journey USING (fantasy_id)
-  UNION ALL
-  SELECT pro_id, name, positions, NULL, NULL, NULL, NULL, NULL FROM player_list
-  WHERE fantasy_id IS NULL OR fantasy_id NOT IN (SELECT fantasy_id FROM roster_journey WHERE fantasy_id IS NOT NULL)),
-keyed AS (
-  SELECT *, list_transform([pro_id::VARCHAR, effective_date::VARCHAR],
-                           lambda part: ifnull(part, '_dbt_utils_surrogate_key_null_')) AS parts
-  FROM states)
-SELECT md5(array_to_string(parts, '-')) AS player_roster_id, pro_id AS player_id, name, positions,
-  ifnull(team_id, -999) AS team_id, ifnull(team_name, 'FA') AS team_name, salary,
-  ifnull(effective_date, make_timestamp(1900, 1, 1, 0, 0, 0)) AS effective_date,
-  ifnull(expiration_date, make_timestamp(9999, 12, 31, 0, 0, 0)) AS expiration_date
-FROM keyed
-"""
-
-ROSTER_OVER_TIME_SQL = "SELECT DISTINCT * FROM roster_over_time_with_copies"

@@ -349,25 +349,6 @@ SELECT player_id, season, count(DISTINCT game_pk) AS games,
 FROM scored_lines GROUP BY player_id, season
 """
 
-OWNED_LINES_SQL = """
-SELECT DISTINCT r.team_id, l.game_pk, l.player_id, l.game_date, l.season, l.points
-FROM scored_lines l JOIN roster_over_time r
-  ON r.player_id = l.player_id AND l.game_date >= r.effective_date
- AND l.game_date < r.expiration_date AND r.team_id <> -999
-"""
-
-TEAM_SEASON_POINTS_SQL = """
-SELECT team_id, season, count(*) AS lines, count(DISTINCT player_id) AS players,
-  CAST(coalesce(sum(points), 0) AS DECIMAL(18,4)) AS points
-FROM owned_lines GROUP BY team_id, season
-"""
-
-TEAM_WEEKLY_POINTS_SQL = """
-SELECT team_id, CAST(date_trunc('week', game_date) AS DATE) AS week_start, count(*) AS lines,
-  CAST(coalesce(sum(points), 0) AS DECIMAL(18,4)) AS points
-FROM owned_lines GROUP BY ALL
-"""
-
 WEEKLY_TOP_SCORERS_SQL = """
 SELECT week_start, CAST(rank AS INTEGER) AS rank, player_id, points FROM (
   SELECT week_start, player_id, points,
@@ -441,18 +422,6 @@ WINDOW w AS (PARTITION BY player_id, season ORDER BY game_date, game_pk
              ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)
 """
 
-OWNERSHIP_STINTS_SQL = """
-SELECT r.player_id, r.team_id, r.effective_date, r.expiration_date,
-  CAST(epoch_us(r.expiration_date) - epoch_us(r.effective_date) AS DOUBLE) / 86400e6 AS days,
-  count(l.game_pk) AS games, CAST(coalesce(sum(l.points), 0) AS DECIMAL(18,4)) AS points
-FROM roster_over_time r LEFT JOIN scored_lines l
-  ON l.player_id = r.player_id AND l.game_date >= r.effective_date
- AND l.game_date < r.expiration_date
-WHERE r.player_id IS NOT NULL AND r.team_id <> -999
-GROUP BY r.player_roster_id, r.player_id, r.name, r.positions, r.team_id, r.team_name,
-  r.salary, r.effective_date, r.expiration_date
-"""
-
 GAME_TYPE_SUMMARY_SQL = """
 SELECT s.game_type, t.description, count(DISTINCT s.game_pk) AS games,
   CAST(coalesce(sum(n.lines), 0) AS BIGINT) AS lines
@@ -493,40 +462,3 @@ SELECT season, position, CAST(rank AS INTEGER) AS rank, player_id, points FROM (
   FROM sp JOIN pos ON pos.player_id = sp.player_id)
 WHERE rank <= 10
 """
-
-FREE_AGENT_POINTS_SQL = """
-WITH fa AS (
-  SELECT DISTINCT l.game_pk, l.player_id, l.season, l.points
-  FROM scored_lines l JOIN roster_over_time r
-    ON r.player_id = l.player_id AND l.game_date >= r.effective_date
-   AND l.game_date < r.expiration_date AND r.team_id = -999
-  WHERE l.season IS NOT NULL),
-agg AS (SELECT season, player_id, CAST(coalesce(sum(points), 0) AS DECIMAL(18,4)) AS points,
-          count(*) AS lines FROM fa GROUP BY ALL)
-SELECT season, CAST(rank AS INTEGER) AS rank, player_id, points, lines FROM (
-  SELECT *, row_number() OVER (PARTITION BY season ORDER BY points DESC, player_id ASC) AS rank
-  FROM agg)
-WHERE rank <= 50
-"""
-
-POINTS_PER_SALARY_SQL = """
-WITH owned AS (
-  SELECT r.team_id, l.game_pk, l.player_id, l.season, l.points, max(r.salary) AS sal
-  FROM scored_lines l JOIN roster_over_time r
-    ON r.player_id = l.player_id AND l.game_date >= r.effective_date
-   AND l.game_date < r.expiration_date AND r.team_id <> -999
-  GROUP BY r.team_id, l.game_pk, l.player_id, l.season, l.points),
-agg AS (SELECT team_id, player_id, season, CAST(coalesce(sum(points), 0) AS DECIMAL(18,4)) AS points,
-          CAST(max(sal) AS BIGINT) AS max_salary FROM owned GROUP BY ALL)
-SELECT *, CASE WHEN max_salary IS NULL OR max_salary = 0 THEN NULL
-               ELSE CAST(points AS DOUBLE) / max_salary END AS points_per_dollar
-FROM agg
-"""
-
-ROSTER_AS_OF_SQL = """
-SELECT team_id, max(team_name) AS team_name, player_id, name, salary FROM roster_over_time
-WHERE team_id <> -999
-  AND effective_date <= (SELECT max(date) FROM typed_transactions)
-  AND (SELECT max(date) FROM typed_transactions) < expiration_date
-GROUP BY team_id, player_id, name, salary
-"""

@@ -24,17 +24,9 @@ STATEMENTS: dict[str, tuple[str, tuple[str, ...]]] = {
                            ("typed_transactions", "team_map")),
     "roster_journey": (league.ROSTER_JOURNEY_SQL, ("transaction_ledger",)),
     "player_list": (league.PLAYER_LIST_SQL, ()),
-    "roster_over_time_with_copies": (league.ROSTER_OVER_TIME_WITH_COPIES_SQL,
-                                     ("player_list", "roster_journey")),
-    "roster_over_time": (league.ROSTER_OVER_TIME_SQL, ("roster_over_time_with_copies",)),
-    "fantasy_box_scores": (scoring.FANTASY_BOX_SCORES_SQL,
-                           ("scored_box_scores", "roster_over_time")),
     "latest_box_scores": (reports.LATEST_BOX_SCORES_SQL, ("daily_box_scores",)),
     "scored_lines": (reports.SCORED_LINES_SQL, ("latest_box_scores", "current_schedule")),
-    "owned_lines": (reports.OWNED_LINES_SQL, ("scored_lines", "roster_over_time")),
     "player_season_points": (reports.PLAYER_SEASON_POINTS_SQL, ("scored_lines",)),
-    "team_season_points": (reports.TEAM_SEASON_POINTS_SQL, ("owned_lines",)),
-    "team_weekly_points": (reports.TEAM_WEEKLY_POINTS_SQL, ("owned_lines",)),
     "weekly_top_scorers": (reports.WEEKLY_TOP_SCORERS_SQL, ("scored_lines",)),
     "trade_summary": (reports.TRADE_SUMMARY_SQL, ("transaction_ledger",)),
     "salary_increase_by_season": (reports.SALARY_INCREASE_BY_SEASON_SQL,
@@ -44,7 +36,6 @@ STATEMENTS: dict[str, tuple[str, tuple[str, ...]]] = {
     "pro_team_standings": (reports.PRO_TEAM_STANDINGS_SQL, ("current_schedule",)),
     "team_payroll_history": (reports.TEAM_PAYROLL_HISTORY_SQL, ("transaction_ledger",)),
     "player_rolling_form": (reports.PLAYER_ROLLING_FORM_SQL, ("scored_lines",)),
-    "ownership_stints": (reports.OWNERSHIP_STINTS_SQL, ("roster_over_time", "scored_lines")),
     "game_type_summary": (reports.GAME_TYPE_SUMMARY_SQL,
                           ("current_schedule", "latest_box_scores")),
     "orphan_box_scores": (checks.ORPHAN_BOX_SCORES_SQL,
@@ -53,14 +44,10 @@ STATEMENTS: dict[str, tuple[str, tuple[str, ...]]] = {
     "schedule_changes": (checks.SCHEDULE_CHANGES_SQL, ("daily_schedule",)),
     "transaction_quarantine": (checks.TRANSACTION_QUARANTINE_SQL,
                                ("typed_transactions", "player_list", "team_map")),
-    "roster_interval_check": (checks.ROSTER_INTERVAL_CHECK_SQL, ("roster_over_time",)),
     "hot_key_report": (checks.HOT_KEY_REPORT_SQL, ()),
     "player_salary_history": (reports.PLAYER_SALARY_HISTORY_SQL, ("transaction_ledger",)),
     "daily_ingest_audit": (checks.DAILY_INGEST_AUDIT_SQL, ("daily_box_scores",)),
     "position_leaderboard": (reports.POSITION_LEADERBOARD_SQL, ("scored_lines", "player_list")),
-    "free_agent_points": (reports.FREE_AGENT_POINTS_SQL, ("scored_lines", "roster_over_time")),
-    "points_per_salary": (reports.POINTS_PER_SALARY_SQL, ("scored_lines", "roster_over_time")),
-    "roster_as_of": (reports.ROSTER_AS_OF_SQL, ("roster_over_time", "typed_transactions")),
     "payload_corrections": (checks.PAYLOAD_CORRECTIONS_SQL, ("daily_box_scores",)),
     "missing_schedule_days": (checks.MISSING_SCHEDULE_DAYS_SQL, ("daily_schedule",)),
 }

@@ -10,11 +10,12 @@ from __future__ import annotations
 
 import io
 import logging
-from collections import Counter
 
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,6 +24,7 @@ from pyspark.sql.utils import AnalysisException
 log = logging.getLogger(__name__)
 
 PARTITION = "partition_key"
+UNLISTED = "row for unlisted day "
 
 
 def _path_exists(spark: SparkSession, path: str) -> bool:
@@ -79,30 +81,31 @@ def write_partitions(df: DataFrame, path: str, keys: list[str] | None = None,
     stored but get no rows are cleared, and days never stored get an empty
     partition folder, so a day that ran without rows reads as present and
     empty rather than absent; with
-    ``check_keys`` a row for an unlisted day is rejected before anything is
-    written. Rows are rebalanced on the day: hashed by day, with adaptive
+    ``check_keys`` a row for an unlisted day fails the write, which then replaces
+    nothing. ``df`` is computed once: which days got rows is seen from their files. Rows are
+    rebalanced on the day: hashed by day, with adaptive
     execution splitting a day that holds a large share of the table over
     several tasks and merging small days, so files stay balanced."""
     spark = df.sparkSession
     listed = set(keys or [])
-    existing = days_with_files(spark, path, column) & listed if keys is not None else set()
-    with_rows: set[str] = set()
-    if check_keys or existing:
-        with_rows = {r[0] for r in df.select(column).distinct().collect()}
-        stray = sorted(str(d) for d in with_rows - listed) if check_keys else []
-        if stray:
-            raise ValueError(f"rows for unlisted days: {', '.join(stray[:5])}")
-    out = df.hint("rebalance", column)
-    (out.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(column).parquet(path))
-    empty_days = sorted(existing - with_rows)
-    if empty_days:
-        clear_partitions(df, path, empty_days, column)
-    if keys:
+    if check_keys:
+        stray = F.raise_error(F.concat(F.lit(UNLISTED), F.coalesce(F.col(column), F.lit("NULL"))))
+        df = df.withColumn(column, F.when(F.col(column).isin(*listed), F.col(column)).otherwise(stray))
+    before = stored_files(spark, path, column) if listed else {}
+    try:
+        (df.hint("rebalance", column).write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(column).parquet(path))
+    except (PySparkException, Py4JJavaError) as err:
+        if check_keys and UNLISTED in str(err):
+            raise ValueError("rows for unlisted days") from err
+        raise
+    if listed:
+        after = stored_files(spark, path, column)
+        silent = sorted(day for day in listed & set(before) if after.get(day) == before[day])
+        clear_partitions(df, path, silent, column)
         missing = listed - set(stored_partitions_of(spark, path, column))
-        if missing:
-            make_empty_partitions(spark, path, sorted(missing), column)
+        make_empty_partitions(spark, path, sorted(missing), column)
 
 
 def replace_staged(df: DataFrame, path: str, staging: str, column: str = PARTITION) -> None:
@@ -124,27 +127,23 @@ def finish_staged(spark: SparkSession, path: str, staging: str, column: str = PA
     folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(folder)
 
 
-def days_with_files(spark: SparkSession, path: str, column: str = PARTITION) -> set[str]:
-    """Day keys whose partition folder holds at least one data file."""
-    return set(files_per_day(spark, path, column))
-
-
-def files_per_day(spark: SparkSession, path: str, column: str = PARTITION) -> Counter[str]:
-    """The number of data files in each partition folder that holds any."""
+def stored_files(spark: SparkSession, path: str, column: str = PARTITION) -> dict[str, dict[str, tuple[int, int]]]:
+    """The data files of each partition folder that holds any: name, size and
+    time of the last change. Comparing two listings tells which partitions a write replaced."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found: dict[str, dict[str, tuple[int, int]]] = {}
     if not fs.exists(hpath):
-        return Counter()
+        return found
     prefix = f"{column}="
-    days = Counter()
     it = fs.listFiles(hpath, True)
     while it.hasNext():
-        p = it.next().getPath()
-        name, parent = p.getName(), p.getParent().getName()
+        status = it.next()
+        name, parent = status.getPath().getName(), status.getPath().getParent().getName()
         if not name.startswith(("_", ".")) and parent.startswith(prefix):
-            days[parent[len(prefix):]] += 1
-    return days
+            found.setdefault(parent[len(prefix):], {})[name] = (status.getLen(), status.getModificationTime())
+    return found
 
 
 def make_empty_partitions(spark: SparkSession, path: str, days: list[str],
@@ -201,6 +200,21 @@ def _holds_no_rows(content: pd.Series) -> pd.Series:
     return content.map(empty).astype(bool)
 
 
+def unreadable_files(spark: SparkSession, path: str, keys: list[str], schema: T.StructType) -> list[str]:
+    """The files of the listed days that can't be read. Only files that gave no
+    row are opened again, by the executors, to tell damage from emptiness."""
+    days = sorted(set(keys) & set(stored_files(spark, path)))
+    if not days:
+        return []
+    rows = (spark.read.schema(T.StructType([f for f in schema.fields if f.name != PARTITION]))
+            .option("ignoreCorruptFiles", "true").parquet(*[f"{path}/{PARTITION}={day}" for day in days]))
+    files = (spark.read.format("binaryFile").option("ignoreCorruptFiles", "true")
+             .load([f"{path}/{PARTITION}={day}" for day in days]))
+    read = rows.select(F.col("_metadata.file_path").alias("file")).distinct()
+    silent = files.withColumn("file", F.col("_metadata.file_path")).join(read, "file", "left_anti")
+    return sorted(r.path for r in silent.where(~_holds_no_rows("content")).select("path").collect())
+
+
 def partition_report(spark: SparkSession, path: str, keys: list[str], schema: T.StructType) -> DataFrame:
     """For each distinct day of ``keys`` whether it was ``read``, ``absent``
     (no row was ever stored) or ``unreadable``, and its number of rows.
@@ -210,14 +224,14 @@ def partition_report(spark: SparkSession, path: str, keys: list[str], schema: T.
     wanted = spark.createDataFrame([(k,) for k in sorted(set(keys))], f"{PARTITION} string")
     rows, _ = read_partitions(spark, path, keys, schema, skip_corrupt=True)
     counts = {day: n for day, n in rows.groupBy(PARTITION).count().collect()}
-    stored = files_per_day(spark, path)
+    stored = stored_files(spark, path)
     silent = sorted((set(stored) & set(keys)) - set(counts))
     damaged: set[str] = set()
     if silent:
         files = (spark.read.format("binaryFile").option("basePath", path).option("ignoreCorruptFiles", "true")
                  .load([f"{path}/{PARTITION}={day}" for day in silent]))
         empty = dict(files.where(_holds_no_rows("content")).groupBy(PARTITION).count().collect())
-        damaged = {day for day in silent if empty.get(day, 0) < stored[day]}
+        damaged = {day for day in silent if empty.get(day, 0) < len(stored[day])}
         log.warning("unreadable partitions of %s: %s", path, ", ".join(sorted(damaged)))
     found = [(day, "read", n) for day, n in counts.items()] + [(day, "unreadable", 0) for day in damaged]
     status = spark.createDataFrame(found, f"{PARTITION} string, status string, row_count bigint")
@@ -286,9 +300,15 @@ def stored_partitions_of(spark: SparkSession, path: str, column: str) -> list[st
                   if s.isDirectory() and s.getPath().getName().startswith(prefix))
 
 
-def materialize(df: DataFrame, name: str, location: str) -> DataFrame:
+def materialize(df: DataFrame, name: str, location: str, bucket_by: str | None = None, buckets: int = 64) -> DataFrame:
     """Store ``df`` as catalog table ``name`` whose files live at
-    ``location`` (replacing both), and return the table."""
+    ``location`` (replacing both), and return the table. With ``bucket_by`` the rows lie
+    in ``buckets`` by that column, so that groupings, windows and joins on it
+    read the table without a shuffle."""
     spark = df.sparkSession
-    df.write.mode("overwrite").option("path", location).format("parquet").saveAsTable(name)
+    writer = df.write
+    if bucket_by:
+        # One task for each bucket, so that a bucket is one file.
+        writer = df.repartition(buckets, bucket_by).write.bucketBy(buckets, bucket_by).sortBy(bucket_by)
+    writer.mode("overwrite").option("path", location).format("parquet").saveAsTable(name)
     return spark.table(name)

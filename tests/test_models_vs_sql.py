@@ -22,7 +22,7 @@ def con(small_dir):
 @pytest.mark.parametrize("model", [
     "daily_schedule", "daily_box_scores", "current_schedule", "typed_box_scores",
     "raw_transactions", "typed_transactions", "team_map", "transaction_ledger",
-    "roster_journey", "player_list", "roster_over_time"])
+    "roster_journey", "player_list"])
 def test_model_matches_sql(league, con, model):
     assert_same(getattr(league, model), con, standalone(model))
 
@@ -34,9 +34,3 @@ def test_scored_box_scores(league, con):
     group = ["player_id", "season", "game_date", "game_pk", "player_game_number",
              "player_season_game_number"]
     assert spark_rows(df, group) == duck_rows(con, standalone("scored_box_scores"), group)
-
-
-def test_fantasy_box_scores(league, con):
-    df = league.fantasy_box_scores
-    assert_same(df, con, standalone("fantasy_box_scores"), exclude=NUMBERING)
-    assert df.count() >= league.scored_box_scores.count()

@@ -11,7 +11,7 @@ from dugout.pipeline import League
 from dugout.plans.sql_statements import STATEMENTS, standalone
 
 NUMBERING = ("player_game_number", "player_season_game_number")
-HELPERS = ("owned_lines", "scored_lines")
+HELPERS = ("scored_lines",)
 
 
 @pytest.fixture(scope="module")

@@ -1,6 +1,8 @@
 """Profiles, approximate reports and identity clusters against exact or
 brute-force versions."""
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -149,3 +151,68 @@ def test_identity_clusters_follow_a_long_chain(spark):
     got = {r.fantasy_id: (r.cluster_id, r.size) for r in checks.identity_clusters(players, run_dir(spark, "test")).collect()}
     assert all(got[1000 + i] == (1000, 200) for i in range(200))
     assert got[2000] == (2000, 1)
+
+
+def test_describe_timestamps_matches_duckdb(lg, small_dir):
+    con = duck(small_dir)
+    con.execute(f"CREATE VIEW daily AS {standalone('daily_box_scores')}")
+    got = {r.column: r for r in profile.describe_timestamps(lg.staged_box_scores).collect()}
+    assert set(got) == {"game_date", "load_time"}
+    for column, r in got.items():
+        want = con.sql(f"""SELECT count(v), make_timestamp(CAST(sum(v)::HUGEINT // count(v) AS BIGINT)), make_timestamp(min(v)),
+            {", ".join(f"make_timestamp(CAST(floor(quantile_cont(v::DOUBLE, {p})) AS BIGINT))" for _, p in profile.QUARTILES)},
+            make_timestamp(max(v)) FROM (SELECT epoch_us({column}) AS v FROM daily)""").fetchall()
+        assert [tuple(r)[1:]] == want
+
+
+def test_describe_timestamps_small_cases(spark):
+    df = spark.createDataFrame([(dt.datetime(1969, 12, 31, 10), None), (dt.datetime(1969, 12, 31, 11), None), (None, None)],
+                               "t timestamp_ntz, none timestamp_ntz")
+    got = {r.column: tuple(r)[1:] for r in profile.describe_timestamps(df).collect()}
+    at = lambda minute: dt.datetime(1969, 12, 31, 10, minute)
+    assert got == {"t": (2, at(30), at(0), at(15), at(30), at(45), dt.datetime(1969, 12, 31, 11)), "none": (0, *[None] * 6)}
+    assert profile.describe_timestamps(df.select(F.lit(1).alias("x"))).count() == 0
+
+
+def test_stored_id_bitmaps_add_up(spark):
+    """Ids made up on both sides of a bucket's border, below zero and far off."""
+    rows = [(day, i) for day, ids in {"a": [1, 1, 32768, 32769, -5], "b": [1, 32769, 2 ** 50, None], "c": [None]}.items() for i in ids]
+    bitmaps = profile.id_bitmaps(spark.createDataFrame(rows, "day string, id bigint"), "id", ["day"])
+    assert dict(profile.count_ids(bitmaps, ["day"]).collect()) == {"a": 4, "b": 3}
+    assert profile.count_ids(bitmaps, []).first()[0] == 5
+    assert profile.count_ids(bitmaps.limit(0), []).first()[0] == 0
+
+
+def test_distinct_ids_by_month(spark, small_dir, lg):
+    month = F.substring("partition_key", 1, 7)
+    want = lg.staged_box_scores.groupBy(month.alias("month")).agg(F.count_distinct("player_id"), F.count_distinct("game_pk"))
+    whole = lg.staged_box_scores.agg(F.count_distinct("player_id"), F.count_distinct("game_pk")).first()
+    got = jobs.distinct_ids_by_month(spark, small_dir).collect()
+    assert {tuple(r) for r in got} == {tuple(r) for r in want.collect()} | {(None, *whole)}
+
+
+def test_table_profile(spark, small_dir, lg):
+    staged = lg.staged_box_scores
+    got = jobs.table_profile(spark, small_dir).collect()
+    assert [(r.row_count, r.column_count, r.column_names) for r in got] == [(staged.count(), len(staged.columns), staged.columns)]
+    assert got[0].player_count == staged.where("player_id IS NOT NULL").select("player_id").distinct().count()
+    assert got[0].game_count == staged.where("game_pk IS NOT NULL").select("game_pk").distinct().count()
+
+
+def test_player_information_keeps_every_searched_player(spark, small_dir):
+    info = spark.read.parquet(f"{small_dir}/player_info.parquet")
+    registry = {int(r.fantasy_id): r for r in spark.read.parquet(f"{small_dir}/player_universe.parquet").collect()
+                if r.fantasy_id and r.fantasy_id.isdigit()}
+    got = jobs.player_information(spark, small_dir).collect()
+    assert len(got) == info.count()
+    for r in got:
+        known = registry.get(r.fantasy_id)
+        assert r.positions_y == (known and known.fantasy_positions)
+
+
+def test_model_build_counts_every_table(spark, data_root):
+    source = f"{data_root}/sf0.001"
+    models = League(spark, source, name="test-counts")
+    counts = dict(jobs.league_model_build(spark, source).collect())
+    assert set(counts) == set(jobs.MODEL_ORDER)
+    assert all(counts[name] == getattr(models, name).count() for name in jobs.MODEL_ORDER)

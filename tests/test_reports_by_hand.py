@@ -266,3 +266,13 @@ def test_unmapped_players(spark):
     players = spark.createDataFrame([(1, 7), (2, 7), (3, None), (4, 9)], "fantasy_id bigint, pro_id bigint")
     assert rows(checks.unmapped_players(players)) == once(
         (3, None, "no_pro_id", None), (1, 7, "shared_pro_id", 2), (2, 7, "shared_pro_id", 2))
+
+
+def test_roster_intervals_that_leave_gaps_or_overlap(spark):
+    day = lambda text: ts(f"2024-{text} 00:00:00")
+    roster = spark.createDataFrame(
+        [(1, day("01-01"), day("02-01")), (1, day("02-01"), day("03-01")), (1, day("03-05"), day("04-01")),
+         (2, day("01-01"), day("03-01")), (2, day("02-01"), day("04-01")), (3, day("01-01"), day("01-01")), (None, day("01-01"), day("01-01"))],
+        "player_id bigint, effective_date timestamp_ntz, expiration_date timestamp_ntz")
+    assert rows(checks.roster_interval_check(roster), "player_id", "effective_date", "issue") == once(
+        (1, day("02-01"), "gap"), (2, day("01-01"), "overlap"), (3, day("01-01"), "empty"))

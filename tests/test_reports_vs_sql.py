@@ -6,14 +6,12 @@ from compare import assert_same, duck
 from dugout import jobs
 from dugout.plans.sql_statements import standalone
 
-REPORTS = ["latest_box_scores", "player_season_points", "team_season_points",
-           "team_weekly_points", "weekly_top_scorers", "trade_summary",
+REPORTS = ["latest_box_scores", "player_season_points", "weekly_top_scorers", "trade_summary",
            "salary_increase_by_season", "team_transaction_activity", "pro_team_standings",
-           "team_payroll_history", "player_rolling_form", "ownership_stints",
-           "game_type_summary", "orphan_box_scores", "unmapped_players", "schedule_changes",
-           "transaction_quarantine", "roster_interval_check", "hot_key_report",
+           "team_payroll_history", "player_rolling_form", "game_type_summary", "orphan_box_scores", "unmapped_players", "schedule_changes",
+           "transaction_quarantine", "hot_key_report",
            "player_salary_history", "daily_ingest_audit", "position_leaderboard",
-           "free_agent_points", "points_per_salary", "roster_as_of", "payload_corrections",
+           "payload_corrections",
            "missing_schedule_days"]
 
 

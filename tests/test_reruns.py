@@ -5,9 +5,12 @@ import datetime as dt
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from dugout import jobs
-from dugout.plans import league
+from dugout.plans import league, staging
+from dugout.schemas import BOX_SCORE_SCHEMA
 from dugout.sources import extracts, tables
 from dugout.streaming import streams
 
@@ -94,3 +97,52 @@ def test_schedule_merge_rewrites_only_the_ids_of_its_days(spark, before):
     merged = streams.merge_schedule_days(spark, new_days, out)
     assert {r.game_pk for r in merged.collect()} == {1, size}
     assert files < set(extracts.list_files(spark, f"{out}/current_schedule/table"))
+
+
+def payloads(spark, landed):
+    """A schedule and box scores of (landing time, game); no other column is filled."""
+    root = source(spark, [("2024-02-28", 1, 1), ("2024-04-10", 2, 1)])
+    rows = [(dt.datetime.fromisoformat(at), game, 5) for at, game in landed]
+    feed = spark.createDataFrame(rows, "fetched_at timestamp_ntz, game_pk bigint, playerId bigint")
+    tables.conform(feed, T.StructType.fromDDL(FEED)).write.parquet(f"{root}/box_score_feed.parquet")
+    return root
+
+
+FEED = (
+    "game_pk bigint, fetched_at timestamp_ntz, playerId bigint, fullName string, teamSide string, battingOrder string, "
+    + ", ".join(f"{c} int" for c in (
+        "batting_atBats batting_hits batting_doubles batting_triples batting_homeRuns batting_baseOnBalls batting_hitByPitch "
+        "batting_stolenBases batting_caughtStealing pitching_strikeOuts pitching_baseOnBalls pitching_hitBatsmen "
+        "pitching_homeRuns pitching_saves pitching_holds batting_runs batting_rbi pitching_hits pitching_earnedRuns").split())
+    + ", pitching_inningsPitched string")
+
+
+def test_one_day_rerun_reads_and_writes_only_its_day_and_month(spark):
+    out = folder()
+    first = payloads(spark, [("2024-02-28 00:00:00", 1), ("2024-02-28 23:59:59", 1), ("2024-02-29 00:00:00", 1), ("2024-04-10 06:00:00", 2)])
+    assert jobs.staged_box_scores(spark, first, out_dir=out).count() == 4
+    before = tables.stored_files(spark, f"{out}/monthly_box_scores", staging.MONTH)
+    assert set(before) == {"2024-02-01", "2024-04-01"}
+
+    late = spark.read.parquet(f"{out}/daily_box_scores").where("partition_key = '2024-02-28'").withColumn(
+        "partition_key", F.lit("2024-02-27"))
+    months = staging.refresh_days(spark, late, f"{out}/daily_box_scores", f"{out}/monthly_box_scores", BOX_SCORE_SCHEMA)
+    after = tables.stored_files(spark, f"{out}/monthly_box_scores", staging.MONTH)
+    assert months == ["2024-02-01"]
+    assert after["2024-04-01"] == before["2024-04-01"] and after["2024-02-01"] != before["2024-02-01"]
+    assert staging.consolidate(spark, f"{out}/monthly_box_scores", BOX_SCORE_SCHEMA).count() == 6
+
+    day = jobs.daily_box_scores(spark, first, "2024-02-28", "2024-02-28", out_dir=folder())
+    assert day.count() == 2
+    feed = spark.read.parquet(f"{first}/box_score_feed.parquet").where(staging.landed_between("2024-02-28", "2024-02-28"))
+    plan = feed._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(fetched_at" in plan and "LessThan(fetched_at" in plan
+
+
+def test_ledger_batch_reads_only_its_players_parts_of_the_log(spark):
+    rows = [("2024-03-01T12:00:00Z", "add", player, "P", 10, "Ash", None, 5, None, None) for player in range(40)]
+    landing, out, checkpoint = folder(), folder(), folder()
+    log_rows(spark, rows).write.mode("append").parquet(landing)
+    ledger = streams.streaming_transaction_ledger(spark, landing, log_rows(spark, rows).schema, out, checkpoint)
+    assert ledger.columns == league.LEDGER_COLUMNS and ledger.count() == 40
+    assert len(tables.stored_partitions_of(spark, f"{out}/raw_transactions/{streams.EPOCH}=0", streams.BUCKET)) > 10

@@ -1,14 +1,17 @@
 """Stored tables, day partitions, landed files and compaction."""
 
+import pathlib
 import tempfile
 from collections import Counter
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from dugout import jobs
 from dugout.pipeline import League
-from dugout.plans import staging
+from dugout.plans import reports, staging
 from dugout.schemas import BOX_SCORE_SCHEMA, GAME_TYPES_SCHEMA, SCHEDULE_SCHEMA
 from dugout.sources import extracts, tables
 
@@ -124,11 +127,11 @@ def test_compaction_keeps_every_row_and_month_rerun(spark, tiny):
     daily_path, monthly = f"{root}/daily", f"{root}/monthly"
     tables.write_partitions(tiny.daily_schedule, daily_path)
     staging.compact_monthly(spark, daily_path, monthly, SCHEDULE_SCHEMA)
-    whole = staging.consolidate(spark, monthly, f"{root}/whole", SCHEDULE_SCHEMA,
-                                order_by=["load_time"])
+    whole = staging.consolidate(spark, monthly, SCHEDULE_SCHEMA, order_by=["load_time"], view="whole_schedule")
     assert rows(whole) == rows(tiny.daily_schedule)
     loads = [r.load_time for r in whole.collect()]
     assert loads == sorted(loads)
+    assert rows(spark.sql("SELECT * FROM whole_schedule")) == rows(tiny.daily_schedule)
     months = tables.stored_partitions_of(spark, monthly, staging.MONTH)
     first = months[0]
     before = spark.read.parquet(monthly).where(F.col(staging.MONTH) != first)
@@ -204,3 +207,55 @@ def test_split_player_tables(spark, data_root):
     for r in info.collect():
         listed = (r.Positions or "").split("/")
         assert (r.PlayerID in pitchers) == any(p in ("SP", "RP", "P") for p in listed)
+
+
+def test_large_keys_are_fetched_in_parts_by_several_tasks(spark):
+    """Key 7 has twelve parts; 8 has none, 9 can't be listed and a part of 10 fails."""
+    def parts_of(key):
+        if key == 9:
+            raise ConnectionError("no answer")
+        return {7: 12, 8: 0, 10: 2}[key]
+
+    def fetch(key, part):
+        from pyspark import TaskContext
+
+        if key == 10 and part == 1:
+            raise TimeoutError("broken off")
+        return pd.DataFrame({"line": [part * 3 + k for k in range(3)], "task": TaskContext.get().partitionId()})
+
+    keys = spark.createDataFrame([(7,), (7,), (8,), (9,), (10,), (None,)], "game bigint")
+    schema = T.StructType.fromDDL("game bigint, line int, task int, landed timestamp_ntz")
+    got, report = extracts.fetch_in_parts(keys, "game", parts_of, fetch, schema, f"{fresh()}/fetched", max_parallel=4)
+    assert [(r.game, r.line, r.landed) for r in got.orderBy("line").collect()] == [(7, k, None) for k in range(36)]
+    assert 1 < got.select("task").distinct().count() <= 4
+    found = {r.game: (r.status, r.row_count, r.parts) for r in report.collect()}
+    assert found == {7: ("fetched", 36, 12), 8: ("empty", 0, 0), 9: ("failed", 0, 0), 10: ("failed", 0, 0)}
+    assert {r.game for r in report.where("error LIKE '%broken off%' OR error LIKE '%no answer%'").collect()} == {9, 10}
+
+
+def test_unreadable_files_are_named_and_left_out_on_request(spark, tiny, caplog):
+    path = f"{fresh()}/daily"
+    daily = tiny.daily_box_scores
+    tables.write_partitions(daily, path)
+    days = tables.stored_partitions(spark, path)[:3]
+    tables.clear_partitions(daily, path, [days[0]])
+    for file in pathlib.Path(f"{path}/partition_key={days[1]}").glob("*.parquet"):
+        file.write_bytes(b"damage made up for the test")
+        file.with_name(f".{file.name}.crc").unlink(missing_ok=True)
+        damaged = file.name
+    assert [f.rsplit("/", 1)[1] for f in tables.unreadable_files(spark, path, days, BOX_SCORE_SCHEMA)] == [damaged]
+    got = jobs.read_daily_partitions(spark, "", days, skip_corrupt=True, stored_at=path)
+    assert rows(got) == rows(daily.where(F.col("partition_key") == days[2])) and damaged in caplog.text
+    with pytest.raises(Exception):
+        jobs.read_daily_partitions(spark, "", days, stored_at=path).collect()
+
+
+def test_tables_bucketed_by_player_join_without_a_shuffle(spark, tiny):
+    root = fresh()
+    lines = tables.materialize(tiny.lines, "lines_by_player", f"{root}/lines", bucket_by="player_id", buckets=4)
+    players = tables.materialize(tiny.player_list.withColumnRenamed("pro_id", "player_id"), "players_by_id",
+                                 f"{root}/players", bucket_by="player_id", buckets=4)
+    for report in (reports.player_season_points(lines), lines.hint("merge").join(players, "player_id"),
+                   reports.player_season_points(lines).hint("merge").join(players, "player_id")):
+        assert "Exchange" not in report._jdf.queryExecution().executedPlan().toString()
+    assert rows(reports.player_season_points(lines)) == rows(reports.player_season_points(tiny.lines))
