@@ -27,12 +27,17 @@ STOP_WORDS = frozenset((
 #: Containers that never hold the article.
 ASIDE_TAGS = frozenset(("nav footer aside form menu dialog button select textarea iframe noscript template object "
                         "svg canvas audio video head").split())
-#: Parts of class names, ids and roles that mark such containers.
+#: Words in class names, ids and roles that mark such containers.
 ASIDE_NAMES = frozenset((
     "ad ads advert advertisement advertising sponsor sponsored promo promotion banner sidebar menu nav navigation "
     "navbar breadcrumb breadcrumbs footer comment comments disqus reply replies respond cookie cookies consent notice "
     "popup modal overlay newsletter subscribe subscription signup login share sharing social related recommended "
     "widget toolbar pagination pager skip complementary contentinfo search").split())
+#: Words that may stand beside them in one name. With any other word, as in
+#: ``has-sidebar`` or ``social-policy``, the name says something else.
+BESIDE_NAMES = frozenset((
+    "area articles bar block bottom box button buttons container content form global header inner item items left link "
+    "links list main outer page posts primary right secondary section site slot top unit user wrapper").split())
 #: Elements that begin and end blocks. Other elements stand inside a line.
 BLOCK_TAGS = frozenset((
     "address article aside blockquote body br center dd details dialog div dl dt fieldset figcaption figure footer form "
@@ -47,11 +52,15 @@ LONG_BLOCK, SHORT_BLOCK = 200, 70
 STOP_DENSITY, LINK_DENSITY = 0.25, 0.5
 
 
+def _names_aside(name: str) -> bool:
+    words = {word for word in re.split(r"[^a-z0-9]+", name.lower()) if word and not word.isdigit()}
+    return not ASIDE_NAMES.isdisjoint(words) and words <= ASIDE_NAMES | BESIDE_NAMES
+
+
 @dataclass
 class Block:
     text: str
     linked: int
-    links: int
     aside: bool
     article: bool
 
@@ -63,7 +72,7 @@ class _Blocks(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
         self.parts: list[str] = []
-        self.linked = self.links = self.anchor = self.aside = self.article = 0
+        self.linked = self.anchor = self.aside = self.article = 0
         self.stack: list[tuple[str, bool, bool]] = []
         self.open: Counter = Counter()
 
@@ -72,13 +81,11 @@ class _Blocks(HTMLParser):
             self.finish()
         if tag == "a":
             self.anchor = 1
-            self.links += 1
         if tag in _HOLDERS and tag not in _EMPTY_TAGS:
             if tag == "p" and self.stack and self.stack[-1][0] == "p":
                 self.leave("p")
-            names = {part for key, value in attrs if key in ("class", "id", "role") and value
-                     for part in re.split(r"[^a-z0-9]+", value.lower())}
-            aside = tag in ASIDE_TAGS or not ASIDE_NAMES.isdisjoint(names) or (tag == "header" and not self.article)
+            names = [name for key, value in attrs if key in ("class", "id", "role") and value for name in value.split()]
+            aside = tag in ASIDE_TAGS or any(map(_names_aside, names)) or (tag == "header" and not self.article)
             article = tag in ("article", "main")
             self.stack.append((tag, aside, article))
             self.open[tag] += 1
@@ -112,25 +119,26 @@ class _Blocks(HTMLParser):
         if self.parts:
             text = " ".join("".join(self.parts).split())
             if text:
-                self.blocks.append(Block(text, self.linked, self.links, self.aside > 0, self.article > 0))
+                self.blocks.append(Block(text, self.linked, self.aside > 0, self.article > 0))
             self.parts = []
-        self.linked = self.links = 0
+        self.linked = 0
 
 
 def _decide(block: Block, has_article: bool) -> bool | None:
-    """Whether the block is main text, if it shows that by itself."""
+    """Whether the block is main text, if it shows that by itself. Sizes are in bytes,
+    since scripts of few characters a word take more of them for each."""
     if block.aside or (has_article and not block.article):
         return False
-    size = len(block.text)
-    if block.linked > LINK_DENSITY * size and (block.links > 2 or not block.article):
+    if block.article:
+        return True
+    if block.linked > LINK_DENSITY * len(block.text):
         return False
+    size = len(block.text.encode())
     if size < SHORT_BLOCK:
         return None
-    if block.article:
-        return True
     words = block.text.lower().split()
     dense = sum(w in STOP_WORDS for w in words) >= STOP_DENSITY * len(words)
-    return True if dense else False if size >= LONG_BLOCK else None
+    return True if dense or size >= LONG_BLOCK else None
 
 
 def main_text(html: str | None) -> str:
@@ -149,7 +157,7 @@ def main_text(html: str | None) -> str:
     kept = []
     for block, label, (left, gap), (right, other) in zip(blocks, labels, before, after):
         if label is None:
-            label = block.article or (left if gap < other else right)
+            label = left if gap < other else right
         if label:
             kept.append(block.text)
     return " ".join(kept)

@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 
 import pytest
 
@@ -9,6 +10,9 @@ from dugout.llm import html, topk, urls
 
 LONG = "The story of the river and of the people who live by it is as old as the hills that it runs through, and it is told here in full. "
 
+RUSSIAN = "Река течёт через долину, и люди, которые живут на её берегах, помнят каждое наводнение последних ста лет. " * 2 + "Всё."
+CHINESE = "这条河流穿过山谷，住在两岸的人们记得过去一百年里的每一次洪水，也记得每一座桥是谁修建的，以及它们后来怎样被水冲走。村里的老人常常在晚上讲起这些故事。"
+
 
 @pytest.mark.parametrize("page, text", [
     (None, ""), ("", ""), ("plain words", ""),
@@ -18,12 +22,40 @@ LONG = "The story of the river and of the people who live by it is as old as the
     (f"<main><p>{LONG}</p><aside>More</aside><div class='user-comments'><p>{LONG}</p></div><form>Name</form></main>", LONG.strip()),
     (f"<div id=menu><a>One</a> <a>Two</a></div><div><p>{LONG * 2}</p><p>Brief.</p><p>{LONG * 2}</p></div><div class=cookie-notice>OK?</div>",
      f"{LONG * 2}Brief. {LONG}{LONG}".strip()),
+    *((f"<article class='{name}'><p>{LONG}</p></article>", LONG.strip()) for name in (
+        "content has-sidebar", "no-sidebar", "post social-policy", "main-content with-comments")),
+    (f"<article><p>{LONG}</p><article class=comment>Nice!</article><div class='share-buttons top-2'>Share</div></article>", LONG.strip()),
+    (f"<nav>Меню</nav><div><p>{RUSSIAN}</p></div><footer>Конец</footer>", RUSSIAN),
+    (f"<ul><li><a>首页</a></ul><div>{CHINESE}</div>", CHINESE),
+    (f"<article><p>{LONG}</p><p><a>Source one</a> <a>Source two</a> <a>Source three</a></p></article>", f"{LONG}Source one Source two Source three"),
     ("<![if !IE]><article>a<![endif]> < b</article", "a < b"),
 ])
 def test_main_text(page, text):
     assert html.main_text(page) == text
 
 
+def test_made_up_pages_give_back_their_articles():
+    """Pages put together from blocks whose kind is known."""
+    draw = random.Random(3)
+    for _ in range(200):
+        article = [f"<{tag}>{text}</{tag}>" for tag, text in (
+            (draw.choice(["p", "h2", "li", "blockquote"]), draw.choice([LONG, "Brief.", RUSSIAN, "A <b>bold</b> word", "<a>A source</a>"]))
+            for _ in range(draw.randrange(1, 9)))]
+        around = ["<nav><a>Home</a></nav>", f"<div class=sidebar><p>{LONG}</p></div>", "<footer>Contact</footer>", "<script>x='<p>'</script>",
+                  f"<div id=comments><p>{LONG}</p></div>", f"<p class=cookie-notice>{LONG}</p>", "<p>Loose words</p>"]
+        draw.shuffle(around)
+        cut = draw.randrange(len(around))
+        page = f"<html><body>{''.join(around[:cut])}<article>{''.join(article)}</article>{''.join(around[cut:])}</body></html>"
+        assert html.main_text(page) == " ".join(re.sub("<[^>]*>", "", block).strip() for block in article)
+
+
+def test_empty_table_and_very_long_page(spark):
+    schema = "page_id bigint, url string, html string"
+    assert html.extract_pages(spark.createDataFrame([], schema)).count() == 0
+    long = spark.createDataFrame([(1, "u", f"<article>{'<p>' + LONG + '</p>'}</article>" * 20_000)], schema)
+    assert html.extract_pages(long).first().n_chars == len(LONG) * 20_000 - 1
+
+
 def test_pages_keep_every_row(spark):
     rows = [(1, "u", "<article>é𝄞</article>", 0), (1, None, None, 0), (None, "v", "", 0)]
     pages = spark.createDataFrame(rows, "page_id bigint, url string, html string, n_chars int")
