@@ -88,6 +88,34 @@ def test_leaks_need_consistent_values(spark):
     assert leaks(spark, [same, mixed], [item, None, ""]) == {(0, 0): False}
 
 
+APPLES = "Alice has 5 apples and buys 3 more. Alice gives 2 apples to Bob. How many apples does Alice have?"
+DENSE = "Tom paid Anna 5 dollars and Bob 3 euros for 2 kg of rice."
+CAPITAL = "What is the capital of France?"
+
+
+def test_leaks_with_other_names_few_plain_words_or_a_word_more(spark):
+    """Questions made up for the test, inside longer texts."""
+    around = "The weather was fine. {} Then it rained for days, as people there remember."
+    longer = ITEM.split()
+    longer = " ".join([*longer[:len(longer) // 2], "really", *longer[len(longer) // 2:]])
+    texts = [APPLES.replace("Alice", "Emma"), DENSE, CAPITAL, longer, "The capital of France is old.", "Tom paid Anna and left."]
+    found = leaks(spark, [around.format(t) for t in texts], [APPLES, DENSE, CAPITAL, ITEM])
+    assert found == {(0, 0): False, (1, 1): True, (2, 2): True, (3, 3): True}
+
+
+def test_every_verbatim_copy_is_found_and_nothing_else(spark):
+    """Invented texts, some with an item inside, against a plain search for the items."""
+    rnd = random.Random(6)
+    words = [a + b + c for a in "bdfgklmnprst" for b in "aeiou" for c in ("", "n", "r", "st")] + ["Anna", "Bob", "12", "7", "km"]
+    text = lambda size: " ".join(rnd.choices(words, k=size)).capitalize() + "."
+    items = [text(rnd.choice([5, 7, 9, 15, 40])) for _ in range(60)]
+    documents = [f"{text(30)} {'Loose' if k % 2 else ''} {rnd.choice(items) if k % 3 else ''} {text(20)}" for k in range(300)]
+    documents += documents[:20]
+    expected = {(d, i) for d, document in enumerate(documents) for i, item in enumerate(items) if item in document}
+    found = leaks(spark, documents, items)
+    assert set(found) == expected and all(found.values())
+
+
 def test_leaks_of_empty_tables(spark):
     assert leaks(spark, []) == {}
     assert leaks(spark, ["any text"], []) == {}
