@@ -1,13 +1,15 @@
 """Quality, benchmark leaks, mixing and private data on small rows made up here."""
 
+import hashlib
 import random
 import re
+import time
 
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from dugout.llm import decontaminate, mixing, private, quality
+from dugout.llm import decontaminate, jobs, mixing, private, quality
 from dugout.session import run_dir
 
 DOCS = "doc_id bigint, text string, source string"
@@ -177,7 +179,40 @@ def test_base_spans_equal_plain_search(spark):
         assert [(s.start, s.kind, s.end) for s in row.spans] == plain_spans(texts[row.id]), texts[row.id][:200]
 
 
-def test_terms_that_tell_an_entity_are_found_near_it_only(spark):
+def test_a_million_numbers_take_seconds(spark):
+    """One made-up table of figures, with a card number every thousand rows."""
+    text = "".join(f"{k},{'4111 1111 1111 1111,' if k % 1000 == 0 else ''}" for k in range(1_000_000))
+    started = time.monotonic()
+    spans = spark.createDataFrame([(text,)], "text string").select(private.base_spans(F.col("text")).alias("spans")).first().spans
+    assert [(s.start, s.end) for s in spans] == [m.span() for m in re.finditer("4111 1111 1111 1111", text)]
+    assert time.monotonic() - started < 60
+
+
+def test_short_distant_and_telling_terms(spark):
+    """Kim, far from the invented address, stands with it always and Lee nearly always."""
+    filler = "and so it went on that day as on any other day in the town " * 5
+    rows = [(k, f"{a} Kim {b} Lee {c} {filler} write to k@example.com", "x") for k, (a, b, c) in enumerate(
+        zip(["ask", "for", "with", "by", "from"], ["then", "or", "met", "saw", "not"], ["here", "now", "too", "once", "there"]))]
+    rows += [(10 + k, f"{filler} page {k}", "x") for k in range(200)] + [(500, "see Lee again", "x"), (0, rows[0][1], "x")]
+    documents = spark.createDataFrame(rows, DOCS)
+    clean = private.redact(documents, private.find_private(documents, run_dir(spark, "test"))).collect()
+    clean = {r.doc_id: r.text for r in clean}
+    assert clean[0] == f"ask  then [term] here {filler} write to [email]" and clean[500] == "see Lee again"
+
+
+def test_private_columns(spark, data_root):
+    """The job's counts and digests, worked out from a plain search."""
+    source = f"{data_root}/sf0.001"
+    texts = dict(spark.read.parquet(f"{source}/documents.parquet").select("doc_id", "text").collect())
+    for r in jobs.private_spans(spark, source).collect():
+        plain = plain_spans(texts[r.doc_id] or "")
+        base = ",".join(f"{private.KINDS[kind]}:{start}:{end}" for start, kind, end in plain)
+        assert [r.n_email, r.n_ip, r.n_card, r.n_phone] == [sum(s[1] == k for s in plain) for k in range(4)]
+        assert r.base_sha256 == hashlib.sha256(base.encode()).hexdigest()
+        assert ",".join(s for s in r.spans.split(",") if s.split(":")[0] in private.KINDS[:4]) == base
+
+
+def test_terms_that_tell_an_entity_are_found_with_it_only(spark):
     """An invented address beside the same rare name in different passages."""
     near = ["ask {} zorblax today", "letter from zorblax at {} again", "zorblax wrote: {} is new", "reach zorblax under {} soon"]
     rows = [(k, t.format("z@example.com"), "x") for k, t in enumerate(near)]
