@@ -106,6 +106,13 @@ def test_few_and_large_vectors(spark):
     few = spark.createDataFrame([(0, [1.0]), (1, [2.0])], schema)
     assert [tuple(r) for r in topk.top_k(few, few, 5).orderBy("query_id").collect()] == [(0, 1, 1, 2), (1, 1, 0, 2)]
     assert topk.top_k(few.limit(0), few.limit(0), 5).count() == 0
-    large = spark.createDataFrame([(0, [1e10]), (1, [1e10])], schema)
-    with pytest.raises(Exception, match="too large"):
-        topk.top_k(large, large, 5).collect()
+    for size, product in ((3e8, 9 * 10 ** 16 + 3 * 10 ** 8), (1e10, 2 ** 63 - 1), (-1e300, 2 ** 63 - 1)):
+        large = spark.createDataFrame([(0, [size]), (1, [size + 1])], schema)
+        assert [tuple(r) for r in topk.top_k(large.where("vec_id = 0"), large, 5).collect()] == [(0, 1, 1, product)]
+
+
+def test_queries_that_share_an_id_have_lists_of_their_own(spark):
+    vectors = spark.createDataFrame([(0, [1.0, 0.0]), (0, [0.0, 1.0]), (1, [3.0, 1.0]), (2, [1.0, 4.0]), (2, [1.0, 4.0])],
+                                    "vec_id bigint, vector array<double>")
+    found = sorted(map(tuple, topk.top_k(vectors.where("vec_id = 0"), vectors, 2).collect()))
+    assert found == [(0, 1, 1, 3), (0, 1, 2, 4), (0, 2, 2, 1), (0, 2, 2, 4)]
