@@ -137,8 +137,9 @@ def find_private(documents: DataFrame, work_dir: str, least_contexts: int = 3, g
 def _terms_between(text: Column) -> Column:
     """All words in lower case, each with the words on both sides of it."""
     words = F.split(F.lower(text), r"[^\p{L}]+")
-    beside = F.transform(words, lambda w, i: F.struct(
-        w.alias("term"), F.xxhash64(F.get(words, i - 1), F.get(words, i + 1)).alias("between")))
+    # Zipped, not looked up by place: a lambda would split the text anew for each word.
+    around = F.zip_with(F.concat(F.array(F.lit("")), words), F.slice(words, F.lit(2), F.size(words)), lambda a, b: F.xxhash64(a, b))
+    beside = F.zip_with(words, around, lambda w, b: F.struct(w.alias("term"), b.alias("between")))
     return F.filter(beside, lambda t: t["term"] != "")
 
 
