@@ -12,8 +12,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
-PASSES, RULES_PER_PASS, HASH_BITS = 3, 4000, 16
-_SPREAD = np.uint32(0x9E3779B1)
+RULES_PER_PASS, HASH_BITS = 4000, 16
+_SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
 
 @dataclass
@@ -32,29 +32,25 @@ def compress(ids: np.ndarray, first: int, least: int = 16) -> Grammar:
     symbols = ids.astype(np.uint32)
     rules = [np.zeros((0, 2), np.uint32)]
     free = first
-    for _ in range(PASSES):
-        if len(symbols) < 2:
+    while len(symbols) > 1:
+        pairs = symbols[:-1].astype(np.uint64) << np.uint64(32) | symbols[1:]
+        spots = _spots(pairs)
+        # A pair can only be frequent where its slot is: few are left to be sorted.
+        at = np.flatnonzero((np.bincount(spots, minlength=1 << HASH_BITS) >= least)[spots])
+        spots, pairs = spots[at], pairs[at]
+        values, sizes = np.unique(pairs, return_counts=True)
+        order = np.argsort(sizes, kind="stable")
+        values, sizes = (x[order][sizes[order] >= least] for x in (values, sizes))
+        if not len(values):
             break
-        spots = (symbols[:-1] * _SPREAD + symbols[1:]) * _SPREAD >> np.uint32(32 - HASH_BITS)
-        spots = spots.astype(np.intp)
-        counts = np.bincount(spots, minlength=1 << HASH_BITS)
-        top = np.flatnonzero(counts >= least)
-        top = top[np.argsort(-counts[top], kind="stable")[:RULES_PER_PASS]]
+        # Each slot belongs to its most frequent pair, which is written last.
+        owner, most = np.zeros(1 << HASH_BITS, np.uint64), np.zeros(1 << HASH_BITS, np.int64)
+        owner[_spots(values)], most[_spots(values)] = values, sizes
+        top = np.flatnonzero(most)
+        top = top[np.argsort(-most[top], kind="stable")[:RULES_PER_PASS]]
         name = np.zeros(1 << HASH_BITS, np.uint32)
-        name[top] = 1
-        at = np.flatnonzero(name[spots])
-        spots, pairs = spots[at], symbols[at].astype(np.uint64) << np.uint64(32) | symbols[at + 1]
-        owner = np.zeros(1 << HASH_BITS, np.uint64)
-        owner[spots] = pairs
-        own = owner[spots] == pairs
-        at, spots = at[own], spots[own]
-        counts = np.bincount(spots, minlength=1 << HASH_BITS)
-        top = top[counts[top] >= least]
-        if not len(top):
-            break
-        name[:] = 0
         name[top] = np.arange(free, free + len(top), dtype=np.uint32)
-        new = name[spots]
+        new = np.where(owner[spots] == pairs, name[spots], np.uint32(0))
         at, new = at[new > 0], new[new > 0]
         run = np.flatnonzero(np.diff(at, prepend=-2) > 1)
         first_of_two = (np.arange(len(at)) - np.repeat(run, np.diff(np.append(run, len(at))))) % 2 == 0
@@ -70,6 +66,10 @@ def compress(ids: np.ndarray, first: int, least: int = 16) -> Grammar:
     return grammar
 
 
+def _spots(pairs: np.ndarray) -> np.ndarray:
+    return (pairs * _SPREAD >> np.uint64(64 - HASH_BITS)).astype(np.intp)
+
+
 def _expansions(grammar: Grammar) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all rules, one after the other, and how many each has."""
     count = len(grammar.rules)

@@ -57,7 +57,7 @@ def token_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     rollups.count_tokens(_table(spark, source_dir, "documents"), tokenizer_path(), TOKENIZER).write.parquet(f"{work}/counts")
     counts = spark.read.parquet(f"{work}/counts")
     rollups.commit(rollups.inserts(counts), f"{work}/ledger", "load")
-    rollups.commit(rollups.deletes(rollups.repeated(counts)), f"{work}/ledger", "copies")
+    rollups.commit(rollups.deletes(rollups.repeated(counts, f"{work}/first")), f"{work}/ledger", "copies")
     return rollups.totals(spark, f"{work}/ledger")
 
 
@@ -66,9 +66,10 @@ def token_files(spark: SparkSession, source_dir: str) -> DataFrame:
     return encoded(spark, _table(spark, source_dir, "documents"))
 
 
-def encoded(spark: SparkSession, documents: DataFrame) -> DataFrame:
+def encoded(spark: SparkSession, documents: DataFrame, order: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """Writes ``documents`` as token files by the columns ``order`` and reads back where each one lies."""
     path = f"{run_dir(spark, 'tokens')}/files"
-    tokenfile.write_tokens(documents, path, tokenizer_path(), END_ID, VOCABULARY)
+    tokenfile.write_tokens(documents, path, tokenizer_path(), END_ID, VOCABULARY, order)
     return tokenfile.read_tokens(spark, path, with_ids=False)
 
 

@@ -60,8 +60,10 @@ def near_duplicates(documents: DataFrame, work_dir: str, words: int = 5, percent
     _signatures(texts, words).write.mode("overwrite").parquet(f"{work_dir}/signatures")
     signatures = spark.read.parquet(f"{work_dir}/signatures")
     sets = signatures.select("doc_id", "n_shingles", "set_a", "set_b")
-    classes = (sets.where("n_shingles > 0 and doc_id is not null").groupBy("set_a", "set_b", "n_shingles")
-               .agg(F.min("doc_id").alias("class_id")))
+    # Joined from a stored table, the copies of one text can be shared by several tasks.
+    (sets.where("n_shingles > 0 and doc_id is not null").groupBy("set_a", "set_b", "n_shingles")
+     .agg(F.min("doc_id").alias("class_id")).write.mode("overwrite").parquet(f"{work_dir}/classes"))
+    classes = spark.read.parquet(f"{work_dir}/classes")
 
     candidates = _forest(signatures.join(classes.select(F.col("class_id").alias("doc_id")), "doc_id", "left_semi"))
     regions = connected_components(candidates, f"{work_dir}/regions")

@@ -71,7 +71,11 @@ def totals(spark: SparkSession, ledger: str) -> DataFrame:
                                      added("documents"), added("tokens"))
 
 
-def repeated(counts: DataFrame) -> DataFrame:
-    """Counts of documents whose text an earlier id has too."""
-    first = (counts.where("text_hash is not null").groupBy("text_hash").agg(F.min("doc_id").alias("first_id")))
+def repeated(counts: DataFrame, first_path: str) -> DataFrame:
+    """Counts of documents whose text an earlier id has too. The first id of each
+    text is stored at ``first_path``: joined from there, the copies of one text
+    can be shared by several tasks."""
+    (counts.where("text_hash is not null").groupBy("text_hash").agg(F.min("doc_id").alias("first_id"))
+     .write.mode("overwrite").parquet(first_path))
+    first = counts.sparkSession.read.parquet(first_path)
     return counts.join(first, "text_hash").where("doc_id > first_id").drop("first_id")

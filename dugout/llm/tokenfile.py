@@ -1,6 +1,6 @@
 """Corpora as files of token ids, compressed by a grammar per shard.
 
-``write_tokens`` stores documents in ascending id order. A file is a Parquet
+``write_tokens`` stores documents in ascending id order, or in another one. A file is a Parquet
 table with a row per shard of about SHARD_IDS ids: the ids and lengths of its
 documents, where it begins, and its grammar (see ``grammar``), all as
 little-endian binary. Spark's own writer commits the files, so they can lie
@@ -26,11 +26,12 @@ SHARDS = ("part int, before bigint, n_tokens bigint, doc_ids array<bigint>, doc_
           "first_rule bigint, rules binary, rule_lengths binary, width int, symbols binary")
 
 
-def write_tokens(documents: DataFrame, path: str, tokenizer_path: str, end_id: int, first_rule: int) -> None:
+def write_tokens(documents: DataFrame, path: str, tokenizer_path: str, end_id: int, first_rule: int,
+                 order: tuple[str, ...] = ("doc_id",)) -> None:
     """Encodes ``text`` of every row and ends each document with ``end_id``.
     ``first_rule`` is greater than any id of the vocabulary. A null or empty text
-    is the end id alone. Rows with a null id come first; rows that share an id
-    all stay, in no set order. Other columns are ignored."""
+    is the end id alone. Documents are stored by the columns ``order``, nulls first; rows
+    that share these values all stay, in no set order. Other columns are ignored."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         code, part = encoder(tokenizer_path), TaskContext.get().partitionId()
@@ -47,8 +48,9 @@ def write_tokens(documents: DataFrame, path: str, tokenizer_path: str, end_id: i
         if held:
             yield _shard(part, before, ids, sizes, held, first_rule)
 
-    (documents.select(F.col("doc_id").cast("bigint"), "text").repartitionByRange("doc_id")
-     .sortWithinPartitions("doc_id").mapInArrow(encode, SHARDS).write.mode("overwrite").parquet(path))
+    places = [f"_place_{k}" for k in range(len(order))]
+    (documents.select(F.col("doc_id").cast("bigint"), "text", *(F.col(c).alias(p) for c, p in zip(order, places)))
+     .repartitionByRange(*places).sortWithinPartitions(*places).select("doc_id", "text").mapInArrow(encode, SHARDS).write.mode("overwrite").parquet(path))
 
 
 def _shard(part: int, before: int, ids: list[pa.Array], sizes: list[np.ndarray], held: list[np.ndarray],

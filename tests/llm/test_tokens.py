@@ -53,6 +53,17 @@ def test_grammar_round_trip_and_random_access(ids, start, stop):
     assert expand(grammar, start, stop).tolist() == ids[start:stop]
 
 
+def test_no_frequent_pair_is_left():
+    """A long passage that repeats becomes one symbol; other ids are random."""
+    rnd = np.random.default_rng(5)
+    passage = rnd.integers(0, 40_000, 300)
+    ids = np.concatenate([x for _ in range(64) for x in (passage, rnd.integers(0, 40_000, 5))]).astype(np.uint32)
+    grammar = compress(ids, first=40_000)
+    assert expand(grammar).tolist() == ids.tolist()
+    pairs = grammar.symbols[:-1].astype(np.uint64) << np.uint64(32) | grammar.symbols[1:]
+    assert np.unique(pairs, return_counts=True)[1].max() < 16 and grammar.lengths.max() == 300
+
+
 def test_files_round_trip(spark, encoder, monkeypatch):
     rows = [(7 * k % 40, t, "x") for k, t in enumerate(ODD * 3)]
     path = f"{run_dir(spark, 'test')}/files"
@@ -83,7 +94,7 @@ def test_totals_follow_inserts_deletes_and_revisions(spark, encoder):
     ledger = run_dir(spark, "ledger")
     for _ in range(2):
         rollups.commit(rollups.inserts(counts), ledger, "load")
-        rollups.commit(rollups.deletes(rollups.repeated(counts)), ledger, "copies")
+        rollups.commit(rollups.deletes(rollups.repeated(counts, f"{ledger}-first")), ledger, "copies")
         rollups.commit(rollups.revisions(counts.where("doc_id = 4"), changed), ledger, "revised")
         found = {(r.source, r.lang): (r.documents, r.tokens) for r in rollups.totals(spark, ledger).collect()}
         size = lambda t: len(whole(encoder, t))
