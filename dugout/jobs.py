@@ -22,9 +22,9 @@ from dugout.operators import profile
 from dugout.operators.relational import sample_head
 from dugout.operators.temporal import month_range
 from dugout.pipeline import League
-from dugout.plans import checks, ingest, league, reports, scoring, seasons, staging
+from dugout.plans import checks, ingest, league, reconcile, reports, scoring, seasons, staging, strength
 from dugout.schemas import BOX_SCORE_SCHEMA, GAME_TYPES_SCHEMA, PLAYER_INFO_SCHEMA, SCHEDULE_SCHEMA
-from dugout.sources import tables
+from dugout.sources import tables, transfer
 
 log = logging.getLogger(__name__)
 
@@ -570,6 +570,58 @@ def next_season_projection(spark: SparkSession, source_dir: str, season: int | N
     return seasons.next_season_projection(points, season)
 
 
+def pro_team_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pro teams per season rated by run margin and the strength of their opponents."""
+    return strength.pro_team_ratings(_league(spark, source_dir, "pro_team_ratings").staged_schedule)
+
+
+def best_weekly_lineups(spark: SparkSession, source_dir: str, slots: dict[str, int] | None = None) -> DataFrame:
+    """What each fantasy team could have scored in each week with its best lineup. The
+    lineups are stored as a table. ``slots`` gives the number of slots per position
+    (default: one for each position that the registry names)."""
+    lg = _league(spark, source_dir, "best_weekly_lineups")
+    if slots is None:
+        named = lg.player_list.select(F.explode("positions").alias("position")).where("position IS NOT NULL").distinct()
+        slots = {r.position: 1 for r in named.collect()}
+    weeks = lg.materialize(reports.team_player_weeks(lg.stored_lines, lg.stored_roster, lg.roster_bounds), "player_weeks")
+    lineups = lg.materialize(strength.best_lineups(weeks, lg.player_list, slots), "best_lineups")
+    return strength.best_weekly_lineups(weeks, lineups)
+
+
+def season_exports(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The flagship table as CSV files by season for spreadsheets, and a manifest of
+    what the files hold. In a fixed ``out_dir`` a rerun replaces both."""
+    lg = _league(spark, source_dir, "season_exports", out_dir=out_dir)
+    files = transfer.export_seasons(lg.fantasy_box_scores, lg.path("season_csv"))
+    return lg.materialize(transfer.season_manifest(files), "season_manifest")
+
+
+# ---- reconciliation ---------------------------------------------------------
+
+def score_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each final game's score in the schedule against the runs of its box score."""
+    lg = _league(spark, source_dir, "score_reconciliation")
+    return reconcile.score_reconciliation(lg.current_schedule, lg.latest_box_scores)
+
+
+def owner_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each player's owner and salary from the transaction log against the league's
+    player extract."""
+    lg = _league(spark, source_dir, "owner_reconciliation")
+    return reconcile.owner_reconciliation(lg.transaction_ledger, tables.conform(lg.feed("player_info"), PLAYER_INFO_SCHEMA))
+
+
+def matchup_corrections(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Weekly matchups as they stood when the week closed and as they stand now."""
+    lg = _league(spark, source_dir, "matchup_corrections")
+    in_time = reports.latest_statistics(reconcile.landed_in_time(lg.daily_box_scores))
+    lines = {"closed": lg.materialize(reports.scored_lines(in_time, lg.current_schedule), "closed_lines"),
+             "final": lg.stored_lines}
+    closed, final = (lg.materialize(reports.team_weekly_points(rows, lg.stored_roster, lg.roster_bounds), f"{name}_points")
+                     for name, rows in lines.items())
+    return reconcile.matchup_corrections(lg.feed("league_matchups"), closed, final)
+
+
 # ---- profiles ---------------------------------------------------------------
 
 def describe_numeric(spark: SparkSession, source_dir: str) -> DataFrame:

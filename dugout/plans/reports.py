@@ -223,6 +223,13 @@ def team_weekly_points(lines: DataFrame, roster: DataFrame, bounds=None) -> Data
         F.count(F.lit(1)).alias("lines"), points_sum("points").alias("points"))
 
 
+def team_player_weeks(lines: DataFrame, roster: DataFrame, bounds=None) -> DataFrame:
+    """Points of each player for each fantasy team per week (Monday start)."""
+    owned = _distinct_owned(lines, roster, bounds)
+    return owned.groupBy(F.col("owner_id").alias("team_id"), week_start("game_date").alias("week_start"),
+                         "player_id").agg(points_sum("points").alias("points"))
+
+
 def team_payroll_history(ledger: DataFrame) -> DataFrame:
     """Running payroll and roster size of each team after each date."""
     daily = (ledger.where(F.col("team_id").isNotNull() & F.col("date").isNotNull())

@@ -189,7 +189,7 @@ def read_partitions(spark: SparkSession, path: str, keys: list[str],
 
 
 @F.pandas_udf(T.BooleanType())
-def _holds_no_rows(content: pd.Series) -> pd.Series:
+def holds_no_rows(content: pd.Series) -> pd.Series:
     """Whether each file is sound Parquet without rows."""
     def empty(data: bytes) -> bool:
         try:
@@ -212,7 +212,7 @@ def unreadable_files(spark: SparkSession, path: str, keys: list[str], schema: T.
              .load([f"{path}/{PARTITION}={day}" for day in days]))
     read = rows.select(F.col("_metadata.file_path").alias("file")).distinct()
     silent = files.withColumn("file", F.col("_metadata.file_path")).join(read, "file", "left_anti")
-    return sorted(r.path for r in silent.where(~_holds_no_rows("content")).select("path").collect())
+    return sorted(r.path for r in silent.where(~holds_no_rows("content")).select("path").collect())
 
 
 def partition_report(spark: SparkSession, path: str, keys: list[str], schema: T.StructType) -> DataFrame:
@@ -230,7 +230,7 @@ def partition_report(spark: SparkSession, path: str, keys: list[str], schema: T.
     if silent:
         files = (spark.read.format("binaryFile").option("basePath", path).option("ignoreCorruptFiles", "true")
                  .load([f"{path}/{PARTITION}={day}" for day in silent]))
-        empty = dict(files.where(_holds_no_rows("content")).groupBy(PARTITION).count().collect())
+        empty = dict(files.where(holds_no_rows("content")).groupBy(PARTITION).count().collect())
         damaged = {day for day in silent if empty.get(day, 0) < len(stored[day])}
         log.warning("unreadable partitions of %s: %s", path, ", ".join(sorted(damaged)))
     found = [(day, "read", n) for day, n in counts.items()] + [(day, "unreadable", 0) for day in damaged]
