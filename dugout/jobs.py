@@ -22,7 +22,7 @@ from dugout.operators import profile
 from dugout.operators.relational import sample_head
 from dugout.operators.temporal import month_range
 from dugout.pipeline import League
-from dugout.plans import checks, ingest, league, reconcile, reports, scoring, seasons, staging, strength
+from dugout.plans import checks, ingest, league, odds, reconcile, reports, scoring, seasons, staging, strength
 from dugout.schemas import BOX_SCORE_SCHEMA, GAME_TYPES_SCHEMA, PLAYER_INFO_SCHEMA, SCHEDULE_SCHEMA
 from dugout.sources import tables, transfer
 
@@ -80,6 +80,17 @@ def daily_ingest_run(spark: SparkSession, source_dir: str,
     return staging.ingest_days(spark, lg, *run_days(lg, first_day, last_day))
 
 
+def import_day_files(spark: SparkSession, store_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Move an older store, one loosely typed file per day in ``store_dir``'s folders
+    ``schedule`` and ``box_scores``, into typed tables by day, so that its history needn't be
+    fetched again. Files that can't be read are logged and left out. Returns the
+    imported box scores."""
+    lg = _league(spark, store_dir, "import_day_files", out_dir=out_dir)
+    for name, schema in (("schedule", SCHEDULE_SCHEMA), ("box_scores", BOX_SCORE_SCHEMA)):
+        transfer.import_day_files(spark, f"{lg.source_dir}/{name}", schema, lg.path(f"daily_{name}"))
+    return tables.read_table(spark, lg.path("daily_box_scores"), BOX_SCORE_SCHEMA)
+
+
 def staged_schedule(spark: SparkSession, source_dir: str, months: list[str] | None = None,
                     out_dir: str | None = None) -> DataFrame:
     """Daily schedule compacted by month, then whole, ordered by load time.
@@ -588,6 +599,16 @@ def best_weekly_lineups(spark: SparkSession, source_dir: str, slots: dict[str, i
     return strength.best_weekly_lineups(weeks, lineups)
 
 
+def season_title_odds(spark: SparkSession, source_dir: str, season: int | None = None,
+                      cutoff: dt.date | None = None) -> DataFrame:
+    """Each fantasy team's chance of finishing ``season`` (default: the latest) first, as
+    seen on the day ``cutoff`` (default: its 1 August)."""
+    lg = _league(spark, source_dir, "season_title_odds")
+    results = lg.materialize(team_head_to_head(spark, source_dir), "team_head_to_head")
+    season = season or results.agg(F.max(F.year("week_start"))).first()[0] or lg.load_time.year
+    return odds.season_title_odds(results, season, cutoff or dt.date(season, 8, 1))
+
+
 def season_exports(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """The flagship table as CSV files by season for spreadsheets, and a manifest of
     what the files hold. In a fixed ``out_dir`` a rerun replaces both."""

@@ -126,23 +126,17 @@ def ownership_stints(lines: DataFrame, roster: DataFrame, bounds=None) -> DataFr
         lines.where(F.col("game_date").isNotNull()), hist, "player_id", "game_date",
         "_i_effective_date", "_i_expiration_date", bounds=bounds,
         history_key="_i_player_id")
-    per_interval = (joined.where(F.col("_i_effective_date").isNotNull())
-                    .groupBy(*[f"_i_{c}" for c in INTERVAL_COLUMNS if c != "player_id"],
-                             F.col("player_id").alias("_i_player_id"))
-                    .agg(F.count(F.lit(1)).alias("games"),
-                         points_sum("points").alias("points")))
-    cond = None
-    for c in INTERVAL_COLUMNS:
-        term = stints[c].eqNullSafe(per_interval[f"_i_{c}"])
-        cond = term if cond is None else cond & term
-    out = stints.join(per_interval, cond, "left")
+    inside = joined.where(F.col("_i_effective_date").isNotNull()).select(
+        *[F.col("player_id" if c == "player_id" else f"_i_{c}").alias(c) for c in INTERVAL_COLUMNS],
+        F.lit(1).alias("games"), "points")
+    # Each interval also stands for itself with no game, so none needs a join back.
+    without = stints.select(*INTERVAL_COLUMNS, F.lit(0).alias("games"), F.lit(0).cast(POINTS_TYPE).alias("points"))
+    totals = inside.unionByName(without).groupBy(*INTERVAL_COLUMNS).agg(
+        F.sum("games").alias("games"), points_sum("points").alias("points"))
     days = (F.unix_micros(F.col("expiration_date").cast("timestamp"))
             - F.unix_micros(F.col("effective_date").cast("timestamp"))) / F.lit(86400e6)
-    return out.select("player_id", "team_id", "effective_date", "expiration_date",
-                      days.cast("double").alias("days"),
-                      F.coalesce("games", F.lit(0)).cast("bigint").alias("games"),
-                      F.coalesce("points", F.lit(0).cast(POINTS_TYPE)).cast(POINTS_TYPE)
-                      .alias("points"))
+    return totals.select("player_id", "team_id", "effective_date", "expiration_date",
+                         days.cast("double").alias("days"), "games", "points")
 
 
 def salary_increase_by_season(ledger: DataFrame) -> DataFrame:

@@ -201,18 +201,25 @@ def holds_no_rows(content: pd.Series) -> pd.Series:
 
 
 def unreadable_files(spark: SparkSession, path: str, keys: list[str], schema: T.StructType) -> list[str]:
-    """The files of the listed days that can't be read. Only files that gave no
-    row are opened again, by the executors, to tell damage from emptiness."""
+    """The files of the listed days that can't be read."""
     days = sorted(set(keys) & set(stored_files(spark, path)))
     if not days:
         return []
     rows = (spark.read.schema(T.StructType([f for f in schema.fields if f.name != PARTITION]))
             .option("ignoreCorruptFiles", "true").parquet(*[f"{path}/{PARTITION}={day}" for day in days]))
-    files = (spark.read.format("binaryFile").option("ignoreCorruptFiles", "true")
-             .load([f"{path}/{PARTITION}={day}" for day in days]))
-    read = rows.select(F.col("_metadata.file_path").alias("file")).distinct()
-    silent = files.withColumn("file", F.col("_metadata.file_path")).join(read, "file", "left_anti")
-    return sorted(r.path for r in silent.where(~holds_no_rows("content")).select("path").collect())
+    return damaged_files(rows, [f"{path}/{PARTITION}={day}" for day in days])
+
+
+def damaged_files(rows: DataFrame, folders: list[str]) -> list[str]:
+    """The files below ``folders`` that gave no row to ``rows``, a scan of them that skips
+    unreadable files, and are not sound Parquet either. Only silent files are opened."""
+    binary = rows.sparkSession.read.format("binaryFile")
+    file = F.col("_metadata.file_path").alias("file")
+    silent = binary.load(folders).select("path", file).join(rows.select(file).distinct(), "file", "left_anti")
+    paths = [r.path for r in silent.select("path").collect()]
+    if not paths:
+        return []
+    return sorted(r.path for r in binary.load(paths).where(~holds_no_rows("content")).select("path").collect())
 
 
 def partition_report(spark: SparkSession, path: str, keys: list[str], schema: T.StructType) -> DataFrame:
