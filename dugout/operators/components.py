@@ -4,8 +4,9 @@ Alternates two steps until the edges stop changing: every node's larger
 neighbours are linked to the node's smallest neighbour, then its smaller
 ones are. Chains at least halve each time, so the number of rounds grows with
 the logarithm of the longest path, not with its length. Minima are plain
-map-side combined aggregates and are joined back, so a node with very many
-neighbours is a splittable hot join key rather than one large group.
+map-side combined aggregates, stored before they are joined back: Spark splits a hot
+key only if both sides come from a shuffle of their own, so that is how a node with very
+many neighbours is shared by several tasks.
 """
 
 from __future__ import annotations
@@ -34,22 +35,28 @@ def connected_components(edges: DataFrame, work_dir: str) -> DataFrame:
             return links.select(F.col("hi").alias("node"), F.col("lo").alias("component")).unionByName(
                 links.select(F.col("lo").alias("node"), F.col("lo").alias("component"))).distinct()
         before, step = after, step + 1
-        links = _link_smaller(_link_larger(links))
+        links = _link_smaller(_link_larger(links, f"{path}-larger"), f"{path}-smaller")
 
 
-def _link_larger(links: DataFrame) -> DataFrame:
+def _stored(table: DataFrame, path: str) -> DataFrame:
+    table.write.mode("overwrite").parquet(path)
+    return table.sparkSession.read.parquet(path)
+
+
+def _link_larger(links: DataFrame, path: str) -> DataFrame:
     """Each node hands its larger neighbours over to the least of its neighbours and itself."""
     both = links.select(F.col("hi").alias("node"), F.col("lo").alias("other")).unionByName(
         links.select(F.col("lo").alias("node"), F.col("hi").alias("other")))
     least = both.groupBy("node").agg(F.min("other").alias("least"))
-    least = least.select("node", F.least("node", "least").alias("least"))
-    return (both.where("other > node").join(least, "node")
-            .select(F.col("other").alias("hi"), F.col("least").alias("lo")).distinct())
+    least = _stored(least.select("node", F.least("node", "least").alias("least")), f"{path}/least")
+    # A link's smaller end hands over its larger one.
+    moved = links.join(least.withColumnRenamed("node", "lo"), "lo").select("hi", F.col("least").alias("lo"))
+    return _stored(moved.distinct(), f"{path}/links")
 
 
-def _link_smaller(links: DataFrame) -> DataFrame:
+def _link_smaller(links: DataFrame, path: str) -> DataFrame:
     """Each node hands its smaller neighbours, and itself, over to the least of them."""
-    least = links.groupBy("hi").agg(F.min("lo").alias("least"))
+    least = _stored(links.groupBy("hi").agg(F.min("lo").alias("least")), f"{path}/least")
     moved = (links.join(least, "hi").where("lo > least")
              .select(F.col("lo").alias("hi"), F.col("least").alias("lo")))
     return moved.unionByName(least.select("hi", F.col("least").alias("lo"))).distinct()
