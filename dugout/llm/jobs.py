@@ -82,7 +82,7 @@ def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Whether each page's url is allowed, and by which site rule."""
-    return urls.judge_urls(_table(spark, source_dir, "pages"), urls.default_rules(spark))
+    return urls.judge_urls(_table(spark, source_dir, "pages"), urls.default_rules(spark), run_dir(spark, "urls"))
 
 
 def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:

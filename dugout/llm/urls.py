@@ -44,7 +44,7 @@ def default_rules(spark: SparkSession) -> DataFrame:
         F.concat(F.lit(r"(?<![a-z0-9])\Q"), "rule", F.lit(r"\E(?![a-z0-9])")).alias("pattern")))
 
 
-def judge_urls(pages: DataFrame, rules: DataFrame) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: DataFrame, work_dir: str) -> DataFrame:
     """``page_id``, ``host``, ``path``, ``rule`` (the longest site rule that fits, else
     null) and ``verdict``: that rule's, else ``block`` if a phrase rule fits, else
     ``allow``.
@@ -52,7 +52,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame) -> DataFrame:
     ``rules`` has ``rule`` (a literal text that urls it fits must contain whole
     tokens of), ``pattern``, ``verdict`` and ``site``; rules without a token are
     ignored. Every page gives one row, also with a null id or url and where rows
-    repeat; each distinct host and path is judged once."""
+    repeat; each distinct host and path is judged once. The verdicts are stored below
+    ``work_dir``: joined from there, the pages of one address can be shared by several tasks."""
     places = pages.select("page_id", host("url").alias("host"), path("url").alias("path"))
     address = F.concat("host", "path")
     tokens = places.select("host", "path").distinct().select("host", "path", F.explode(_tokens(address)).alias("token"))
@@ -65,6 +66,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame) -> DataFrame:
     longest = F.max(F.when(F.col("site"), F.struct(F.length("rule").alias("length"), "rule", "verdict")))
     judged = fits.groupBy("host", "path").agg(
         longest.alias("site"), F.max(F.when(~F.col("site"), F.col("verdict"))).alias("phrase"))
+    judged.write.mode("overwrite").parquet(f"{work_dir}/judged")
+    judged = pages.sparkSession.read.parquet(f"{work_dir}/judged")
     return places.join(judged, ["host", "path"], "left").select(
         "page_id", "host", "path", F.col("site.rule").alias("rule"),
         F.coalesce("site.verdict", "phrase", F.lit("allow")).alias("verdict"))

@@ -7,6 +7,7 @@ import re
 import pytest
 
 from dugout.llm import html, topk, urls
+from dugout.session import run_dir
 
 LONG = "The story of the river and of the people who live by it is as old as the hills that it runs through, and it is told here in full. "
 
@@ -78,7 +79,8 @@ URLS = {
 
 def test_url_verdicts(spark):
     rows = [(k % 9, u, "x") for k, u in enumerate(URLS)] * 2
-    found = urls.judge_urls(spark.createDataFrame(rows, "page_id bigint, url string, rule string"), urls.default_rules(spark))
+    found = urls.judge_urls(spark.createDataFrame(rows, "page_id bigint, url string, rule string"), urls.default_rules(spark),
+                            run_dir(spark, "test"))
     found = sorted((r.page_id, r.host, r.path, r.rule or "", r.verdict) for r in found.collect())
     assert found == sorted((i, h, p, r or "", v) for i, u, _ in rows for h, p, r, v in [URLS[u]])
 
