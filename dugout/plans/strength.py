@@ -3,6 +3,8 @@ that fantasy teams could have fielded."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -41,16 +43,34 @@ def pro_team_ratings(schedule: DataFrame) -> DataFrame:
 
 def _rate(pairs: pd.DataFrame) -> pd.DataFrame:
     teams, own = np.unique(pairs.team_id, return_inverse=True)
-    met = np.zeros((len(teams), len(teams)))
-    met[own, np.searchsorted(teams, pairs.other)] = pairs.games
-    games, margins = met.sum(1), np.bincount(own, pairs.margin)
-    # Of all solutions the shortest one has mean 0 within each linked group.
-    rating = np.linalg.lstsq(np.diag(games) - met, margins, rcond=None)[0]
-    numbers = {"margin": margins / games, "schedule_strength": met @ rating / games, "rating": rating}
+    other, met = np.searchsorted(teams, pairs.other), pairs.games.to_numpy(float)
+    games, margins = np.bincount(own, met), np.bincount(own, pairs.margin)
+
+    def of_opponents(rating: np.ndarray) -> np.ndarray:
+        return np.bincount(own, met * rating[other], len(teams))
+
+    rating = _solve(lambda x: games * x - of_opponents(x), margins)
+    numbers = {"margin": margins / games, "schedule_strength": of_opponents(rating) / games, "rating": rating}
     return pd.DataFrame({"season": pairs.season.iloc[0], "team_id": teams, "games": games.astype(np.int64),
                          **{name: x.round(6) + 0.0 for name, x in numbers.items()}})
 
 
+def _solve(times: Callable[[np.ndarray], np.ndarray], target: np.ndarray) -> np.ndarray:
+    """The shortest solution of ``times(x) = target`` by conjugate gradients, which need no
+    matrix, so memory grows with the pairs of teams that met. The shortest one
+    has mean 0 within each linked group."""
+    found, rest = np.zeros(len(target)), target.astype(float)
+    step, size = rest.copy(), rest @ rest
+    enough = size * 1e-26
+    while size > enough:
+        moved = times(step)
+        length = size / (step @ moved)
+        found, rest = found + length * step, rest - length * moved
+        size, before = rest @ rest, size
+        step = rest + size / before * step
+    return found
+
+
 def best_lineups(player_weeks: DataFrame, players: DataFrame, slots: dict[str, int]) -> DataFrame:
     """The filled slots of each team's best lineup in each week. ``player_weeks`` has the
     points of every player for a team and week, ``slots`` the number of slots per

@@ -4,8 +4,11 @@ Every name, id and number is made up for the test."""
 import datetime as dt
 import itertools
 import random
+import tracemalloc
 from decimal import Decimal as D
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -85,6 +88,21 @@ def test_ratings_hold_for_every_team(spark):
     assert sum(got[t].rating for t in (3, 4, 5, 6)) == pytest.approx(0, abs=4e-6)
 
 
+def test_ratings_of_many_teams_take_little_memory():
+    """A ring of 20,000 teams in groups of four; a table of all pairs would take 3 GB."""
+    ids = np.arange(20_000)
+    there, back = ids, ids - ids % 4 + (ids + 1) % 4
+    pairs = pd.DataFrame({"season": "2024", "team_id": [*there, *back], "other": [*back, *there], "games": 1,
+                          "margin": [*(ids % 4 + 1), *-(ids % 4 + 1)]})
+    tracemalloc.start()
+    got = strength._rate(pairs)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 100e6
+    assert np.allclose(got.rating, got.margin + got.schedule_strength, atol=2e-6)
+    assert np.allclose(got.rating.to_numpy().reshape(-1, 4).sum(1), 0, atol=4e-6)
+
+
 def test_seated_players_equal_the_best_of_all_lineups():
     rnd = random.Random(2)
     for _ in range(200):
