@@ -4,6 +4,8 @@ scans read only the columns and days they need."""
 import tempfile
 
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from dugout.pipeline import League
 from dugout.plans import checks, reports
@@ -56,3 +58,14 @@ def test_listed_days_are_pruned_at_the_scan(spark, lg):
     plan = plan_of(df)
     assert "PartitionFilters: [" in plan and "partition_key" in plan.split("PartitionFilters")[1]
     assert len(df.inputFiles()) <= 2 * len(days)
+
+
+def test_window_over_a_large_table_is_shared_by_tasks(spark):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "1")
+    try:
+        rows = spark.range(2_000_000).select("id", (F.col("id") % 1000).alias("key"))
+        numbered = rows.withColumn("n", F.row_number().over(Window.partitionBy("key").orderBy("id")))
+        assert numbered.where("n % 2 = 0").select(F.spark_partition_id()).distinct().count() > 1
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
