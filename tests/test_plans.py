@@ -1,6 +1,7 @@
 """Physical plans: range joins stay hash joins, models run without Python,
 scans read only the columns and days they need."""
 
+import re
 import tempfile
 
 import pytest
@@ -69,3 +70,8 @@ def test_window_over_a_large_table_is_shared_by_tasks(spark):
         assert numbered.where("n % 2 = 0").select(F.spark_partition_id()).distinct().count() > 1
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_payloads_are_shuffled_once_to_be_compared(lg):
+    plan = plan_of(checks.payload_corrections(lg.daily_box_scores))
+    assert len(re.findall(r"Exchange hashpartitioning\(game_pk#\d+L, player_id#\d+L", plan)) == 1
