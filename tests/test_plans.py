@@ -51,6 +51,13 @@ def test_line_reports_prune_unused_columns(lg):
     assert scans and all("fullName" not in s and "battingOrder" not in s for s in scans)
 
 
+def test_latest_lines_are_chosen_before_games_are_joined(lg):
+    for df in (lg.latest_box_scores, lg.lines):
+        plan = df._jdf.queryExecution().optimizedPlan().toString()
+        choice = re.search(r"windowspecdefinition\(game_pk#\d+L, player_id#\d+L.*?Relation", plan, re.DOTALL)
+        assert choice and "Join" not in choice[0]
+
+
 def test_listed_days_are_pruned_at_the_scan(spark, lg):
     path = f"{tempfile.mkdtemp(prefix='dugout-plan-')}/daily"
     tables.write_partitions(lg.daily_box_scores, path)
