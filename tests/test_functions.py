@@ -1,8 +1,10 @@
 """Column-name rules, timestamp parsing and scalar helpers on edge cases."""
 
 import datetime as dt
+import time
 
 import pytest
+from pyspark.sql import functions as F
 
 from dugout.functions.names import sanitize, snake_case
 from dugout.functions.scalars import (
@@ -73,3 +75,15 @@ def test_season_label(spark):
                                "s string, n int")
     assert [r[0] for r in df.select(season_label("s", "n")).collect()] == [
         "2024.1", ".1", "2024.", "."]
+
+
+def test_integers_written_with_a_point_do_not_fail_a_cast_each(spark):
+    def seconds(number):
+        rows = spark.range(0, 100_000, numPartitions=1).select(F.concat((F.col("id") % 9).cast("string"), F.lit(".0")).alias("v"))
+        start = time.perf_counter()
+        assert rows.select(F.sum(number("v"))).first()[0] > 0
+        return time.perf_counter() - start
+
+    tried, read = (min(seconds(number) for _ in range(3)) for number in (
+        lambda v: F.coalesce(F.col(v).try_cast("int"), F.lit(1)), integer_from_text))
+    assert read < tried
