@@ -190,6 +190,21 @@ def test_fetch_by_key_statuses(spark):
     assert all("payload unavailable" in r.error for r in got if r.status == "error")
 
 
+def test_fetched_keys_come_in_order_and_in_few_frames(spark):
+    """A task fetches neighbours one after another, and their rows reach Spark together."""
+    before = {"key": None}
+
+    def fetch(key):
+        steps, before["key"] = key - (before["key"] or key - 1), key
+        return pd.DataFrame({"steps": [steps]})
+
+    keys = spark.range(400).select(F.col("id").alias("key"))
+    got = extracts.fetch_by_key(keys, "key", fetch, T.StructType.fromDDL("key bigint, steps bigint"), max_parallel=4)
+    assert Counter(r.steps for r in got.collect()) == {1: 400}
+    frames = extracts._calling(lambda key: (None, fetch(key)), ["key"], ["key", "steps"])(iter([pd.DataFrame({"key": range(400)})]))
+    assert [len(frame) for frame in frames] == [400, 0]
+
+
 def test_split_player_tables(spark, data_root):
     from dugout.schemas import PLAYER_INFO_SCHEMA
 
