@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from dugout.functions.scalars import POINTS_TYPE
 from dugout.plans.seasons import league_season_standings
 
+#: Parts that the drawn seasons are shared out in, by team.
+PARTS = 200
+
 
 def season_title_odds(results: DataFrame, season: int, cutoff: dt.date, runs: int = 10_000) -> DataFrame:
     """Expected wins (a tie is half a win) and the chance of finishing first for each team.
@@ -18,8 +21,8 @@ def season_title_odds(results: DataFrame, season: int, cutoff: dt.date, runs: in
     scores as in one of its played matchups, picked at random, or 0 if it has none.
     Expected wins are exact. The season is played out ``runs`` times for the odds, which
     10,000 runs give to within 0.02. Draws are hashes of run and matchup, so a
-    repeated or resumed run gives the same odds, and every matchup is
-    spread over the runs by itself."""
+    repeated or resumed run gives the same odds. A team's matchups are brought together before
+    they are drawn, so that only the winners of the runs move between tasks."""
     games = results.where(F.year("week_start") == season)
     played, left = games.where(F.col("week_start") < F.lit(cutoff)), games.where(F.col("week_start") >= F.lit(cutoff))
     record = league_season_standings(played).select(
@@ -42,24 +45,28 @@ def season_title_odds(results: DataFrame, season: int, cutoff: dt.date, runs: in
                                                (F.sum("halves") / 2).alias("expected_wins"))
 
     every_run = F.explode(F.sequence(F.lit(1), F.lit(runs))).alias("run")
-    drawn = left.select("*", every_run).select("run", "home_team_id", "away_team_id", *(_draw(s) for s in ("home", "away")))
-    drawn = drawn.select("run", F.explode(F.array(_side("home", _halves("home", "away"), "home_points"),
-                                                  _side("away", _halves("away", "home"), "away_points"))).alias("s"))
-    seasons = drawn.select("run", "s.team_id", F.lit(1).alias("games"), "s.halves", "s.points").unionByName(record.select("*", every_run))
-    final = seasons.groupBy("run", "team_id").agg(
+    sides = F.explode(F.array(*(F.struct(F.col(f"{side}_team_id").alias("team_id"), F.lit(side).alias("side")) for side in ("home", "away"))))
+    plays = left.select("*", sides.alias("s")).select("*", "s.*").drop("s").unionByName(record, allowMissingColumns=True)
+    drawn = plays.repartition(PARTS, "team_id").select("*", every_run).select(
+        "run", "team_id", "side", "games", "halves", "points", *(_draw(s) for s in ("home", "away")))
+    home, away = F.col("side") == "home", F.col("side") == "away"
+    seasons = drawn.select(
+        "run", "team_id", F.coalesce("games", F.lit(1)).alias("games"),
+        F.when(home, _halves("home", "away")).when(away, _halves("away", "home")).otherwise(F.col("halves")).alias("halves"),
+        F.when(home, F.col("home_points")).when(away, F.col("away_points")).otherwise(F.col("points")).alias("points"))
+    final = seasons.groupBy("team_id", "run").agg(
         F.struct((F.sum("halves") / (2 * F.sum("games"))).alias("share"), F.sum("points").alias("points")).alias("finish"))
     run = Window.partitionBy("run")
-    first = final.withColumn("best", F.max("finish").over(run)).where("finish = best")
+    first = final.withColumn("place", F.rank().over(run.orderBy(F.desc("finish")))).where("place = 1")
     titles = first.withColumn("title", 1 / F.count(F.lit(1)).over(run)).groupBy("team_id").agg((F.sum("title") / runs).alias("odds"))
     return expected.join(titles, "team_id", "left").select(
         F.lit(str(season)).alias("season"), "team_id", "games_played", "games_left", "expected_wins",
         F.coalesce("odds", F.lit(0.0)).alias("title_odds"))
 
 
-def _side(side: str, halves: Column, points: str | None = None) -> Column:
+def _side(side: str, halves: Column) -> Column:
     """A team's part in a matchup; a win is two halves."""
-    columns = [F.col(f"{side}_team_id").alias("team_id"), halves.alias("halves")]
-    return F.struct(*columns, *([F.col(points).alias("points")] if points else []))
+    return F.struct(F.col(f"{side}_team_id").alias("team_id"), halves.alias("halves"))
 
 
 def _halves(own: str, other: str) -> Column:

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import itertools
+import re
 from decimal import Decimal as D
 
 import pytest
@@ -14,12 +15,16 @@ PLAYED = [(APRIL, 1, 2, 9, 4), (APRIL, 3, 4, 5, 5), (MAY, 2, 1, 7, 3), (MAY, 3,
 LEFT = [(AUGUST, 1, 3), (AUGUST, 2, 4), (LATE, 1, 5)]
 
 
-def odds(spark, late_points):
+def title_odds(spark, late_points):
     rows = [(w, h, a, D(x), D(y), h if x > y else a if y > x else None) for w, h, a, x, y in PLAYED]
     rows += [(*game, D(late_points), D(0), game[1]) for game in LEFT] + [(dt.date(2023, 4, 3), 1, 9, D(1), D(0), 1)]
     results = spark.createDataFrame(rows, "week_start date, home_team_id bigint, away_team_id bigint, home_points decimal(18,4), "
                                           "away_points decimal(18,4), winner_team_id bigint")
-    return {r.team_id: tuple(r) for r in season_title_odds(results, 2024, CUTOFF).collect()}
+    return season_title_odds(results, 2024, CUTOFF)
+
+
+def odds(spark, late_points):
+    return {r.team_id: tuple(r) for r in title_odds(spark, late_points).collect()}
 
 
 def every_ending():
@@ -50,3 +55,10 @@ def test_odds_equal_every_ending(spark):
         assert (played, left) == {1: (2, 2), 5: (0, 1)}.get(team, (2, 1))
     assert sum(r[4] for r in got.values()) == pytest.approx(7) and sum(r[5] for r in got.values()) == pytest.approx(1)
     assert odds(spark, 99) == got
+
+
+def test_drawn_matchups_stay_with_their_team(spark):
+    plan = title_odds(spark, 1)._jdf.queryExecution().executedPlan().toString()
+    dealt = re.findall(r"Exchange hashpartitioning\((.*?), \d+\).*\n(.*)", plan)
+    assert not [keys for keys, _ in dealt if "run#" in keys and "team_id#" in keys]
+    assert all("WindowGroupLimit" in below for keys, below in dealt if keys.startswith("run#"))
