@@ -144,6 +144,14 @@ def test_exported_rows_come_back(spark):
     assert manifest == dict.fromkeys(("2024", None, ""), (len(names), len(names), len(names) - 1, D("1.5") * len(names)))
 
 
+def test_exported_files_are_small(spark):
+    path = run_dir(spark, "test-export")
+    table = spark.range(20_000).select(F.lit("2024").alias("season"), *(F.lit(D("0.0000")).alias(f"points_{k}") for k in range(20)))
+    assert transfer.export_seasons(table, path).count() == 20_000
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).where("path LIKE '%.csv%'")
+    assert files.agg(F.sum("length")).first()[0] < 20_000 * 20
+
+
 def test_imported_day_files(spark, tmp_path):
     """One day holds whole numbers, the next floating ones; a third file is damaged."""
     source, path = str(tmp_path), run_dir(spark, "test-import")
