@@ -14,7 +14,6 @@ from dugout.functions.scalars import POINTS_TYPE
 from dugout.plans.reports import points_sum
 
 _RATINGS = "season string, team_id bigint, games bigint, margin double, schedule_strength double, rating double"
-_SEATS = f"team_id bigint, week_start date, position string, player_id bigint, points {POINTS_TYPE}"
 
 
 def pro_team_ratings(schedule: DataFrame) -> DataFrame:
@@ -78,7 +77,8 @@ def best_lineups(player_weeks: DataFrame, players: DataFrame, slots: dict[str, i
     that adds points.
 
     Of players with the same positions only as many as there are slots can
-    matter, so a team of any size stays a small group."""
+    matter, so a team of any size stays a small group. Python gets the positions of
+    thousands of groups at a time, and no other column."""
     listed = (players.where("pro_id IS NOT NULL").select(F.col("pro_id").alias("player_id"), F.explode("positions").alias("position"))
               .where(F.col("position").isin(*slots)).groupBy("player_id")
               .agg(F.array_sort(F.collect_set("position")).alias("positions")))
@@ -86,19 +86,32 @@ def best_lineups(player_weeks: DataFrame, players: DataFrame, slots: dict[str, i
     useful = (player_weeks.where("points > 0").join(listed, "player_id").withColumn("_rank", F.row_number().over(best_first))
               .where(F.col("_rank") <= sum(slots.values())).drop("_rank"))
 
-    def choose(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values(["points", "player_id"], ascending=[False, True]).reset_index(drop=True)
-        seats = seat_players([list(p) for p in group.positions], slots)
-        chosen = group.loc[list(seats.values()), ["team_id", "week_start", "player_id", "points"]]
-        return chosen.assign(position=[position for position, _ in seats])[["team_id", "week_start", "position", "player_id", "points"]]
+    names = list(slots)
 
-    return useful.groupBy("team_id", "week_start").applyInPandas(choose, _SEATS)
+    @F.pandas_udf("array<int>")
+    def seats_of(teams: pd.Series) -> pd.Series:
+        """For each player of a team the number of their slot's position, or -1."""
+        def seat(positions) -> list[int]:
+            taken = [-1] * len(positions)
+            for (position, _), player in seat_players([list(p) for p in positions], slots).items():
+                taken[player] = names.index(position)
+            return taken
+
+        return teams.map(seat)
+
+    ranked = F.array_sort(F.collect_list(F.struct((-F.col("points")).alias("cost"), "player_id", "points", "positions")))
+    teams = useful.groupBy("team_id", "week_start").agg(ranked.alias("player"))
+    seated = teams.withColumn("seat", seats_of(F.transform("player", lambda p: p["positions"])))
+    chosen = seated.select("team_id", "week_start", F.explode(F.arrays_zip("player", "seat")).alias("s")).where("s.seat >= 0")
+    position = F.get(F.array(*map(F.lit, names)), F.col("s.seat"))
+    return chosen.select("team_id", "week_start", position.alias("position"), "s.player.player_id", "s.player.points")
 
 
 def seat_players(positions: list[list[str]], slots: dict[str, int]) -> dict[tuple[str, int], int]:
     """Which player sits in which slot, for players in order of falling worth. Each
     player gets a slot if those before can move over for them; as worth belongs to the
-    player and not to the slot, no other choice is worth more."""
+    player and not to the slot, no other choice is worth more. Once all slots are filled, nobody
+    else is looked at."""
     seats: dict[tuple[str, int], int] = {}
 
     def seat(player: int, tried: set) -> bool:
@@ -110,7 +123,10 @@ def seat_players(positions: list[list[str]], slots: dict[str, int]) -> dict[tupl
                     return True
         return False
 
+    places = sum(slots.values())
     for player in range(len(positions)):
+        if len(seats) == places:
+            break
         seat(player, set())
     return seats
 

@@ -117,6 +117,10 @@ def test_seated_players_equal_the_best_of_all_lineups():
         assert sum(worth[k] for k in seats.values()) == best
 
 
+def test_nobody_is_looked_at_once_all_slots_are_filled():
+    assert strength.seat_players([["A"], None], {"A": 1}) == {("A", 0): 0}
+
+
 def test_best_lineups(spark):
     """Player 1 must make way at C for player 2, who plays nowhere else; 4 has no position."""
     weeks = spark.createDataFrame(
@@ -126,6 +130,8 @@ def test_best_lineups(spark):
     lineups = strength.best_lineups(weeks, players, {"C": 1, "OF": 1})
     assert {(r.team_id, r.position): (r.player_id, r.points) for r in lineups.collect()} == {(1, "OF"): (1, 9), (1, "C"): (2, 8)}
     assert {r.team_id: tuple(r)[2:] for r in strength.best_weekly_lineups(weeks, lineups).collect()} == {1: (4, 74, 17), 2: (1, -2, 0)}
+    # Python is called for many teams' weeks at once.
+    assert "FlatMapGroups" not in lineups._jdf.queryExecution().toString()
 
 
 def test_exported_rows_come_back(spark):
