@@ -127,3 +127,13 @@ def test_journey_copies_count_closed_intervals_twice(example):
     out = scoring.fantasy_box_scores(example.scored_box_scores, copies)
     assert out.count() == 6
     assert out.where("player_id = 9001 AND game_pk = 101").count() == 2
+
+
+def test_fantasy_table_from_stored_scores_reads_no_points(example):
+    stored = example.materialize(example.scored_box_scores, "scored_box_scores")
+    out = scoring.fantasy_from_stored(stored, example.typed_box_scores.columns, example.stored_roster, example.roster_bounds)
+    whole = scoring.fantasy_box_scores(stored, example.stored_roster, example.roster_bounds)
+    assert out.columns == whole.columns
+    assert sorted(map(repr, out.collect())) == sorted(map(repr, whole.collect()))
+    scans = [line for line in out._jdf.queryExecution().toString().splitlines() if "ReadSchema" in line]
+    assert scans and not any("ab_points" in line for line in scans)
